@@ -6,12 +6,16 @@ the whole raw tables under ``location`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans import analytics, history, marts, quality
+from shoplens.plans import analytics, history, marts, quality, refresh
 from shoplens.plans import metrics as metrics_layer
 from shoplens.plans.warehouse import Warehouse
+from shoplens.session import work_root
+from shoplens.sources import TableStore
 
 
 def stage_orders_job(spark: SparkSession, location: str) -> DataFrame:
@@ -315,3 +319,48 @@ def approx_sale_price_quantiles_by_category_job(spark: SparkSession, location: s
 
 def approx_top_products_job(spark: SparkSession, location: str) -> DataFrame:
     return analytics.top_products(Warehouse(spark, location).enriched)
+
+
+# -- stored and incremental builds ------------------------------------------------------
+
+
+def _fresh_store(spark: SparkSession, job: str) -> TableStore:
+    """A new folder for one run of a job, under the cluster's shared checkpoint folder."""
+    return TableStore(spark, f"{work_root(spark)}/{job}/{uuid.uuid4().hex}")
+
+
+def refresh_all_models_job(spark: SparkSession, location: str) -> DataFrame:
+    """Build all nine models into a new store, then refresh it again; report the second run."""
+    store = _fresh_store(spark, "refresh_all_models")
+    refresh.refresh_all_models(spark, location, store, run_id="run-1")
+    second = refresh.refresh_all_models(spark, location, store, run_id="run-2")
+    return refresh.store_summary(store, second.run_id)
+
+
+def rerun_after_stop_job(spark: SparkSession, location: str, stop_after: int = 4) -> DataFrame:
+    """Stop a refresh after ``stop_after`` models, rerun it, and compare with an uninterrupted run."""
+    clean = _fresh_store(spark, "rerun_after_stop")
+    refresh.refresh_all_models(spark, location, clean, run_id="run-1")
+    resumed = _fresh_store(spark, "rerun_after_stop")
+    try:
+        refresh.refresh_all_models(spark, location, resumed, run_id="run-1", stop_after=stop_after)
+    except refresh.StoppedRun:
+        pass
+    refresh.refresh_all_models(spark, location, resumed, run_id="run-1")
+    return refresh.compare_runs(clean, resumed, "run-1")
+
+
+def incremental_stage_order_items_job(spark: SparkSession, location: str) -> DataFrame:
+    store = _fresh_store(spark, "incremental_stage_order_items")
+    refresh.load_by_load(spark, location, store)
+    return store.read(refresh.STAGING, "stg_order_items")
+
+
+def incremental_order_performance_job(spark: SparkSession, location: str) -> DataFrame:
+    store = _fresh_store(spark, "incremental_order_performance")
+    refresh.load_by_load(spark, location, store, with_monthly_report=True)
+    return store.read(refresh.MARTS, "mart_order_performance")
+
+
+def late_rows_report_job(spark: SparkSession, location: str) -> DataFrame:
+    return refresh.late_rows(Warehouse(spark, location).raw("order_items"))
