@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans import analytics, history, marts, quality, refresh
+from shoplens import streaming
+from shoplens.plans import analytics, history, marts, models, quality, refresh
 from shoplens.plans import metrics as metrics_layer
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import work_root
@@ -364,3 +365,42 @@ def incremental_order_performance_job(spark: SparkSession, location: str) -> Dat
 
 def late_rows_report_job(spark: SparkSession, location: str) -> DataFrame:
     return refresh.late_rows(Warehouse(spark, location).raw("order_items"))
+
+
+# -- streams ------------------------------------------------------------------------------
+
+
+def _stream_items(spark: SparkSession, location: str, job: str, monthly: bool) -> TableStore:
+    root = f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+    store = TableStore(spark, f"{root}/tables")
+    streaming.run_item_stream(
+        spark, location, store, f"{root}/checkpoint", file_pattern="order_items.parquet", monthly_revenue=monthly
+    )
+    return store
+
+
+def stream_order_items_upsert_job(spark: SparkSession, location: str) -> DataFrame:
+    """Stage raw items from a stream of landing files, upserting every micro-batch."""
+    return streaming.staged_items(_stream_items(spark, location, "stream_order_items_upsert", False))
+
+
+def stream_monthly_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue of kept items from the raw item stream, retracting replaced versions."""
+    return streaming.monthly_revenue(_stream_items(spark, location, "stream_monthly_revenue", True))
+
+
+# -- learning ------------------------------------------------------------------------------
+
+
+def return_propensity_model_job(spark: SparkSession, location: str, split: str = "2024-07-01") -> DataFrame:
+    return models.return_propensity(Warehouse(spark, location).enriched, split)
+
+
+def lapse_risk_model_job(spark: SparkSession, location: str) -> DataFrame:
+    w = Warehouse(spark, location)
+    return models.lapse_risk(w.enriched, w.stg_users, w.as_of)
+
+
+def customer_segments_job(spark: SparkSession, location: str, k: int = 4) -> DataFrame:
+    w = Warehouse(spark, location)
+    return models.customer_segments(w.customer_lifetime_value, w.as_of, k)
