@@ -8,7 +8,7 @@ send them all to one task. Instead the work is split by calendar month:
    key has at most one row per month here, however many facts it has.
 2. For each pair the candidate versions are the one already valid at the
    start of the month (found by carrying the latest version start forward in
-   time order per key) and those starting inside the month.
+   time order per key) and those starting later inside the month.
 3. Facts are equi-joined to the candidates on (key, month) and the interval
    ``valid_from <= ts < valid_to`` (open end when NULL) picks at most one.
 
@@ -78,8 +78,12 @@ def as_of_join(
         & F.col("__c").isNotNull()
         & (F.col("__c.__vt").isNull() | (F.col("__c.__vt") > F.col("__t")))
     ).select("__k", F.col("__t").alias("__m"), F.col("__c").alias("__v"))
-    inside = ver.withColumn("__m", month(F.col("__vf"))).join(need, ["__k", "__m"], "left_semi").select(
-        "__k", "__m", version_struct.alias("__v")
+    # A version starting exactly at the month start is already the one valid at it.
+    inside = (
+        ver.withColumn("__m", month(F.col("__vf")))
+        .where(F.col("__vf") > F.col("__m"))
+        .join(need, ["__k", "__m"], "left_semi")
+        .select("__k", "__m", version_struct.alias("__v"))
     )
     candidates = at_start.unionByName(inside).select(
         F.col("__k").alias("__ck"),
