@@ -1,6 +1,7 @@
 """Reusable DataFrame operators: dedupe, incremental merge, SCD2, as-of join, checks."""
 
 from shoplens.operators.asof import as_of_join
+from shoplens.operators.combine import union_all
 from shoplens.operators.checks import null_rows, orphans, out_of_range, outside_values, repeated_values
 from shoplens.operators.dedupe import Order, asc, desc, keep_first, output_order
 from shoplens.operators.incremental import high_water_mark, lookback_start, newer_than, sync_columns, upsert
@@ -25,6 +26,7 @@ __all__ = [
     "scd2_replay",
     "scd2_step",
     "sync_columns",
+    "union_all",
     "upsert",
     "with_prior_period",
 ]

@@ -122,6 +122,7 @@ def check_overpriced_items_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def data_quality_report_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every declared check over the nine models, one status row per check."""
     w = Warehouse(spark, location)
     return quality.quality_report(_models(w), w.as_of, w.active_customer_days)
 

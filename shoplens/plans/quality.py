@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import CUSTOMER_STATUSES, MONEY, STATUSES, elapsed_hours, money, pct
-from shoplens.operators import orphans, out_of_range, outside_values, repeated_values
+from shoplens.operators import union_all, orphans, out_of_range, outside_values, repeated_values
 
 MODELS = [
     "stg_orders", "stg_order_items", "stg_users", "stg_products", "int_order_items_enriched",
@@ -102,7 +101,7 @@ def unique_keys(models: ModelSet) -> DataFrame:
                 F.col("occurrences").cast("long"),
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def _per_model_counts(models: ModelSet, checks: dict[str, list[tuple[str, object]]]) -> DataFrame:
@@ -118,7 +117,7 @@ def _per_model_counts(models: ModelSet, checks: dict[str, list[tuple[str, object
             ])).alias("r")
         )
         parts.append(stacked.select(F.lit(m).alias("model"), "r.column_name", "r.failing_rows"))
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def not_null_counts(models: ModelSet) -> DataFrame:
@@ -135,7 +134,7 @@ def accepted_values(models: ModelSet) -> DataFrame:
         )
         for m, col, values in ACCEPTED_VALUES
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def relationships(models: ModelSet) -> DataFrame:
@@ -147,7 +146,7 @@ def relationships(models: ModelSet) -> DataFrame:
         )
         for child, col, parent, field in RELATIONSHIPS
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def accepted_ranges(models: ModelSet) -> DataFrame:
@@ -159,18 +158,51 @@ def accepted_ranges(models: ModelSet) -> DataFrame:
 
 
 # -- rule checks ---------------------------------------------------------------
+# Each rule is a predicate over one model; the rule's query returns the rows
+# where it holds, and the report counts them.
 
 
-def cancelled_in_revenue(enriched: DataFrame) -> DataFrame:
-    return enriched.where((F.col("item_status") == "Cancelled") & F.col("is_revenue_item")).select(
-        "order_item_id", "item_status", "is_revenue_item", "sale_price"
+def _cutoff(as_of: datetime, active_customer_days: int) -> Column:
+    return F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), active_customer_days)
+
+
+def _cancelled_in_revenue() -> Column:
+    return (F.col("item_status") == "Cancelled") & F.col("is_revenue_item")
+
+
+def _returned_in_revenue() -> Column:
+    return (F.col("item_status") == "Returned") & F.col("is_revenue_item")
+
+
+def _stale_active(as_of: datetime, active_customer_days: int) -> Column:
+    return (F.col("customer_status") == "active") & (F.col("last_order_date") < _cutoff(as_of, active_customer_days))
+
+
+def _never_ordered_with_value() -> Column:
+    return (F.col("customer_status") == "never_ordered") & (
+        (F.col("lifetime_value") != 0) | (F.col("total_orders") != 0)
     )
 
 
+def _returns_without_date() -> Column:
+    return (F.col("item_status") == "Returned") & F.col("returned_at").isNull()
+
+
+def _future(as_of: datetime) -> Column:
+    return F.col("item_created_at") > F.lit(as_of).cast("timestamp")
+
+
+def _overpriced(factor: float) -> Column:
+    sale, retail = F.col("sale_price"), F.col("retail_price")
+    return (retail > 0) & (sale > retail * F.lit(factor).cast("decimal(10,4)"))
+
+
+def cancelled_in_revenue(enriched: DataFrame) -> DataFrame:
+    return enriched.where(_cancelled_in_revenue()).select("order_item_id", "item_status", "is_revenue_item", "sale_price")
+
+
 def returned_in_revenue(enriched: DataFrame) -> DataFrame:
-    return enriched.where((F.col("item_status") == "Returned") & F.col("is_revenue_item")).select(
-        "order_item_id", "item_status", "is_revenue_item", "sale_price"
-    )
+    return enriched.where(_returned_in_revenue()).select("order_item_id", "item_status", "is_revenue_item", "sale_price")
 
 
 def revenue_reconciliation(order_performance: DataFrame, acquisition: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -185,53 +217,45 @@ def revenue_reconciliation(order_performance: DataFrame, acquisition: DataFrame,
 
 
 def stale_active_customers(ltv: DataFrame, as_of: datetime, active_customer_days: int = 90) -> DataFrame:
-    cutoff = F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), active_customer_days)
-    return ltv.where((F.col("customer_status") == "active") & (F.col("last_order_date") < cutoff)).select(
-        "user_id", "customer_status", "last_order_date", cutoff.alias("cutoff_date")
+    return ltv.where(_stale_active(as_of, active_customer_days)).select(
+        "user_id", "customer_status", "last_order_date", _cutoff(as_of, active_customer_days).alias("cutoff_date")
     )
 
 
 def never_ordered_with_value(ltv: DataFrame) -> DataFrame:
-    return ltv.where(
-        (F.col("customer_status") == "never_ordered") & ((F.col("lifetime_value") != 0) | (F.col("total_orders") != 0))
-    ).select("user_id", "customer_status", "lifetime_value", "total_orders")
+    return ltv.where(_never_ordered_with_value()).select("user_id", "customer_status", "lifetime_value", "total_orders")
 
 
 def returns_without_date(enriched: DataFrame) -> DataFrame:
-    return enriched.where((F.col("item_status") == "Returned") & F.col("returned_at").isNull()).select(
+    return enriched.where(_returns_without_date()).select(
         "order_item_id", "item_status", "returned_at", "item_created_at"
     )
 
 
 def future_items(stg_items: DataFrame, as_of: datetime) -> DataFrame:
     clock = F.lit(as_of).cast("timestamp")
-    return stg_items.where(F.col("item_created_at") > clock).select(
+    return stg_items.where(_future(as_of)).select(
         "order_item_id", "order_id", "item_created_at", clock.alias("checked_at")
     )
 
 
 def overpriced_items(enriched: DataFrame, factor: float = 1.20) -> DataFrame:
-    sale, retail = F.col("sale_price"), F.col("retail_price")
-    over = pct(sale - retail, retail)
-    return enriched.where((retail > 0) & (sale > retail * F.lit(factor).cast("decimal(10,4)"))).select(
+    over = pct(F.col("sale_price") - F.col("retail_price"), F.col("retail_price"))
+    return enriched.where(_overpriced(factor)).select(
         "order_item_id", "product_id", "product_name", "sale_price", "retail_price", over.alias("pct_above_retail")
     )
 
 
-def rule_checks(models: ModelSet, as_of: datetime, active_customer_days: int = 90) -> dict[str, DataFrame]:
-    enriched = models["int_order_items_enriched"]
-    ltv = models["mart_customer_lifetime_value"]
+def rule_predicates(as_of: datetime, active_customer_days: int = 90) -> dict[str, tuple[str, Column]]:
+    """Row-level rule checks: name -> (model, predicate marking a violating row)."""
     return {
-        "check_cancelled_in_revenue": cancelled_in_revenue(enriched),
-        "check_returned_in_revenue": returned_in_revenue(enriched),
-        "check_revenue_reconciliation": revenue_reconciliation(
-            models["mart_order_performance"], models["mart_customer_acquisition"]
-        ),
-        "check_stale_active_customers": stale_active_customers(ltv, as_of, active_customer_days),
-        "check_never_ordered_with_value": never_ordered_with_value(ltv),
-        "check_returns_without_date": returns_without_date(enriched),
-        "check_future_items": future_items(models["stg_order_items"], as_of),
-        "check_overpriced_items": overpriced_items(enriched),
+        "check_cancelled_in_revenue": ("int_order_items_enriched", _cancelled_in_revenue()),
+        "check_returned_in_revenue": ("int_order_items_enriched", _returned_in_revenue()),
+        "check_stale_active_customers": ("mart_customer_lifetime_value", _stale_active(as_of, active_customer_days)),
+        "check_never_ordered_with_value": ("mart_customer_lifetime_value", _never_ordered_with_value()),
+        "check_returns_without_date": ("int_order_items_enriched", _returns_without_date()),
+        "check_future_items": ("stg_order_items", _future(as_of)),
+        "check_overpriced_items": ("int_order_items_enriched", _overpriced(1.20)),
     }
 
 
@@ -243,41 +267,35 @@ def quality_report(models: ModelSet, as_of: datetime, active_customer_days: int
 
     Column checks are named ``kind:model.column``; uniqueness counts repeated
     values, the others count violating rows. Rule checks carry their own name.
+    Every row-count check of a model (not-null, accepted values, ranges and
+    row-level rules) is a ``count_if`` in one aggregate over that model, so a
+    model is scanned once for all of them and the plan stays small.
     """
-    unique = unique_keys(models).groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("n"))
-    unique_rows = (
-        models_frame(models, [(m, models[m].columns[0]) for m in MODELS])
-        .join(unique, ["model", "column_name"], "left")
-        .select(F.concat(F.lit("unique:"), "model", F.lit("."), "column_name").alias("check_name"),
-                F.coalesce("n", F.lit(0)).cast("long").alias("failures"))
-    )
-    nn = not_null_counts(models).select(
-        F.concat(F.lit("not_null:"), "model", F.lit("."), "column_name").alias("check_name"),
-        F.col("failing_rows").alias("failures"),
-    )
-    av_counts = accepted_values(models).groupBy("model", "column_name").agg(F.sum("failing_rows").alias("n"))
-    av = (
-        models_frame(models, [(m, c) for m, c, _ in ACCEPTED_VALUES])
-        .join(av_counts, ["model", "column_name"], "left")
-        .select(F.concat(F.lit("accepted_values:"), "model", F.lit("."), "column_name").alias("check_name"),
-                F.coalesce("n", F.lit(0)).cast("long").alias("failures"))
-    )
-    rel_counts = relationships(models).groupBy("model", "column_name").agg(F.sum("failing_rows").alias("n"))
-    rel = (
-        models_frame(models, [(c, col) for c, col, _, _ in RELATIONSHIPS])
-        .join(rel_counts, ["model", "column_name"], "left")
-        .select(F.concat(F.lit("relationships:"), "model", F.lit("."), "column_name").alias("check_name"),
-                F.coalesce("n", F.lit(0)).cast("long").alias("failures"))
-    )
-    rng = accepted_ranges(models).select(
-        F.concat(F.lit("accepted_range:"), "model", F.lit("."), "column_name").alias("check_name"),
-        F.col("failing_rows").alias("failures"),
-    )
-    rules = [
-        df.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(F.lit(name).alias("check_name"), "failures")
-        for name, df in rule_checks(models, as_of, active_customer_days).items()
-    ]
-    every = reduce(DataFrame.unionByName, [unique_rows, nn, av, rel, rng, *rules])
+    counted: dict[str, list[tuple[str, Column]]] = {m: [] for m in MODELS}
+    for m, cols in NOT_NULL.items():
+        counted[m] += [(f"not_null:{m}.{c}", F.col(c).isNull()) for c in cols]
+    for m, c, values in ACCEPTED_VALUES:
+        counted[m].append((f"accepted_values:{m}.{c}", F.col(c).isNotNull() & ~F.col(c).isin(*values)))
+    for m, c, lo, hi in ACCEPTED_RANGES:
+        counted[m].append((f"accepted_range:{m}.{c}", out_of_range(c, lo, hi)))
+    for name, (m, pred) in rule_predicates(as_of, active_customer_days).items():
+        counted[m].append((name, pred))
+
+    parts = []
+    for m, checks in counted.items():
+        key = models[m].columns[0]
+        repeated = repeated_values(models[m], key).agg(F.count(F.lit(1)).alias("c0"))
+        parts.append(_unstack(repeated, [f"unique:{m}.{key}"]))
+        if checks:
+            row = models[m].agg(*[F.count_if(p).alias(f"c{i}") for i, (_, p) in enumerate(checks)])
+            parts.append(_unstack(row, [name for name, _ in checks]))
+    for child, col, parent, field in RELATIONSHIPS:
+        missing = orphans(models[child], col, models[parent], field).agg(F.sum("failing_rows").alias("c0"))
+        parts.append(_unstack(missing, [f"relationships:{child}.{col}"]))
+    rec = revenue_reconciliation(models["mart_order_performance"], models["mart_customer_acquisition"])
+    parts.append(_unstack(rec.agg(F.count(F.lit(1)).alias("c0")), ["check_revenue_reconciliation"]))
+
+    every = union_all(parts)
     severity = F.when(F.col("check_name").isin(*WARN_ONLY), F.lit("warn")).otherwise(F.lit("error"))
     status = (
         F.when(F.col("failures") == 0, F.lit("pass"))
@@ -285,14 +303,17 @@ def quality_report(models: ModelSet, as_of: datetime, active_customer_days: int
         .otherwise(F.lit("fail"))
     )
     return every.withColumn("severity", severity).withColumn("status", status).select(
-        "check_name", F.col("failures").cast("long"), "severity", "status"
+        "check_name", "failures", "severity", "status"
     )
 
 
-def models_frame(models: ModelSet, pairs: list[tuple[str, str]]) -> DataFrame:
-    """The declared (model, column_name) instances, so that passing ones report 0."""
-    spark = models[MODELS[0]].sparkSession
-    return spark.createDataFrame(pairs, "model string, column_name string")
+def _unstack(row: DataFrame, names: list[str]) -> DataFrame:
+    """A one-row frame of counts c0..cN to one (check_name, failures) row per count."""
+    pairs = [
+        F.struct(F.lit(n).alias("check_name"), F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("long").alias("failures"))
+        for i, n in enumerate(names)
+    ]
+    return row.select(F.explode(F.array(*pairs)).alias("r")).select("r.check_name", "r.failures")
 
 
 def assert_quality(report: DataFrame) -> None:
@@ -319,7 +340,7 @@ def source_freshness(
         df.agg(F.max("created_at").alias("max_created_at")).select(F.lit(name).alias("source_table"), "max_created_at")
         for name, df in sources.items()
     ]
-    ages = reduce(DataFrame.unionByName, parts).withColumn("age_hours", elapsed_hours(F.col("max_created_at"), clock))
+    ages = union_all(parts).withColumn("age_hours", elapsed_hours(F.col("max_created_at"), clock))
     status = (
         F.when(F.col("age_hours").isNull(), F.lit("error"))
         .when(F.col("age_hours") <= warn_after_hours, F.lit("pass"))

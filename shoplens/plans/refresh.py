@@ -27,12 +27,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators import lookback_start, newer_than, upsert
+from shoplens.operators import union_all, lookback_start, newer_than, upsert
 from shoplens.plans import enrich, marts, staging
 from shoplens.session import DEFAULT_AS_OF, as_utc, use_utc
 from shoplens.sources import TableStore, read_raw
@@ -178,7 +177,7 @@ def store_summary(store: TableStore, run_id: str) -> DataFrame:
         if tags:
             parts.append(store.read(layer, name, tags[-1]).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(layer).alias("layer"), F.lit(name).alias("model"), F.lit(tags[-1]).alias("version"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def compare_runs(a: TableStore, b: TableStore, run_id: str) -> DataFrame:
@@ -195,7 +194,7 @@ def compare_runs(a: TableStore, b: TableStore, run_id: str) -> DataFrame:
             .select(F.lit(layer).alias("layer"), F.lit(name).alias("model"), "rows", "rows_after_restart",
                     "differing_rows")
         )
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 # -- load-by-load replay of the landing table --------------------------------------

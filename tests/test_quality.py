@@ -98,3 +98,28 @@ def test_freshness_grades(spark):
     got = quality.source_freshness({"a": src(23), "b": src(25), "c": src(73), "d": empty, "e": src(-2)}, now).collect()
     assert {r.source_table: r.status for r in got} == {"a": "pass", "b": "warn", "c": "error", "d": "error", "e": "pass"}
     assert {r.source_table: r.age_hours for r in got}["b"] == pytest.approx(25.0)
+
+
+def test_report_counts_agree_with_the_individual_checks(models):
+    w, m = models
+    ms = quality.ModelSet(m)
+    report = {r.check_name: r.failures for r in quality.quality_report(ms, w.as_of).collect()}
+    for r in quality.not_null_counts(ms).collect():
+        assert report[f"not_null:{r.model}.{r.column_name}"] == r.failing_rows
+    for r in quality.accepted_ranges(ms).collect():
+        assert report[f"accepted_range:{r.model}.{r.column_name}"] == r.failing_rows
+    values = {}
+    for r in quality.accepted_values(ms).collect():
+        values[f"accepted_values:{r.model}.{r.column_name}"] = values.get(f"accepted_values:{r.model}.{r.column_name}", 0) + r.failing_rows
+    for name in [n for n in report if n.startswith("accepted_values:")]:
+        assert report[name] == values.get(name, 0)
+    rel = {}
+    for r in quality.relationships(ms).collect():
+        rel[f"relationships:{r.model}.{r.column_name}"] = rel.get(f"relationships:{r.model}.{r.column_name}", 0) + r.failing_rows
+    for name in [n for n in report if n.startswith("relationships:")]:
+        assert report[name] == rel.get(name, 0)
+    enriched, ltv = m["int_order_items_enriched"], m["mart_customer_lifetime_value"]
+    assert report["check_overpriced_items"] == quality.overpriced_items(enriched).count()
+    assert report["check_returns_without_date"] == quality.returns_without_date(enriched).count()
+    assert report["check_future_items"] == quality.future_items(m["stg_order_items"], w.as_of).count()
+    assert report["check_stale_active_customers"] == quality.stale_active_customers(ltv, w.as_of).count()
