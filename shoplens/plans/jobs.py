@@ -212,8 +212,9 @@ def metric_query_job(
 ) -> DataFrame:
     """Any named metrics by any declared dimensions; the defaults show a quarterly department view."""
     w = Warehouse(spark, location)
-    needs_customers = any(metrics_layer.METRICS[m].model == metrics_layer.CUSTOMERS for m in metrics)
-    needs_items = any(metrics_layer.METRICS[m].model == metrics_layer.ITEMS for m in metrics)
+    models = {metrics_layer.model_of(m) for m in metrics}
+    needs_customers = metrics_layer.CUSTOMERS in models
+    needs_items = metrics_layer.ITEMS in models
     return metrics_layer.query_metrics(
         list(metrics),
         list(by),

@@ -90,6 +90,16 @@ METRICS: dict[str, Metric] = {
 }
 
 
+def model_of(name: str) -> str:
+    """The semantic model a metric or measure is computed on."""
+    return METRICS[name].model if name in METRICS else MEASURES[name][0]
+
+
+def _measure_as_metric(name: str) -> Metric:
+    """A measure asked for by name is reported as aggregated, unrounded."""
+    return Metric(name, MEASURES[name][0], (name,), lambda c: c[name])
+
+
 @dataclass(frozen=True)
 class TimeDim:
     """A time dimension rolled up to ``grain`` (day, week, month, quarter, year)."""
@@ -172,19 +182,21 @@ def query_metrics(
 ) -> DataFrame:
     """Compute named ``metrics`` grouped by ``by`` from item-level rows, on demand.
 
-    ``order_items`` is the enriched fact and ``customers`` the lifetime-value
-    report; pass the ones the metrics need. ``where`` restricts rows before
+    ``metrics`` may also name measures (for example ``total_cost``). ``order_items``
+    is the enriched fact and ``customers`` the lifetime-value report; pass the
+    ones the metrics need. ``where`` restricts rows before
     aggregating; ``keep`` picks result rows afterwards, which is how a time
     window is applied to period-over-period metrics without losing the
     predecessor of its first period. Without ``by`` the result is one row.
     """
     by = list(by)
-    unknown = [m for m in metrics if m not in METRICS]
+    unknown = [m for m in metrics if m not in METRICS and m not in MEASURES]
     if unknown:
-        raise ValueError(f"unknown metrics: {unknown}")
+        raise ValueError(f"unknown metrics or measures: {unknown}")
     per_model: dict[str, list[Metric]] = {}
     for name in metrics:
-        per_model.setdefault(METRICS[name].model, []).append(METRICS[name])
+        metric = METRICS.get(name) or _measure_as_metric(name)
+        per_model.setdefault(metric.model, []).append(metric)
     tables = {ITEMS: order_items, CUSTOMERS: customers}
     parts = []
     for model, ms in per_model.items():

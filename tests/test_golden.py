@@ -127,3 +127,10 @@ def test_checks_fire_on_the_planted_rows(built, spark):
     assert [(r.value, r.failing_rows) for r in orphans] == [(99, 1)]
     assert quality.future_items(built["items"], golden.ts(2024, 3, 1)).count() == 3
     assert quality.future_items(built["items"], golden.AS_OF).count() == 0
+
+
+def test_measures_can_be_asked_for_by_name(built):
+    row = query_metrics(["total_cost", "avg_customer_tenure"], [], order_items=built["enriched"],
+                        customers=built["ltv"]).first()
+    assert float(row.total_cost) == pytest.approx(4.0 + 60.0 + 4.0)
+    assert row.avg_customer_tenure == pytest.approx((172 + 136) / 2)
