@@ -200,19 +200,31 @@ def compare_runs(a: TableStore, b: TableStore, run_id: str) -> DataFrame:
 # -- load-by-load replay of the landing table --------------------------------------
 
 
-def load_months(raw_items: DataFrame) -> list[datetime]:
-    """The UTC months in which raw items arrived, oldest first (one row per month)."""
-    months = raw_items.select(F.date_trunc("month", "loaded_at").alias("m")).distinct().orderBy("m")
-    return [as_utc(r.m) for r in months.collect()]
+def load_plan(raw_items: DataFrame) -> list[tuple[datetime, int]]:
+    """The UTC months in which raw items arrived, oldest first, with each load's newest created_at.
+
+    One small aggregate (a row per month); the newest created_at is in epoch microseconds.
+    """
+    per_load = raw_items.groupBy(F.date_trunc("month", "loaded_at").alias("m")).agg(
+        F.max(F.unix_micros("created_at")).alias("newest")
+    )
+    return [(as_utc(r.m), r.newest) for r in per_load.orderBy("m").collect()]
 
 
 def next_month(m: datetime) -> datetime:
     return m.replace(year=m.year + (m.month // 12), month=m.month % 12 + 1)
 
 
-def stage_items_load(stored: DataFrame | None, load: DataFrame, loaded_until: datetime) -> DataFrame:
-    """Stored items after one load: strict high-water mark on created_at, then merge on order_item_id."""
-    batch = newer_than(load, stored, "created_at", "item_created_at")
+def stage_items_load(stored: DataFrame | None, load: DataFrame, loaded_until: datetime, mark=None) -> DataFrame:
+    """Stored items after one load: strict high-water mark on created_at, then merge on order_item_id.
+
+    ``mark`` (epoch microseconds) is the stored maximum item_created_at when
+    the caller already knows it; otherwise it is read from ``stored``.
+    """
+    if mark is None:
+        batch = newer_than(load, stored, "created_at", "item_created_at")
+    else:
+        batch = load.where(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
     return upsert(stored, staging.stage_order_items(batch, loaded_until), ["order_item_id"])
 
 
@@ -229,6 +241,11 @@ def load_by_load(
     ``with_monthly_report`` the monthly report is refreshed from the enriched
     items stored so far (recent window only). Products and users are staged
     once from their full tables.
+
+    The stored maximum item_created_at is read once; after that it is the
+    running maximum of the loads' newest created_at, because a load either
+    adds its newest row or has nothing newer than the mark. That saves a
+    Spark job per load without changing which rows are taken.
     """
     use_utc(spark)
     raw_items = read_raw(spark, location, "order_items")
@@ -237,17 +254,30 @@ def load_by_load(
         store.write(STAGING, "stg_users", staging.stage_users(read_raw(spark, location, "shop_users"), as_of), "base")
         products = store.read(STAGING, "stg_products")
         users = store.read(STAGING, "stg_users")
-    for m in load_months(raw_items):
+    stored = store.read(STAGING, "stg_order_items")
+    mark = None
+    if stored is not None:
+        mark = stored.agg(F.max(F.unix_micros("item_created_at"))).first()[0]
+    report = store.read(MARTS, "mart_order_performance") if with_monthly_report else None
+    for m, newest in load_plan(raw_items):
         end = next_month(m)
-        tag = m.strftime("%Y%m")
         load = raw_items.where((F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(end)))
-        stored = store.read(STAGING, "stg_order_items")
-        store.write(STAGING, "stg_order_items", stage_items_load(stored, load, end), tag)
+        if stored is None:
+            batch = staging.stage_order_items(load, end)
+        else:
+            batch = stage_items_load(stored, load, end, mark if mark is not None else _before_everything())
+        tag = store.write(STAGING, "stg_order_items", batch, m.strftime("%Y%m"))
+        stored = store.read(STAGING, "stg_order_items", tag)
+        mark = newest if mark is None else max(mark, newest if newest is not None else mark)
         if with_monthly_report:
-            items = store.read(STAGING, "stg_order_items")
-            enriched = enrich.enrich_order_items(items, products, users, as_of)
-            report = store.read(MARTS, "mart_order_performance")
-            store.write(MARTS, "mart_order_performance", recompute_recent_months(report, enriched), tag)
+            enriched = enrich.enrich_order_items(stored, products, users, as_of)
+            written = store.write(MARTS, "mart_order_performance", recompute_recent_months(report, enriched), tag)
+            report = store.read(MARTS, "mart_order_performance", written)
+
+
+def _before_everything() -> int:
+    """A mark below every timestamp, for a stored table that exists but is empty."""
+    return -(2**63) + 1
 
 
 def late_rows(raw_items: DataFrame) -> DataFrame:

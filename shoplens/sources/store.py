@@ -30,10 +30,6 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
     def _children(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -42,13 +38,12 @@ class TableStore:
 
     # -- versions -------------------------------------------------------------
     def versions(self, layer: str, name: str) -> list[str]:
-        """Committed version folders, oldest first."""
-        base = self.table_path(layer, name)
-        return [
-            d[len(_PREFIX):]
-            for d in self._children(base)
-            if d.startswith(_PREFIX) and self._exists(f"{base}/{d}/{_SUCCESS}")
-        ]
+        """Committed version folders, oldest first (one listing of all commit markers)."""
+        fs, pattern = self._fs(f"{self.table_path(layer, name)}/{_PREFIX}*/{_SUCCESS}")
+        found = fs.globStatus(pattern)
+        if found is None:
+            return []
+        return sorted(str(st.getPath().getParent().getName())[len(_PREFIX):] for st in found)
 
     def latest(self, layer: str, name: str, before: str | None = None) -> str | None:
         """Newest committed version, optionally only among tags sorting before ``before``."""
