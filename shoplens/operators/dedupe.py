@@ -62,6 +62,8 @@ def ranking_struct(df: DataFrame, order: list[Order]) -> Column:
 def keep_first(df: DataFrame, keys: list[str], order: list[Order]) -> DataFrame:
     """The first row of every key under ``order``; columns keep their order."""
     rest = [c for c in df.columns if c not in keys]
+    # The key is constant within a group, so it never decides the order.
+    order = [o for o in order if o.name not in keys]
     best = F.min(F.struct(ranking_struct(df, order).alias("r"), F.struct(*rest).alias("p")))
     picked = df.groupBy(*keys).agg(best.alias("__best"))
     return picked.select(*[F.col(c) if c in keys else F.col(f"__best.p.{c}").alias(c) for c in df.columns])
