@@ -30,12 +30,18 @@ def outside_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Distinct non-NULL child keys with no parent row, with their child row counts."""
+    """Distinct non-NULL child keys with no parent row, with their child row counts.
+
+    Child rows are counted per key first (combined map-side), so the anti-join
+    sees one row per key however many rows a popular key has.
+    """
     parents = parent.select(F.col(field).alias("__parent")).where(F.col("__parent").isNotNull())
-    missing = child.where(F.col(column).isNotNull()).join(
-        parents, F.col(column) == F.col("__parent"), "left_anti"
+    counted = (
+        child.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("value"))
+        .agg(F.count(F.lit(1)).alias("failing_rows"))
     )
-    return missing.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("failing_rows"))
+    return counted.join(parents, F.col("value") == F.col("__parent"), "left_anti")
 
 
 def out_of_range(column: str, low=None, high=None):
