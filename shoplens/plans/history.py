@@ -196,3 +196,26 @@ def location_at_order(stg_orders: DataFrame, snp_users: DataFrame) -> DataFrame:
     orders = stg_orders.select("order_id", "user_id", "order_created_at")
     joined = as_of_join(orders, snp_users, "user_id", "order_created_at", "id", LOCATION)
     return joined.select("order_id", "user_id", "order_created_at", *LOCATION)
+
+
+def latest_run_changes(extracts: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """The newest extract applied as a scheduled run would apply it.
+
+    The history of all earlier extracts is built in one pass, the newest
+    extract is merged with the run-by-run step, and the versions that run
+    opened or closed are returned: key, change ('opened' or 'closed'),
+    tracked values, valid_from, valid_to.
+    """
+    newest = extracts.agg(F.max(F.unix_micros("extracted_at"))).first()[0]
+    clock = F.timestamp_micros(F.lit(newest))
+    earlier = extracts.where(F.col("extracted_at") < clock)
+    latest = extracts.where(F.col("extracted_at") == clock)
+    before = snapshot(earlier, spec)
+    after = scd2_step(before, latest, spec.key, spec.tracked, spec.columns, clock)
+    change = (
+        F.when(F.col("valid_from") == clock, F.lit("opened"))
+        .when(F.col("valid_to") == clock, F.lit("closed"))
+    )
+    return after.select(spec.key, change.alias("change"), *spec.tracked, "valid_from", "valid_to").where(
+        F.col("change").isNotNull()
+    )

@@ -121,6 +121,11 @@ def check_overpriced_items_job(spark: SparkSession, location: str) -> DataFrame:
     return quality.overpriced_items(Warehouse(spark, location).enriched)
 
 
+def check_item_count_mismatch_job(spark: SparkSession, location: str) -> DataFrame:
+    w = Warehouse(spark, location)
+    return quality.item_count_mismatch(w.stg_orders, w.stg_order_items)
+
+
 def data_quality_report_job(spark: SparkSession, location: str) -> DataFrame:
     """Every declared check over the nine models, one status row per check."""
     w = Warehouse(spark, location)
@@ -147,6 +152,10 @@ def snapshot_users_job(spark: SparkSession, location: str) -> DataFrame:
     return history.snapshot(Warehouse(spark, location).raw("user_extracts"), history.USERS)
 
 
+def snapshot_orders_latest_run_job(spark: SparkSession, location: str) -> DataFrame:
+    return history.latest_run_changes(Warehouse(spark, location).raw("order_extracts"), history.ORDERS)
+
+
 def avg_days_to_deliver_job(spark: SparkSession, location: str) -> DataFrame:
     return history.avg_days_to_deliver(snapshot_orders_job(spark, location))
 

@@ -246,6 +246,19 @@ def overpriced_items(enriched: DataFrame, factor: float = 1.20) -> DataFrame:
     )
 
 
+def item_count_mismatch(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
+    """Orders whose recorded item count differs from the number of staged items they have.
+
+    Items are counted per order first, so the join sees one row per order.
+    """
+    counted = stg_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("staged_items"))
+    joined = stg_orders.select("order_id", "item_count").join(counted, "order_id", "left")
+    staged = F.coalesce(F.col("staged_items"), F.lit(0)).cast("long")
+    return joined.where(F.col("item_count").isNotNull() & (F.col("item_count") != staged)).select(
+        "order_id", "item_count", staged.alias("staged_items")
+    )
+
+
 def rule_predicates(as_of: datetime, active_customer_days: int = 90) -> dict[str, tuple[str, Column]]:
     """Row-level rule checks: name -> (model, predicate marking a violating row)."""
     return {
