@@ -36,7 +36,8 @@ def title_case(c: Column | str) -> Column:
         tokens,
         lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30))),
     )
-    return F.when(_col(c).isNotNull(), F.array_join(recased, ""))
+    # NULL in gives a NULL token array, and array_join of NULL is NULL.
+    return F.array_join(recased, "")
 
 
 def clean_label(c: Column | str) -> Column:
