@@ -38,6 +38,11 @@ from shoplens.sources import TableStore, read_raw
 
 STAGING, MARTS = "staging", "marts"
 
+# The enriched fact is stored by month, so the monthly report's lookback window
+# reads only its recent partitions.
+PARTITIONS = {"int_order_items_enriched": ["order_month"]}
+COLUMNS = {"int_order_items_enriched": enrich.ENRICHED_COLUMNS}
+
 # Model name -> (layer, merge key), in dependency order.
 MODELS = {
     "stg_orders": (STAGING, "order_id"),
@@ -94,23 +99,23 @@ def refresh_all_models(
             return None
         layer = MODELS[name][0]
         tag = store.latest(layer, name, before=run)
-        return store.read(layer, name, tag) if tag else None
+        return store.read(layer, name, tag, COLUMNS.get(name)) if tag else None
 
     def current(name: str) -> DataFrame:
         return built[name]
 
     def save(name: str, make) -> None:
         layer, _ = MODELS[name]
-        done = store.read_as_of_run(layer, name, run)
+        done = store.read_as_of_run(layer, name, run, COLUMNS.get(name))
         if done is not None:
             result.skipped.append(name)
             built[name] = done
             return
         if stop_after is not None and len(result.versions) >= stop_after:
             raise StoppedRun(f"stopped before {name}")
-        tag = store.write(layer, name, make(), run)
+        tag = store.write(layer, name, make(), run, PARTITIONS.get(name))
         result.versions[name] = tag
-        built[name] = store.read(layer, name, tag)
+        built[name] = store.read(layer, name, tag, COLUMNS.get(name))
 
     def raw(name: str) -> DataFrame:
         return read_raw(spark, location, name)
@@ -184,8 +189,8 @@ def compare_runs(a: TableStore, b: TableStore, run_id: str) -> DataFrame:
     """Per model: rows in each store's version of the run and rows present in only one of them."""
     parts = []
     for name, (layer, _) in MODELS.items():
-        x = a.read_as_of_run(layer, name, run_id).drop("warehouse_created_at")
-        y = b.read_as_of_run(layer, name, run_id).drop("warehouse_created_at")
+        x = a.read_as_of_run(layer, name, run_id, COLUMNS.get(name)).drop("warehouse_created_at")
+        y = b.read_as_of_run(layer, name, run_id, COLUMNS.get(name)).drop("warehouse_created_at")
         only = x.exceptAll(y).unionByName(y.exceptAll(x))
         parts.append(
             x.agg(F.count(F.lit(1)).alias("rows"))

@@ -5,7 +5,9 @@ version folder and readers take the newest version whose Spark job committed
 (its ``_SUCCESS`` marker exists). A table is therefore never overwritten while
 it is being read, an interrupted write leaves the previous version readable,
 and a rerun can tell which tables a run already finished. Version tags must
-sort in time order (zero-padded counters or ISO-like timestamps).
+sort in time order (zero-padded counters or ISO-like timestamps). Large tables
+can be partitioned (for example by month) so that readers filtering on the
+partition column skip the other folders.
 """
 
 from __future__ import annotations
@@ -53,19 +55,25 @@ class TableStore:
     def committed(self, layer: str, name: str, tag: str) -> bool:
         return any(_run_of(v) == tag for v in self.versions(layer, name))
 
-    def read(self, layer: str, name: str, version: str | None = None) -> DataFrame | None:
-        """The given or newest committed version; None when the table was never written."""
+    def read(self, layer: str, name: str, version: str | None = None,
+             columns: list[str] | None = None) -> DataFrame | None:
+        """The given or newest committed version; None when the table was never written.
+
+        Partition columns come back last; ``columns`` restores a column order.
+        """
         tag = version or self.latest(layer, name)
         if tag is None:
             return None
-        return self.spark.read.parquet(f"{self.table_path(layer, name)}/{_PREFIX}{tag}")
+        df = self.spark.read.parquet(f"{self.table_path(layer, name)}/{_PREFIX}{tag}")
+        return df.select(*columns) if columns else df
 
-    def read_as_of_run(self, layer: str, name: str, run: str) -> DataFrame | None:
+    def read_as_of_run(self, layer: str, name: str, run: str, columns: list[str] | None = None) -> DataFrame | None:
         """The version a run wrote, if it finished."""
         tags = [v for v in self.versions(layer, name) if _run_of(v) == run]
-        return self.read(layer, name, tags[-1]) if tags else None
+        return self.read(layer, name, tags[-1], columns) if tags else None
 
-    def write(self, layer: str, name: str, df: DataFrame, tag: str | None = None) -> str:
+    def write(self, layer: str, name: str, df: DataFrame, tag: str | None = None,
+              partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and return its tag.
 
         Without a tag the next counter is used. When a folder for the tag exists
@@ -82,7 +90,10 @@ class TableStore:
         while final in existing:
             attempt += 1
             final = f"{tag}.{attempt}"
-        df.write.mode("errorifexists").parquet(f"{base}/{_PREFIX}{final}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{base}/{_PREFIX}{final}")
         return final
 
 

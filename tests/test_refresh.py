@@ -20,7 +20,7 @@ from shoplens.sources.schemas import RAW_SCHEMAS
 def _tables(store: TableStore, run: str) -> dict[str, list]:
     out = {}
     for name, (layer, _) in refresh.MODELS.items():
-        out[name] = normalize(store.read_as_of_run(layer, name, run).collect())
+        out[name] = normalize(store.read_as_of_run(layer, name, run, refresh.COLUMNS.get(name)).collect())
     return out
 
 
@@ -36,7 +36,7 @@ def clean(spark, sf0001, tmp_path_factory):
 def test_full_build_matches_the_pure_models(spark, sf0001, clean):
     w = Warehouse(spark, sf0001)
     for name, (layer, _) in refresh.MODELS.items():
-        got = clean.read_as_of_run(layer, name, "r1")
+        got = clean.read_as_of_run(layer, name, "r1", refresh.COLUMNS.get(name))
         assert normalize(got.collect()) == normalize(w.model(name).collect()), name
 
 
