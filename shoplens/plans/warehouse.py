@@ -17,6 +17,13 @@ from shoplens.session import DEFAULT_AS_OF, as_utc, use_utc
 from shoplens.sources import read_raw
 
 
+MODEL_NAMES = (
+    "stg_orders", "stg_order_items", "stg_users", "stg_products", "int_order_items_enriched",
+    "mart_order_performance", "mart_customer_acquisition", "mart_product_category_returns",
+    "mart_customer_lifetime_value",
+)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
                  active_customer_days: int = 90):
@@ -67,6 +74,17 @@ class Warehouse:
             self.enriched, self.stg_users, self.as_of, self.active_customer_days
         )
 
+    def register_views(self, names: list[str] | None = None) -> list[str]:
+        """Expose models as temporary views under their table names, without storing them.
+
+        Views are lazy: a SQL query over them plans the model's lineage like
+        any DataFrame query. Returns the registered names.
+        """
+        chosen = names or list(MODEL_NAMES)
+        for name in chosen:
+            self.model(name).createOrReplaceTempView(name)
+        return chosen
+
     def model(self, name: str) -> DataFrame:
         """A model by its stored table name."""
         return {

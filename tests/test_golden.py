@@ -134,3 +134,12 @@ def test_measures_can_be_asked_for_by_name(built):
                         customers=built["ltv"]).first()
     assert float(row.total_cost) == pytest.approx(4.0 + 60.0 + 4.0)
     assert row.avg_customer_tenure == pytest.approx((172 + 136) / 2)
+
+
+def test_models_can_be_queried_as_views(spark, sf0001):
+    from shoplens.plans.warehouse import Warehouse
+
+    w = Warehouse(spark, sf0001)
+    assert "mart_order_performance" in w.register_views()
+    total = spark.sql("SELECT SUM(gross_revenue) AS r FROM mart_order_performance").first().r
+    assert total == w.order_performance.agg(F.sum("gross_revenue")).first()[0]
