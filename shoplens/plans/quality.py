@@ -280,9 +280,10 @@ def quality_report(models: ModelSet, as_of: datetime, active_customer_days: int
 
     Column checks are named ``kind:model.column``; uniqueness counts repeated
     values, the others count violating rows. Rule checks carry their own name.
-    Every row-count check of a model (not-null, accepted values, ranges and
-    row-level rules) is a ``count_if`` in one aggregate over that model, so a
-    model is scanned once for all of them and the plan stays small.
+    Every check of a model except relationships (uniqueness, not-null,
+    accepted values, ranges and row-level rules) comes out of one aggregation
+    over that model, so a model is read and shuffled once for all of them and
+    the plan stays small.
     """
     counted: dict[str, list[tuple[str, Column]]] = {m: [] for m in MODELS}
     for m, cols in NOT_NULL.items():
@@ -296,12 +297,18 @@ def quality_report(models: ModelSet, as_of: datetime, active_customer_days: int
 
     parts = []
     for m, checks in counted.items():
+        # One pass per model: group by its key, count rows and violations per key,
+        # then total; keys seen more than once are the uniqueness failures.
         key = models[m].columns[0]
-        repeated = repeated_values(models[m], key).agg(F.count(F.lit(1)).alias("c0"))
-        parts.append(_unstack(repeated, [f"unique:{m}.{key}"]))
-        if checks:
-            row = models[m].agg(*[F.count_if(p).alias(f"c{i}") for i, (_, p) in enumerate(checks)])
-            parts.append(_unstack(row, [name for name, _ in checks]))
+        per_key = models[m].groupBy(key).agg(
+            F.count(F.lit(1)).alias("__rows"),
+            *[F.count_if(p).alias(f"__v{i}") for i, (_, p) in enumerate(checks)],
+        )
+        row = per_key.agg(
+            F.count_if((F.col("__rows") > 1) & F.col(key).isNotNull()).alias("c0"),
+            *[F.sum(f"__v{i}").alias(f"c{i + 1}") for i in range(len(checks))],
+        )
+        parts.append(_unstack(row, [f"unique:{m}.{key}"] + [name for name, _ in checks]))
     for child, col, parent, field in RELATIONSHIPS:
         missing = orphans(models[child], col, models[parent], field).agg(F.sum("failing_rows").alias("c0"))
         parts.append(_unstack(missing, [f"relationships:{child}.{col}"]))
