@@ -142,14 +142,17 @@ def price_increases(snp_products: DataFrame) -> DataFrame:
     ).select("id", "name", F.col("retail_price").alias("current_price"), "previous_price", "valid_from")
 
 
-def margin_at_sale(enriched: DataFrame, snp_products: DataFrame) -> DataFrame:
-    """Monthly margin at the cost valid when each revenue item sold, beside margin at today's cost."""
+def margin_at_sale(enriched: DataFrame, snp_products: DataFrame, by: tuple[str, ...] = ("order_month",)) -> DataFrame:
+    """Margin at the cost valid when each revenue item sold, beside margin at today's cost.
+
+    Grouped by month, or by any columns of the enriched fact given in ``by``.
+    """
     items = enriched.where(F.col("is_revenue_item")).select(
-        "order_month", "product_id", "item_created_at", "sale_price", "item_margin"
+        *by, "product_id", "item_created_at", "sale_price", "item_margin"
     )
     joined = as_of_join(items, snp_products, "product_id", "item_created_at", "id", ["cost"], prefix="v_")
     at_sale = F.col("sale_price") - money(F.col("v_cost"))
-    return joined.groupBy("order_month").agg(
+    return joined.groupBy(*by).agg(
         F.sum("sale_price").cast(WIDE_MONEY).alias("revenue"),
         F.sum("item_margin").cast(WIDE_MONEY).alias("margin_current_cost"),
         F.coalesce(F.sum(at_sale), F.lit(0)).cast(WIDE_MONEY).alias("margin_at_sale_cost"),

@@ -193,6 +193,13 @@ def margin_at_sale_job(spark: SparkSession, location: str) -> DataFrame:
     return history.margin_at_sale(w.enriched, history.snapshot(w.raw("product_extracts"), history.PRODUCTS))
 
 
+def margin_at_sale_by_category_job(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly margin at the cost valid at sale, per product category."""
+    w = Warehouse(spark, location)
+    snp = history.snapshot(w.raw("product_extracts"), history.PRODUCTS)
+    return history.margin_at_sale(w.enriched, snp, by=("order_month", "product_category"))
+
+
 def category_reclassification_revenue_job(spark: SparkSession, location: str) -> DataFrame:
     w = Warehouse(spark, location)
     snp = history.snapshot(w.raw("product_extracts"), history.PRODUCTS)

@@ -100,3 +100,30 @@ def test_load_by_load_laws(spark, sf0001, tmp_path):
     users = staging.stage_users(read_raw(spark, location, "shop_users"), DEFAULT_AS_OF)
     final = marts.order_performance(enrich.enrich_order_items(items, products, users, DEFAULT_AS_OF))
     assert normalize(store.read("marts", "mart_order_performance").collect()) == normalize(final.collect())
+
+
+def test_lookback_recomputes_four_months_and_keeps_the_change_of_the_oldest(spark):
+    # Made-up monthly revenue items: one 10.00 item per month from January to June.
+    from decimal import Decimal as D
+    from datetime import date
+
+    def items(months):
+        rows = [(m, 100 + m, D("10.00"), D("4.00"), True, date(2024, m, 1)) for m in months]
+        return spark.createDataFrame(
+            rows, "month int, order_id long, sale_price decimal(18,2), item_margin decimal(18,2), "
+                  "is_revenue_item boolean, order_month date",
+        )
+
+    stored = marts.order_performance(items(range(1, 7)))
+    stored = spark.createDataFrame(stored.collect(), stored.schema)
+    # A new item in June doubles June; the stored January (outside the window) must stay as it was.
+    more = items(range(1, 7)).unionByName(items([6]).withColumn("order_id", F.lit(999)))
+    recomputed = refresh.recompute_recent_months(stored, more)
+    got = {r.order_month.month: r for r in recomputed.collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5, 6]
+    assert got[6].gross_revenue == D("20.00") and got[6].order_count == 2
+    assert got[3].revenue_mom_change == D("0.00") and got[3].revenue_mom_pct_change == D("0.00")
+    assert got[6].revenue_mom_change == D("10.00")
+    assert got[1].revenue_mom_change is None
+    old = {r.order_month.month: r for r in stored.collect()}
+    assert got[1] == old[1] and got[2] == old[2]
