@@ -7,6 +7,7 @@ from shoplens.operators.dedupe import Order, asc, desc, keep_first, output_order
 from shoplens.operators.incremental import high_water_mark, lookback_start, newer_than, sync_columns, upsert
 from shoplens.operators.offset import with_prior_period
 from shoplens.operators.scd2 import scd2_replay, scd2_step
+from shoplens.operators.skew import hot_keys, hot_keys_of, join_dimension
 
 __all__ = [
     "Order",
@@ -14,6 +15,9 @@ __all__ = [
     "asc",
     "desc",
     "high_water_mark",
+    "hot_keys",
+    "hot_keys_of",
+    "join_dimension",
     "keep_first",
     "lookback_start",
     "newer_than",

@@ -2,10 +2,10 @@
 
 Staged items are joined to staged products and staged users (inner joins:
 items without a known product or user are dropped) and gain calendar fields,
-margin and the three status flags. The join is unhinted: adaptive execution
-broadcasts a side only when its measured size is under the broadcast
-threshold, and splits skewed partitions (a guest account or a best-selling
-product) of a sort-merge join at run time.
+margin and the three status flags. Products and customers that hold a large
+share of the items (a guest checkout account, a best-selling product) are
+salted so their rows spread over many tasks (see ``operators.skew``); the
+joins are otherwise planned by adaptive execution from measured sizes.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import is_cancelled, is_returned, is_revenue_item
+from shoplens.operators.skew import hot_keys_of, join_dimension
 
 ENRICHED_COLUMNS = [
     "order_item_id", "order_id", "user_id", "product_id", "item_status", "sale_price",
@@ -26,7 +27,12 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enrich_order_items(items: DataFrame, products: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
+def enrich_order_items(
+    items: DataFrame, products: DataFrame, users: DataFrame, as_of: datetime, hot_counts: DataFrame | None = None
+) -> DataFrame:
+    """The enriched fact. ``hot_counts`` (rows with product_id and user_id, such as the raw
+    items) is where popular products and customers are counted; by default the staged items.
+    """
     i = items.select(
         "order_item_id", "order_id", "user_id", "product_id", "item_status", "sale_price",
         "item_created_at", "returned_at",
@@ -37,7 +43,10 @@ def enrich_order_items(items: DataFrame, products: DataFrame, users: DataFrame,
     u = users.select(
         "user_id", "acquisition_channel", "country", "city", "state", "gender", "age", "user_created_at"
     )
-    joined = i.join(p, "product_id", "inner").join(u, "user_id", "inner")
+    # Popular products and customers are counted in one aggregation.
+    hot = hot_keys_of(hot_counts if hot_counts is not None else i, ["product_id", "user_id"])
+    with_products = join_dimension(i, p, "product_id", "order_item_id", hot=hot["product_id"])
+    joined = join_dimension(with_products, u, "user_id", "order_item_id", hot=hot["user_id"])
     status = F.col("item_status")
     return joined.select(
         *ENRICHED_COLUMNS[:21],

@@ -54,7 +54,11 @@ class Warehouse:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich.enrich_order_items(self.stg_order_items, self.stg_products, self.stg_users, self.as_of)
+        # Popular keys are counted on the raw items, in parallel with their deduplication.
+        return enrich.enrich_order_items(
+            self.stg_order_items, self.stg_products, self.stg_users, self.as_of,
+            hot_counts=self.raw("order_items").select("product_id", "user_id"),
+        )
 
     @cached_property
     def order_performance(self) -> DataFrame:

@@ -139,3 +139,19 @@ def test_scd2_versions_do_not_overlap_and_unchanged_rerun_is_a_no_op(spark):
     again = scd2_step(history, last.withColumn("extracted_at", F.lit(_ts(42))), "id", ["v"], ["id", "v", "u"],
                       F.lit(_ts(42)))
     assert normalize(again.collect()) == normalize(history.collect())
+
+
+def test_salted_dimension_join_equals_a_plain_join(spark):
+    from shoplens.operators import hot_keys, join_dimension
+
+    # Made-up skewed fact: key 1 holds about a third of the rows, some keys are missing or NULL.
+    rnd = random.Random(21)
+    facts = [(i, 1 if i % 3 == 0 else rnd.choice([2, 3, 4, 5, 6, 7, 99, None])) for i in range(3000)]
+    dims = [(k, f"name-{k}") for k in range(1, 8)]
+    fact = spark.createDataFrame(facts, "row long, k long")
+    dim = spark.createDataFrame(dims, "k long, name string")
+    hot = hot_keys(fact, "k", hot_share=0.1, max_salts=32).collect()
+    assert [(r["k"], r["__salts"]) for r in hot] == [(1, 11)]
+    got = join_dimension(fact, dim, "k", "row", hot_share=0.1, max_salts=32).select("row", "k", "name")
+    plain = fact.join(dim, "k").select("row", "k", "name")
+    assert normalize(got.collect()) == normalize(plain.collect())
