@@ -31,7 +31,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators import union_all, lookback_start, newer_than, upsert
+from shoplens.operators import hot_keys_of, lookback_start, newer_than, union_all, upsert
 from shoplens.plans import enrich, marts, staging
 from shoplens.session import DEFAULT_AS_OF, as_utc, use_utc
 from shoplens.sources import TableStore, read_raw
@@ -259,6 +259,12 @@ def load_by_load(
         store.write(STAGING, "stg_users", staging.stage_users(read_raw(spark, location, "shop_users"), as_of), "base")
         products = store.read(STAGING, "stg_products")
         users = store.read(STAGING, "stg_users")
+        # Popular products and customers, counted once on all raw items; each list
+        # has at most a thousand rows, so it is kept as a small local frame.
+        hot = {
+            k: spark.createDataFrame(v.collect(), v.schema)
+            for k, v in hot_keys_of(raw_items.select("product_id", "user_id"), ["product_id", "user_id"]).items()
+        }
     stored = store.read(STAGING, "stg_order_items")
     mark = None
     if stored is not None:
@@ -275,7 +281,7 @@ def load_by_load(
         stored = store.read(STAGING, "stg_order_items", tag)
         mark = newest if mark is None else max(mark, newest if newest is not None else mark)
         if with_monthly_report:
-            enriched = enrich.enrich_order_items(stored, products, users, as_of)
+            enriched = enrich.enrich_order_items(stored, products, users, as_of, hot=hot)
             written = store.write(MARTS, "mart_order_performance", recompute_recent_months(report, enriched), tag)
             report = store.read(MARTS, "mart_order_performance", written)
 
