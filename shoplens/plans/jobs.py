@@ -20,42 +20,52 @@ from shoplens.sources import TableStore
 
 
 def stage_orders_job(spark: SparkSession, location: str) -> DataFrame:
+    """Cleaned orders, one row per order (latest version), for the checks."""
     return Warehouse(spark, location).stg_orders
 
 
 def stage_order_items_job(spark: SparkSession, location: str) -> DataFrame:
+    """Cleaned order items, one row per item (latest version)."""
     return Warehouse(spark, location).stg_order_items
 
 
 def stage_users_job(spark: SparkSession, location: str) -> DataFrame:
+    """Cleaned customers without personal data, one row per customer."""
     return Warehouse(spark, location).stg_users
 
 
 def stage_products_job(spark: SparkSession, location: str) -> DataFrame:
+    """Cleaned product catalogue, one row per product (smallest SKU)."""
     return Warehouse(spark, location).stg_products
 
 
 def enrich_order_items_job(spark: SparkSession, location: str) -> DataFrame:
+    """Items with product and customer attributes, dates, margin and revenue flags."""
     return Warehouse(spark, location).enriched
 
 
 def order_performance_job(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly orders, items, revenue, margin and change against the previous month."""
     return Warehouse(spark, location).order_performance
 
 
 def customer_acquisition_job(spark: SparkSession, location: str) -> DataFrame:
+    """Registered and buying customers, conversion and revenue per first-touch channel."""
     return Warehouse(spark, location).customer_acquisition
 
 
 def product_category_returns_job(spark: SparkSession, location: str) -> DataFrame:
+    """Returns, return rate and gross, returned and net revenue per category."""
     return Warehouse(spark, location).product_category_returns
 
 
 def customer_lifetime_value_job(spark: SparkSession, location: str) -> DataFrame:
+    """Lifetime orders, value, margin, tenure and status per customer."""
     return Warehouse(spark, location).customer_lifetime_value
 
 
 def top_customers_by_ltv_job(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The k customers with the highest lifetime value."""
     return marts.top_customers(Warehouse(spark, location).customer_lifetime_value, k)
 
 
@@ -67,61 +77,75 @@ def _models(w: Warehouse) -> quality.ModelSet:
 
 
 def check_unique_keys_job(spark: SparkSession, location: str) -> DataFrame:
+    """Key values repeated in any of the nine models."""
     return quality.unique_keys(_models(Warehouse(spark, location)))
 
 
 def check_not_null_job(spark: SparkSession, location: str) -> DataFrame:
+    """NULL counts of every column declared not-null."""
     return quality.not_null_counts(_models(Warehouse(spark, location)))
 
 
 def check_accepted_values_job(spark: SparkSession, location: str) -> DataFrame:
+    """Status values outside their accepted lists."""
     return quality.accepted_values(_models(Warehouse(spark, location)))
 
 
 def check_relationships_job(spark: SparkSession, location: str) -> DataFrame:
+    """Foreign keys of the staged tables without a parent row."""
     return quality.relationships(_models(Warehouse(spark, location)))
 
 
 def check_accepted_ranges_job(spark: SparkSession, location: str) -> DataFrame:
+    """Counts of values outside their declared ranges."""
     return quality.accepted_ranges(_models(Warehouse(spark, location)))
 
 
 def check_cancelled_in_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    """Cancelled items counted as revenue."""
     return quality.cancelled_in_revenue(Warehouse(spark, location).enriched)
 
 
 def check_returned_in_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    """Returned items counted as revenue."""
     return quality.returned_in_revenue(Warehouse(spark, location).enriched)
 
 
 def check_revenue_reconciliation_job(spark: SparkSession, location: str) -> DataFrame:
+    """A row when monthly and channel revenue totals differ by more than a cent."""
     w = Warehouse(spark, location)
     return quality.revenue_reconciliation(w.order_performance, w.customer_acquisition)
 
 
 def check_stale_active_customers_job(spark: SparkSession, location: str) -> DataFrame:
+    """Active customers whose last order is older than the active window."""
     w = Warehouse(spark, location)
     return quality.stale_active_customers(w.customer_lifetime_value, w.as_of, w.active_customer_days)
 
 
 def check_never_ordered_with_value_job(spark: SparkSession, location: str) -> DataFrame:
+    """Never-ordered customers that show value or orders."""
     return quality.never_ordered_with_value(Warehouse(spark, location).customer_lifetime_value)
 
 
 def check_returns_without_date_job(spark: SparkSession, location: str) -> DataFrame:
+    """Returned items without a return date (a warning)."""
     return quality.returns_without_date(Warehouse(spark, location).enriched)
 
 
 def check_future_items_job(spark: SparkSession, location: str) -> DataFrame:
+    """Staged items created after the run clock."""
     w = Warehouse(spark, location)
     return quality.future_items(w.stg_order_items, w.as_of)
 
 
 def check_overpriced_items_job(spark: SparkSession, location: str) -> DataFrame:
+    """Items sold more than 20 percent above list price (a warning)."""
     return quality.overpriced_items(Warehouse(spark, location).enriched)
 
 
 def check_item_count_mismatch_job(spark: SparkSession, location: str) -> DataFrame:
+    """Orders whose recorded item count differs from their staged items."""
     w = Warehouse(spark, location)
     return quality.item_count_mismatch(w.stg_orders, w.stg_order_items)
 
@@ -133,6 +157,7 @@ def data_quality_report_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def source_freshness_job(spark: SparkSession, location: str) -> DataFrame:
+    """Age of each raw source's newest row, graded pass, warn or error."""
     w = Warehouse(spark, location)
     return quality.source_freshness({name: w.raw(name) for name in quality.FRESHNESS_SOURCES}, w.as_of)
 
@@ -141,40 +166,49 @@ def source_freshness_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def snapshot_orders_job(spark: SparkSession, location: str) -> DataFrame:
+    """Order status and fulfilment history as versions with validity intervals."""
     return history.snapshot(Warehouse(spark, location).raw("order_extracts"), history.ORDERS)
 
 
 def snapshot_products_job(spark: SparkSession, location: str) -> DataFrame:
+    """Product name, category and price history as versions."""
     return history.snapshot(Warehouse(spark, location).raw("product_extracts"), history.PRODUCTS)
 
 
 def snapshot_users_job(spark: SparkSession, location: str) -> DataFrame:
+    """Customer location history as versions."""
     return history.snapshot(Warehouse(spark, location).raw("user_extracts"), history.USERS)
 
 
 def snapshot_orders_latest_run_job(spark: SparkSession, location: str) -> DataFrame:
+    """Versions opened or closed by applying the newest order extract."""
     return history.latest_run_changes(Warehouse(spark, location).raw("order_extracts"), history.ORDERS)
 
 
 def avg_days_to_deliver_job(spark: SparkSession, location: str) -> DataFrame:
+    """Mean whole days from order to delivery over current order versions."""
     return history.avg_days_to_deliver(snapshot_orders_job(spark, location))
 
 
 def avg_days_to_ship_job(spark: SparkSession, location: str) -> DataFrame:
+    """Mean whole days from order to shipment over current order versions."""
     return history.avg_days_to_ship(snapshot_orders_job(spark, location))
 
 
 def stuck_orders_job(spark: SparkSession, location: str) -> DataFrame:
+    """Orders still processing more than seven days after creation."""
     w = Warehouse(spark, location)
     return history.stuck_orders(snapshot_orders_job(spark, location), w.as_of)
 
 
 def time_in_status_job(spark: SparkSession, location: str) -> DataFrame:
+    """Orders per status and their mean days spent in it."""
     w = Warehouse(spark, location)
     return history.time_in_status(snapshot_orders_job(spark, location), w.as_of)
 
 
 def days_to_return_distribution_job(spark: SparkSession, location: str) -> DataFrame:
+    """Orders per whole days between delivery and return."""
     return history.days_to_return_distribution(snapshot_orders_job(spark, location))
 
 
@@ -185,10 +219,12 @@ def price_history_job(spark: SparkSession, location: str, product_id: int | None
 
 
 def price_increases_job(spark: SparkSession, location: str) -> DataFrame:
+    """Products whose current price is above their previous version's."""
     return history.price_increases(snapshot_products_job(spark, location))
 
 
 def margin_at_sale_job(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly margin at the cost valid at sale beside margin at today's cost."""
     w = Warehouse(spark, location)
     return history.margin_at_sale(w.enriched, history.snapshot(w.raw("product_extracts"), history.PRODUCTS))
 
@@ -201,16 +237,19 @@ def margin_at_sale_by_category_job(spark: SparkSession, location: str) -> DataFr
 
 
 def category_reclassification_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue by category at sale against current category."""
     w = Warehouse(spark, location)
     snp = history.snapshot(w.raw("product_extracts"), history.PRODUCTS)
     return history.category_reclassification_revenue(w.enriched, snp)
 
 
 def location_migrations_job(spark: SparkSession, location: str) -> DataFrame:
+    """Counts of customer moves between locations."""
     return history.location_migrations(snapshot_users_job(spark, location))
 
 
 def location_at_order_job(spark: SparkSession, location: str) -> DataFrame:
+    """Where each customer lived when each order was placed."""
     w = Warehouse(spark, location)
     return history.location_at_order(w.stg_orders, history.snapshot(w.raw("user_extracts"), history.USERS))
 
@@ -242,16 +281,19 @@ def metric_query_job(
 
 
 def revenue_by_month_channel_job(spark: SparkSession, location: str) -> DataFrame:
+    """Metric query: monthly revenue by acquisition channel."""
     return metric_query_job(
         spark, location, ["revenue"], [metrics_layer.TimeDim("order_day", "month", "order_month"), "acquisition_channel"]
     )
 
 
 def return_rate_by_category_job(spark: SparkSession, location: str) -> DataFrame:
+    """Metric query: return rate by product category."""
     return metric_query_job(spark, location, ["return_rate"], ["product_category"])
 
 
 def active_customers_by_cohort_quarter_job(spark: SparkSession, location: str) -> DataFrame:
+    """Metric query: active customers by quarter of first order."""
     return metric_query_job(
         spark, location, ["active_customer_count"],
         [metrics_layer.TimeDim("first_order_date", "quarter", "first_order_quarter")],
@@ -259,6 +301,7 @@ def active_customers_by_cohort_quarter_job(spark: SparkSession, location: str) -
 
 
 def revenue_growth_by_month_channel_job(spark: SparkSession, location: str, channel: str | None = None) -> DataFrame:
+    """Metric query: month-over-month revenue growth by channel."""
     return metric_query_job(
         spark, location, ["revenue", "revenue_mom_growth"],
         [metrics_layer.TimeDim("order_day", "month", "order_month"), "acquisition_channel"],
@@ -267,10 +310,12 @@ def revenue_growth_by_month_channel_job(spark: SparkSession, location: str, chan
 
 
 def return_rate_by_category_country_gender_job(spark: SparkSession, location: str) -> DataFrame:
+    """Metric query: return rate by category, country and gender."""
     return metric_query_job(spark, location, ["return_rate"], ["product_category", "country", "gender"])
 
 
 def revenue_by_channel_category_job(spark: SparkSession, location: str) -> DataFrame:
+    """Metric query: revenue by channel and category."""
     return metric_query_job(spark, location, ["revenue"], ["acquisition_channel", "product_category"])
 
 
@@ -282,6 +327,7 @@ def return_rate_slice_job(
     category: str = "Outerwear",
     quarter_start: str = "2024-07-01",
 ) -> DataFrame:
+    """Metric query: return rate for one customer and category slice in one quarter."""
     start = F.to_date(F.lit(quarter_start))
     where = (
         (F.col("gender") == F.lit(gender))
@@ -294,6 +340,7 @@ def return_rate_slice_job(
 
 
 def metrics_overall_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every non-time metric over the whole business in one row."""
     return metric_query_job(
         spark, location,
         ["revenue", "gross_margin", "margin_rate", "orders", "average_order_value", "items_sold",
@@ -304,6 +351,7 @@ def metrics_overall_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def metrics_by_week_job(spark: SparkSession, location: str) -> DataFrame:
+    """Metric query at week grain: revenue, orders, items sold, order value."""
     return metric_query_job(
         spark, location, ["revenue", "orders", "items_sold", "average_order_value"],
         [metrics_layer.TimeDim("order_day", "week", "order_week")],
@@ -311,6 +359,7 @@ def metrics_by_week_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def metrics_by_customer_segment_job(spark: SparkSession, location: str) -> DataFrame:
+    """Item and customer metrics side by side by channel, country and gender."""
     return metric_query_job(
         spark, location, ["revenue", "active_customer_count", "customer_lifetime_value"],
         ["acquisition_channel", "country", "gender"],
@@ -321,22 +370,27 @@ def metrics_by_customer_segment_job(spark: SparkSession, location: str) -> DataF
 
 
 def cohort_retention_job(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly retention of customers grouped by their first purchase month."""
     return analytics.cohort_retention(Warehouse(spark, location).enriched)
 
 
 def product_pairs_bought_together_job(spark: SparkSession, location: str, min_orders: int = 3) -> DataFrame:
+    """Product pairs often bought together, with support, confidence and lift."""
     return analytics.product_pairs_bought_together(Warehouse(spark, location).enriched, min_orders)
 
 
 def approx_distinct_buyers_by_month_job(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct buyers per month (within a few percent)."""
     return analytics.approx_distinct_buyers_by_month(Warehouse(spark, location).enriched)
 
 
 def approx_sale_price_quantiles_by_category_job(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated median, 90th and 95th percentile price per category."""
     return analytics.approx_sale_price_quantiles(Warehouse(spark, location).enriched)
 
 
 def approx_top_products_job(spark: SparkSession, location: str) -> DataFrame:
+    """Products holding at least half a percent of revenue items."""
     return analytics.top_products(Warehouse(spark, location).enriched)
 
 
@@ -370,18 +424,21 @@ def rerun_after_stop_job(spark: SparkSession, location: str, stop_after: int = 4
 
 
 def incremental_stage_order_items_job(spark: SparkSession, location: str) -> DataFrame:
+    """Staged items after replaying every monthly load with the high-water mark."""
     store = _fresh_store(spark, "incremental_stage_order_items")
     refresh.load_by_load(spark, location, store)
     return store.read(refresh.STAGING, "stg_order_items")
 
 
 def incremental_order_performance_job(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly report kept current load by load with a three-month lookback."""
     store = _fresh_store(spark, "incremental_order_performance")
     refresh.load_by_load(spark, location, store, with_monthly_report=True)
     return store.read(refresh.MARTS, "mart_order_performance")
 
 
 def late_rows_report_job(spark: SparkSession, location: str) -> DataFrame:
+    """Raw items a strict high-water mark skips because newer items arrived first."""
     return refresh.late_rows(Warehouse(spark, location).raw("order_items"))
 
 
@@ -411,14 +468,17 @@ def stream_monthly_revenue_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def return_propensity_model_job(spark: SparkSession, location: str, split: str = "2024-07-01") -> DataFrame:
+    """Return probability of items sold from the split date, learned from earlier sales."""
     return models.return_propensity(Warehouse(spark, location).enriched, split)
 
 
 def lapse_risk_model_job(spark: SparkSession, location: str) -> DataFrame:
+    """Probability that each buying customer places no order in the next 90 days."""
     w = Warehouse(spark, location)
     return models.lapse_risk(w.enriched, w.stg_users, w.as_of)
 
 
 def customer_segments_job(spark: SparkSession, location: str, k: int = 4) -> DataFrame:
+    """Recency-frequency-value segments from k-means and their profiles."""
     w = Warehouse(spark, location)
     return models.customer_segments(w.customer_lifetime_value, w.as_of, k)
