@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import packing, simhash, token_count
+from shoplens.llm import decontaminate, packing, simhash, substrings, token_count, toxicity
 from shoplens.llm.words import table
 
 
@@ -41,3 +41,44 @@ def pack_documents(spark: SparkSession, folder: str, vocabularies: str | None =
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, at three words a shingle and two bits."""
     return simhash.near_duplicates(table(spark, folder, "documents"), words=3, distance=2)
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte passages that stand earlier."""
+    cut = substrings.remove_repeats(table(spark, folder, "documents"), window=100)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _taught(rows: DataFrame) -> DataFrame:
+    """The labelled rows that models learn from; the fifth that is left out measures them."""
+    return rows.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+
+
+def _judged(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        *more,
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document with the labelled examples that speak for it."""
+    docs = table(spark, folder, "documents")
+    near = toxicity.fit_neighbours(docs, _taught(table(spark, folder, "labels")), "toxic")
+    return _judged(docs.select("doc_id", toxicity.toxicity("text", near).alias("t")).select("doc_id", "t.*"), 0.5, "evidence")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for every benchmark item found in a document, and how much of it is there."""
+    docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    found = docs.select("doc_id", F.explode(decontaminate.leaked_items("text", items)).alias("leak"))
+    return found.select("doc_id", "leak.*")

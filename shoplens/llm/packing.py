@@ -18,6 +18,7 @@ fell into by successor search.
 from __future__ import annotations
 
 import re
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,12 +29,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import Memo, stored
+from shoplens.llm.words import Memo, byte_letters, stored
 
 # Texts with these are tokenized whole: special strings, and controls that only some tools call white space.
 _WHOLE = re.compile(r"<\||[\x1c-\x1f]")
 
 
+# Latin letters, which lower-case and normalize one by one, then marks.
+_USUAL = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([-.,;:!?#*$%&|()\"]*)")
+
+
 class WordTokens:
     """Token ids of texts for vocabularies that drop white space, word by word from memory."""
 
@@ -41,11 +46,24 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known = Memo(self.encode)
+        self.piece = self.tokenizer.model.tokenize
+        self.known = Memo(self.word)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def word(self, word: str) -> bytes:
+        """Ids of a word; usual ones go to the merge model at once, which takes one letter per byte."""
+        parts = _USUAL.fullmatch(word)
+        if not parts:
+            return self.encode(word)
+        letters, marks = parts.groups()
+        if letters and marks:
+            return self.known[letters] + self.known[marks]
+        letters = word.lower() if word.isascii() else byte_letters(word.lower())
+        ids = [token.id for token in self.piece(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def ids(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
         if _WHOLE.search(text):
@@ -154,6 +172,7 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, order_by: tuple[str, ...] =
     one length go by ``order_by``. An empty table stays empty.
     """
     columns = pieces.columns
+    pieces = stored(pieces)  # a range sort reads its input twice, and tokenizing is the costly part
     ranked = pieces.repartitionByRange("length", *order_by).sortWithinPartitions("length", *order_by)
     schema = pieces.schema
 

@@ -20,21 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import Memo
+from shoplens.llm.words import Memo, byte_letters
 
 # White space next to a space: there the split into words depends on more than one gap.
 _WIDE_GAP = re.compile(r"\s |^ | \s| $|[\x1c-\x1f\x85]")
 
 
-def _byte_letters() -> dict[int, int]:
-    """The vocabulary writes printable bytes as themselves and the others as the letters from U+0100 on."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
-
-
-_LETTERS = _byte_letters()
-_SPACE = chr(_LETTERS[32])
+_SPACE = byte_letters(" ")
 _MARKS = ".,;:!?#*$%&|()-\""
 _BITS = 20  # enough for the ids of any vocabulary
 _ID = (1 << _BITS) - 1
@@ -98,7 +90,7 @@ class TokenCounter:
         """Tokens of a space and what follows it up to the next space."""
         letters = rest.rstrip(_MARKS)
         if letters.isalpha():  # the usual word: letters, then perhaps marks, which are a pre-token of their own
-            written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_LETTERS)
+            written = letters if letters.isascii() else byte_letters(letters)
             marks = rest[len(letters):]
             return self.merged(_SPACE + written) + (self.word[marks] if marks else 0)
         return self.plain(" " + rest)

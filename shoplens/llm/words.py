@@ -29,6 +29,21 @@ class Memo(dict):
         return value
 
 
+def _letters_by_byte() -> dict[int, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others as the letters from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
+_LETTERS = _letters_by_byte()
+
+
+def byte_letters(text: str) -> str:
+    """The UTF-8 bytes of a text as the letters that byte-level vocabularies are written in."""
+    return text.encode().decode("latin-1").translate(_LETTERS)
+
+
 def bare(word: str) -> str:
     """Lower case, without the punctuation around a word."""
     word = word.lower()
