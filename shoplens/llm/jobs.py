@@ -8,12 +8,14 @@ to the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontaminate, packing, simhash, substrings, token_count, toxicity
+from shoplens.llm import decontaminate, language_model, packing, quality, simhash, substrings, token_count, toxicity, vectors, warc
 from shoplens.llm.words import table
+from shoplens.session import work_root
 
 
 def _vocabulary(name: str, folder: str | None) -> str:
@@ -82,3 +84,37 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
     found = docs.select("doc_id", F.explode(decontaminate.leaked_items("text", items)).alias("leak"))
     return found.select("doc_id", "leak.*")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document and the passage that decided most."""
+    docs = table(spark, folder, "documents")
+    model = quality.fit_quality(docs, _taught(table(spark, folder, "labels")), "quality")
+    return _judged(docs.select("doc_id", quality.quality("text", model).alias("q")).select("doc_id", "q.*"), 0.3, "passage")
+
+
+def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, group and survivor among all vectors with a cosine of at least 0.95."""
+    linked = vectors.similar_vectors(table(spark, folder, "embeddings"), cosine=0.95)
+    return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC files on shared storage and report each capture as read back."""
+    archives = f"{work_root(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(table(spark, folder, "pages"), archives)
+    read = warc.captures(warc.read_records(spark, archives, payloads=False))
+    return read.select(
+        F.col("capture_id").alias("page_id"),
+        F.col("response.bytes").alias("payload_bytes"),
+        F.col("response.digest").alias("payload_digest"),
+        F.col("response.kind").alias("record_type"),
+        F.col("response.refers_to").alias("refers_to"),
+    )
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of the other six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score_texts(table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
