@@ -36,9 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of 100 bytes that stand earlier; a text of which nothing is left goes."""
     rest = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    cut = substrings.remove_repeats(docs, window=100, whole_characters=True, carry=("text", *rest))
-    text = F.when(F.size("spans") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
-    left = cut.where((F.size("spans") == 0) | (F.length("kept") > 0)).withColumn("text", text)
+    marked = docs.withColumn("_missing", F.col("text").isNull())
+    cut = substrings.remove_repeats(marked, window=100, whole_characters=True, carry=("_missing", *rest))
+    left = cut.where((F.size("spans") == 0) | (F.length("kept") > 0))
+    left = left.withColumn("text", F.when(~F.col("_missing"), F.col("kept").cast("string")))
     if "n_chars" in rest:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         left = left.withColumn("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("n_chars")))

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import stored
+from shoplens.llm.words import written
 
 _FIRST = -(2**63)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -61,7 +61,10 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(texts: list[bytes], window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """For runs of windows with one gram: gram hash, hash of the bytes covered, text, first window, windows."""
+    """For runs of windows with one gram: gram hash, hash of the bytes covered, text, first window, windows.
+
+    The two hashes have 96 bits together, and only rows that agree in both are taken for equal.
+    """
     joined = b"".join(texts)
     ends = np.cumsum([len(t) for t in texts])
     begins = ends - [len(t) for t in texts]
@@ -82,9 +85,9 @@ def _runs(texts: list[bytes], window: int, gram: int) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
     first, count = starts[new], np.diff(np.append(new, len(starts)))
     view = memoryview(joined)
-    covered = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(first.tolist(), (first + count + window - 1).tolist())]
+    covered = [xxhash.xxh3_64_intdigest(view[a:b]) >> 32 for a, b in zip(first.tolist(), (first + count + window - 1).tolist())]
     text = np.searchsorted(ends, first, "right")
-    return hashes[chosen[new]].view(np.int64), np.array(covered, np.uint64).view(np.int64), text, first - begins[text], count
+    return hashes[chosen[new]].view(np.int64), np.array(covered, np.int64), text, first - begins[text], count
 
 
 def _batches(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -214,9 +217,13 @@ def remove_repeats(
                         place = (start + offset[text]) << _CHECK_BITS | check[owner[text]]
                         yield _rows(g, e, ids[owner[text]], place, n)
 
-    runs = stored(_by_document(_settle(source.select("_id", "_text").mapInArrow(digits, _ROW), singles=False)))
+    runs = written(_by_document(_settle(source.select("_id", "_text").mapInArrow(digits, _ROW), singles=False)))
     texts = source.repartition("_id")
 
+    def packed(g: list[bytes], e: list[bytes], ids: list[int], places: list[int]) -> pa.RecordBatch:
+        digits = np.frombuffer(b"".join(g), np.int64), np.frombuffer(b"".join(e), np.int32).astype(np.int64)
+        return _rows(*digits, np.array(ids), np.array(places), np.ones(len(ids), np.int64))
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             g, e, ids, places = [], [], [], []
@@ -229,14 +236,14 @@ def remove_repeats(
                         for at in range(start, start + run["n"]):
                             digest = xxhash.xxh3_128_digest(data[at : at + window])
                             g.append(digest[:8])
-                            e.append(digest[8:])
+                            e.append(digest[8:12])
                             places.append(at << _CHECK_BITS | check)
                         ids += [key.as_py()] * run["n"]
                 if len(ids) > 500_000:
-                    yield _rows(*(np.frombuffer(b"".join(x), np.int64) for x in (g, e)), np.array(ids), np.array(places), np.ones(len(ids), np.int64))
+                    yield packed(g, e, ids, places)
                     g, e, ids, places = [], [], [], []
             if ids:
-                yield _rows(*(np.frombuffer(b"".join(x), np.int64) for x in (g, e)), np.array(ids), np.array(places), np.ones(len(ids), np.int64))
+                yield packed(g, e, ids, places)
 
     open_runs = runs.select("_id", F.filter("runs", lambda r: ~r.again).alias("runs")).where(F.size("runs") > 0)
     single = _settle(texts.join(open_runs, "_id").mapInArrow(windows, _ROW), singles=True)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +70,20 @@ def stored(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet beside the checkpoints, for large steps that end in fewer rows.
+
+    Unlike a checkpoint the new table keeps no hold on the steps before it, so once
+    the driver's memory is cleaned, which is asked for here, Spark deletes their
+    shuffle files. The table stays until the checkpoint folder is cleared.
+    """
+    spark, path = df.sparkSession, f"{work_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    del df
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
+    return spark.read.parquet(path)
