@@ -48,7 +48,7 @@ class BenchmarkItems:
                 entry.append(i)
                 term.append(self.terms[w])
                 weight.append(value / sum(own.values()))
-        self.index = BlockMaxIndex(np.array(entry, int), np.array(term, int), np.array(weight), len(self.terms), len(ids))
+        self.index = BlockMaxIndex(np.array(entry, int), np.array(term, int), np.array(weight), len(self.terms), len(ids), block=8)
         self.most = np.append(self.index.most.max(axis=1, initial=0), 0)  # the last one is for all other words
         self.span = max([32, *map(len, words)])
 
@@ -117,7 +117,7 @@ def _leaks(text: Column | str, items: BenchmarkItems) -> Column:
 
 
 def leaked_items(
-    text: Column | str, items: DataFrame, id_col: str = "item_id", text_col: str = "text", most_items: int = 20_000
+    text: Column | str, items: DataFrame, id_col: str = "item_id", text_col: str = "text", most_items: int = 1_000
 ) -> Column:
     """Array of the benchmark items that a text holds, empty for clean, null and empty texts.
 

@@ -24,12 +24,11 @@ class BlockMaxIndex:
         self.most = self.most.reshape(terms, self.blocks)
 
     def _scores(self, block: int, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        out = np.zeros(self.block)
         cells = terms * self.blocks + block
-        for weight, start, end in zip(weights, self.starts[cells], self.starts[cells + 1]):
-            if start < end:
-                out[self.place[start:end]] += weight * self.weight[start:end]
-        return out
+        starts = self.starts[cells]
+        sizes = self.starts[cells + 1] - starts
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.place[at], np.repeat(weights, sizes) * self.weight[at], self.block)
 
     def at_least(self, terms: np.ndarray, weights: np.ndarray, least: float) -> list[tuple[int, float]]:
         """Entries that score ``least`` or more, in order."""

@@ -32,7 +32,7 @@ from shoplens.llm.words import written
 _FIRST = -(2**63)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_CHUNK = 1 << 22  # bytes handled at once; places in a chunk fit into 24 bits
+_CHUNK = 1 << 20  # bytes handled at once; places in a chunk fit into 24 bits
 _PLACE = np.uint64((1 << 24) - 1)
 _CHECK_BITS = 16
 
@@ -239,7 +239,7 @@ def remove_repeats(
                             e.append(digest[8:12])
                             places.append(at << _CHECK_BITS | check)
                         ids += [key.as_py()] * run["n"]
-                if len(ids) > 500_000:
+                if len(ids) > 200_000:
                     yield packed(g, e, ids, places)
                     g, e, ids, places = [], [], [], []
             if ids:

@@ -19,7 +19,7 @@ class Memo(dict):
     less than computing them again. The limit bounds a worker's memory.
     """
 
-    def __init__(self, make: Callable, limit: int = 500_000):
+    def __init__(self, make: Callable, limit: int = 250_000):
         super().__init__()
         self.make, self.limit = make, limit
 
@@ -50,6 +50,9 @@ def byte_letters(text: str) -> str:
 def bare(word: str) -> str:
     """Lower case, without the punctuation around a word."""
     word = word.lower()
+    if word.isalnum():
+        return word
+    word = word.strip(".,;:!?#*$%&|()-\"'")  # the usual marks at once, others one by one
     start, end = 0, len(word)
     while start < end and not word[start].isalnum():
         start += 1

@@ -35,11 +35,11 @@ def _texts(seed: int) -> dict[int, str]:
 
 
 @pytest.mark.parametrize("seed", range(3))
-@pytest.mark.parametrize("chunk", [64, 1 << 22])
-def test_equals_brute_force(spark, monkeypatch, seed, chunk):
+@pytest.mark.parametrize("small_batches", [True, False])
+def test_equals_brute_force(spark, seed, small_batches):
     texts = _texts(seed)
     docs = spark.createDataFrame([(i, t, "k") for i, t in texts.items()], "doc_id long, text string, kept string").repartition(5)
-    if chunk == 64:
+    if small_batches:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     try:
         rows = substrings.remove_repeats(docs, 30).collect()
@@ -52,7 +52,7 @@ def test_equals_brute_force(spark, monkeypatch, seed, chunk):
 
 
 def test_long_texts_are_cut_into_overlapping_parts():
-    text = bytes(range(256)) * 40000
+    text = bytes(range(256)) * 10000
     parts = list(substrings._pieces(text, 100))
     assert len(parts) == 3 and sum(len(p) - 99 for _, p in parts) == len(text) - 99
     assert all(text[a : a + len(p)] == p for a, p in parts)
