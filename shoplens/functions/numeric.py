@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 WIDE_MONEY = "decimal(38,2)"
-_EXACT = "decimal(38,9)"
+_EXACT = "decimal(38,18)"
 _OPERAND = "decimal(18,2)"
 
 
 def money(c: Column) -> Column:
     """Round half away from zero to cents.
 
-    The value first passes through nine fractional digits so that a double
-    such as 12.505 (stored as 12.50499...) rounds the way it reads.
+    The value is first written out as a decimal, so that a double such as
+    12.505 (stored as 12.50499...) rounds the way it reads.
     """
     return F.round(c.cast(_EXACT), 2).cast(MONEY)
 
@@ -33,7 +33,7 @@ def ratio(num: Column, den: Column, scale: int = 1, places: int = 2) -> Column:
     """
     n = num.cast(_OPERAND)
     if scale != 1:
-        n = n * F.lit(scale).cast("decimal(10,0)")
+        n = n * F.lit(scale).cast("decimal(3,0)")  # wider factors would cost the quotient digits
     return F.round(F.try_divide(n, den.cast(_OPERAND)), places).cast(MONEY)
 
 

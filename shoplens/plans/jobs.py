@@ -405,8 +405,8 @@ def _fresh_store(spark: SparkSession, job: str) -> TableStore:
 def refresh_all_models_job(spark: SparkSession, location: str) -> DataFrame:
     """Build all nine models into a new store, then refresh it again; report the second run."""
     store = _fresh_store(spark, "refresh_all_models")
-    refresh.refresh_all_models(spark, location, store, run_id="run-1")
-    second = refresh.refresh_all_models(spark, location, store, run_id="run-2")
+    refresh.refresh_all_models(spark, location, store)
+    second = refresh.refresh_all_models(spark, location, store)
     return refresh.store_summary(store, second.run_id)
 
 
@@ -449,7 +449,8 @@ def _stream_items(spark: SparkSession, location: str, job: str, monthly: bool) -
     root = f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
     store = TableStore(spark, f"{root}/tables")
     streaming.run_item_stream(
-        spark, location, store, f"{root}/checkpoint", file_pattern="order_items.parquet", monthly_revenue=monthly
+        # A pattern reads the table both as one file and as a folder of part files.
+        spark, f"{location.rstrip('/')}/order_items[.]parquet", store, f"{root}/checkpoint", monthly_revenue=monthly
     )
     return store
 

@@ -61,8 +61,8 @@ class StoppedRun(RuntimeError):
     """Raised when a refresh is told to stop after a number of models."""
 
 
-def run_tag(as_of: datetime) -> str:
-    return as_utc(as_of).astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S")
+def new_run_id() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
 @dataclass
@@ -84,13 +84,15 @@ def refresh_all_models(
 ) -> RefreshResult:
     """Build the nine models for one run into ``store``.
 
-    ``full_refresh`` ignores stored state and rebuilds from all raw rows.
+    Every call is a run of its own that builds on the last one, unless ``run_id``
+    names a stopped run to finish. ``full_refresh`` ignores stored state and
+    rebuilds from all raw rows.
     ``stop_after`` aborts the run after that many models were written (to
     exercise recovery); rerunning with the same ``run_id`` finishes it.
     """
     use_utc(spark)
     as_of = as_utc(as_of)
-    run = run_id or run_tag(as_of)
+    run = run_id or new_run_id()
     result = RefreshResult(run)
     built: dict[str, DataFrame] = {}
 
@@ -98,7 +100,7 @@ def refresh_all_models(
         if full_refresh:
             return None
         layer = MODELS[name][0]
-        tag = store.latest(layer, name, before=run)
+        tag = store.before_run(layer, name, run)
         return store.read(layer, name, tag, COLUMNS.get(name)) if tag else None
 
     def current(name: str) -> DataFrame:

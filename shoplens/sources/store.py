@@ -4,8 +4,8 @@ Layout: ``{root}/{layer}/{table}/version={tag}/``. Every write creates a new
 version folder and readers take the newest version whose Spark job committed
 (its ``_SUCCESS`` marker exists). A table is therefore never overwritten while
 it is being read, an interrupted write leaves the previous version readable,
-and a rerun can tell which tables a run already finished. Version tags must
-sort in time order (zero-padded counters or ISO-like timestamps). Large tables
+and a rerun can tell which tables a run already finished. Newest means committed
+last, whatever the tags; only ``latest(before=...)`` needs tags that sort. Large tables
 can be partitioned (for example by month) so that readers filtering on the
 partition column skip the other folders.
 """
@@ -40,12 +40,18 @@ class TableStore:
 
     # -- versions -------------------------------------------------------------
     def versions(self, layer: str, name: str) -> list[str]:
-        """Committed version folders, oldest first (one listing of all commit markers)."""
+        """Committed version folders in the order of their commits (one listing of all commit markers)."""
         fs, pattern = self._fs(f"{self.table_path(layer, name)}/{_PREFIX}*/{_SUCCESS}")
         found = fs.globStatus(pattern)
         if found is None:
             return []
-        return sorted(str(st.getPath().getParent().getName())[len(_PREFIX):] for st in found)
+        commits = sorted((st.getModificationTime(), str(st.getPath().getParent().getName())) for st in found)
+        return [name[len(_PREFIX):] for _, name in commits]
+
+    def before_run(self, layer: str, name: str, run: str) -> str | None:
+        """Newest committed version that another run wrote."""
+        tags = [v for v in self.versions(layer, name) if _run_of(v) != run]
+        return tags[-1] if tags else None
 
     def latest(self, layer: str, name: str, before: str | None = None) -> str | None:
         """Newest committed version, optionally only among tags sorting before ``before``."""

@@ -43,11 +43,10 @@ def test_title_case_keeps_separators(spark):
     assert row.t == "A--B  C"
 
 
-# Prices pass through nine fractional digits before rounding, so a double
-# that reads 12.505 rounds up, and so does anything within 1e-9 of a half cent.
+# A double that reads 12.505 rounds up; one that reads less than a half cent does not.
 @pytest.mark.parametrize(
     "value, expected",
-    [(12.505, "12.51"), (12.504, "12.50"), (-1.005, "-1.01"), (1.0049999999, "1.01"), (1.00499, "1.00"),
+    [(12.505, "12.51"), (12.504, "12.50"), (-1.005, "-1.01"), (1.0049999999, "1.00"), (1.00499, "1.00"),
      (3.0, "3.00"), (None, None)],
 )
 def test_money_rounds_half_away_from_zero(spark, value, expected):
@@ -72,3 +71,8 @@ def test_whole_days_truncates_toward_zero(spark):
     rows = [(t0, datetime(2024, 1, 3, 11, 59, tzinfo=timezone.utc)), (t0, datetime(2023, 12, 30, 13, tzinfo=timezone.utc))]
     got = spark.createDataFrame(rows, "a timestamp, b timestamp").select(whole_days(F.col("a"), F.col("b")).alias("d"))
     assert [r.d for r in got.collect()] == [1, -1]
+
+
+def test_percentage_of_large_amounts_rounds_once(spark):
+    row = spark.createDataFrame([("15550000.00", "200000000.01")], "a string, b string").select(pct(F.col("a"), F.col("b")).alias("p"))
+    assert row.first().p == Decimal("7.77")

@@ -69,6 +69,32 @@ def test_two_append_only_runs_equal_one_full_build(spark, sf0001, clean, tmp_pat
     assert _tables(inc, "r2") == _tables(clean, "r1")
 
 
+def test_repeated_default_runs_pick_up_new_rows(spark, sf0001, tmp_path):
+    split = datetime(2024, 6, 1, tzinfo=timezone.utc)
+    early = tmp_path / "early"
+    early.mkdir()
+    for name in RAW_SCHEMAS:
+        table = pq.read_table(f"{sf0001}/{name}.parquet")
+        if name == "order_items":
+            table = table.filter(pc.less(table["created_at"], split))
+        pq.write_table(table, early / f"{name}.parquet")
+    store = TableStore(spark, str(tmp_path / "store"))
+    runs = [refresh.refresh_all_models(spark, str(early), store), refresh.refresh_all_models(spark, sf0001, store)]
+    newest = [store.read_as_of_run("staging", "stg_order_items", r.run_id).agg(F.max("item_created_at")).first()[0] for r in runs]
+    assert newest[0] < newest[1] and not runs[1].skipped
+    # Without the stored state only what the raw tables hold now is left.
+    rebuilt = refresh.refresh_all_models(spark, str(early), store, full_refresh=True)
+    assert len(rebuilt.versions) == len(refresh.MODELS)
+    assert store.read("staging", "stg_order_items").agg(F.max("item_created_at")).first()[0] == newest[0]
+
+
+def test_runs_build_on_the_last_commit_whatever_their_names(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for run in ("run-9", "run-10"):
+        store.write("marts", "t", spark.range(1), run)
+    assert store.latest("marts", "t") == "run-10" and store.before_run("marts", "t", "run-10") == "run-9"
+
+
 def test_load_by_load_laws(spark, sf0001, tmp_path):
     # The loads of the last year and a half, to keep the number of sequential loads small.
     recent = tmp_path / "recent"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import normalize
 from shoplens.functions import money
+from shoplens.plans import jobs
 from shoplens.plans.staging import stage_order_items
 from shoplens.session import DEFAULT_AS_OF
 from shoplens.sources import TableStore, read_raw
@@ -74,3 +75,18 @@ def test_restart_and_replay_change_nothing(spark, sf0001, tmp_path):
     assert before == after
     batch = stage_order_items(read_raw(spark, sf0001, "order_items"), DEFAULT_AS_OF)
     assert before[0] == normalize(batch.collect())
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_jobs_read_the_table_as_one_file_and_as_part_files(spark, sf0001, tmp_path, as_folder):
+    source = f"{sf0001}/order_items.parquet"
+    target = tmp_path / "order_items.parquet"
+    if as_folder:
+        target.mkdir()
+        _split_files(source, target, 3, seed=2)
+    else:
+        pq.write_table(pq.read_table(source), target)
+    raw = read_raw(spark, sf0001, "order_items")
+    location = str(tmp_path)
+    assert normalize(jobs.stream_order_items_upsert_job(spark, location).collect()) == normalize(stage_order_items(raw, DEFAULT_AS_OF).collect())
+    assert normalize(jobs.stream_monthly_revenue_job(spark, location).collect()) == normalize(_expected_monthly(raw).collect())
