@@ -51,7 +51,7 @@ class TokenCounter:
         self.special = re.compile("|".join(special)) if special else None
         self.pieces = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
         self.word = Memo(self.merged)
-        self.spaced = Memo(self.after_space)
+        self.spaced = Memo(self.after_space, limit=1_000_000)  # about 100 MB; most words outside it are seen once
 
     def merged(self, piece: str) -> int:
         """Tokens of one pre-token, given with one character per byte."""
@@ -90,9 +90,9 @@ class TokenCounter:
         """Tokens of a space and what follows it up to the next space."""
         letters = rest.rstrip(_MARKS)
         if letters.isalpha():  # the usual word: letters, then perhaps marks, which are a pre-token of their own
-            written = letters if letters.isascii() else byte_letters(letters)
-            marks = rest[len(letters):]
-            return self.merged(_SPACE + written) + (self.word[marks] if marks else 0)
+            if marks := rest[len(letters):]:
+                return self.spaced[letters] + self.word[marks]
+            return self.merged(_SPACE + (letters if letters.isascii() else byte_letters(letters)))
         return self.plain(" " + rest)
 
     def plain(self, text: str) -> int:
