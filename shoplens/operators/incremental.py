@@ -25,13 +25,17 @@ def high_water_mark(target: DataFrame | None, column: str):
     return None if value is None else F.lit(value)
 
 
-def newer_than(batch: DataFrame, target: DataFrame | None, batch_col: str, target_col: str) -> DataFrame:
-    """Rows of ``batch`` strictly later than the target's maximum.
+def newer_than(
+    batch: DataFrame, target: DataFrame | None, batch_col: str, target_col: str, lookback_days: int = 0
+) -> DataFrame:
+    """Rows of ``batch`` strictly later than the target's maximum, less ``lookback_days`` for late rows.
 
     A missing or empty target loads everything.
     """
     mark = high_water_mark(target, target_col)
-    return batch if mark is None else batch.where(F.col(batch_col) > mark)
+    if mark is None:
+        return batch
+    return batch.where(F.col(batch_col) > (mark - F.make_dt_interval(F.lit(lookback_days)) if lookback_days else mark))
 
 
 def lookback_start(target: DataFrame | None, month_col: str, months: int = 3) -> date | None:

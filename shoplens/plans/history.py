@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from shoplens.functions import WIDE_MONEY, clean_label, elapsed_days, money, whole_days
 from shoplens.operators import as_of_join, scd2_replay, scd2_step
 from shoplens.operators.scd2 import SCD_COLUMNS
+from shoplens.sources import TableStore
+
+SNAPSHOTS = "snapshots"
 
 
 class SnapshotSpec:
@@ -58,6 +61,32 @@ def snapshot_run(history: DataFrame | None, extract: DataFrame, spec: SnapshotSp
     ).select(*spec.output_columns)
 
 
+def update_history(store: TableStore, extracts: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """Bring the stored history up to the newest extract and return it.
+
+    A stored version is tagged with the instant of the last extract in it. The
+    first call builds the history in one pass; later ones apply each newer
+    extract in turn, and without a newer one nothing is written.
+    """
+    done = store.latest(SNAPSHOTS, spec.name)
+    if done is None:
+        newest = extracts.agg(F.max(F.unix_micros("extracted_at"))).first()[0]
+        if newest is None:
+            return snapshot(extracts, spec)
+        done = store.write(SNAPSHOTS, spec.name, snapshot(extracts, spec), str(newest))
+    else:
+        last = F.timestamp_micros(F.lit(int(done.split(".")[0])))
+        newer = extracts.where(F.col("extracted_at") > last).select(F.unix_micros("extracted_at").alias("at")).distinct()
+        for run in sorted(r["at"] for r in newer.collect()):  # one value per extract
+            clock = F.timestamp_micros(F.lit(run))
+            step = scd2_step(
+                store.read(SNAPSHOTS, spec.name, done), extracts.where(F.col("extracted_at") == clock),
+                spec.key, spec.tracked, spec.columns, clock,
+            )
+            done = store.write(SNAPSHOTS, spec.name, step.select(*spec.output_columns), str(run))
+    return store.read(SNAPSHOTS, spec.name, done)
+
+
 def open_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col("valid_to").isNull())
 

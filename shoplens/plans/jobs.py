@@ -164,20 +164,33 @@ def source_freshness_job(spark: SparkSession, location: str) -> DataFrame:
 
 # -- history ------------------------------------------------------------------------
 
+EXTRACTS = {"snp_orders": "order_extracts", "snp_products": "product_extracts", "snp_users": "user_extracts"}
 
-def snapshot_orders_job(spark: SparkSession, location: str) -> DataFrame:
+
+def _history(spark: SparkSession, location: str, spec: history.SnapshotSpec) -> DataFrame:
+    """The history of all extracts, for analyses that need not store it."""
+    return history.snapshot(Warehouse(spark, location).raw(EXTRACTS[spec.name]), spec)
+
+
+def _stored_history(spark: SparkSession, location: str, spec: history.SnapshotSpec, store: TableStore | None) -> DataFrame:
+    """The history kept in ``store``, brought up to the newest extract; a new store by default."""
+    extracts = Warehouse(spark, location).raw(EXTRACTS[spec.name])
+    return history.update_history(store or _fresh_store(spark, spec.name), extracts, spec)
+
+
+def snapshot_orders_job(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
     """Order status and fulfilment history as versions with validity intervals."""
-    return history.snapshot(Warehouse(spark, location).raw("order_extracts"), history.ORDERS)
+    return _stored_history(spark, location, history.ORDERS, store)
 
 
-def snapshot_products_job(spark: SparkSession, location: str) -> DataFrame:
+def snapshot_products_job(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
     """Product name, category and price history as versions."""
-    return history.snapshot(Warehouse(spark, location).raw("product_extracts"), history.PRODUCTS)
+    return _stored_history(spark, location, history.PRODUCTS, store)
 
 
-def snapshot_users_job(spark: SparkSession, location: str) -> DataFrame:
+def snapshot_users_job(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
     """Customer location history as versions."""
-    return history.snapshot(Warehouse(spark, location).raw("user_extracts"), history.USERS)
+    return _stored_history(spark, location, history.USERS, store)
 
 
 def snapshot_orders_latest_run_job(spark: SparkSession, location: str) -> DataFrame:
@@ -187,40 +200,40 @@ def snapshot_orders_latest_run_job(spark: SparkSession, location: str) -> DataFr
 
 def avg_days_to_deliver_job(spark: SparkSession, location: str) -> DataFrame:
     """Mean whole days from order to delivery over current order versions."""
-    return history.avg_days_to_deliver(snapshot_orders_job(spark, location))
+    return history.avg_days_to_deliver(_history(spark, location, history.ORDERS))
 
 
 def avg_days_to_ship_job(spark: SparkSession, location: str) -> DataFrame:
     """Mean whole days from order to shipment over current order versions."""
-    return history.avg_days_to_ship(snapshot_orders_job(spark, location))
+    return history.avg_days_to_ship(_history(spark, location, history.ORDERS))
 
 
 def stuck_orders_job(spark: SparkSession, location: str) -> DataFrame:
     """Orders still processing more than seven days after creation."""
     w = Warehouse(spark, location)
-    return history.stuck_orders(snapshot_orders_job(spark, location), w.as_of)
+    return history.stuck_orders(_history(spark, location, history.ORDERS), w.as_of)
 
 
 def time_in_status_job(spark: SparkSession, location: str) -> DataFrame:
     """Orders per status and their mean days spent in it."""
     w = Warehouse(spark, location)
-    return history.time_in_status(snapshot_orders_job(spark, location), w.as_of)
+    return history.time_in_status(_history(spark, location, history.ORDERS), w.as_of)
 
 
 def days_to_return_distribution_job(spark: SparkSession, location: str) -> DataFrame:
     """Orders per whole days between delivery and return."""
-    return history.days_to_return_distribution(snapshot_orders_job(spark, location))
+    return history.days_to_return_distribution(_history(spark, location, history.ORDERS))
 
 
 def price_history_job(spark: SparkSession, location: str, product_id: int | None = None) -> DataFrame:
     """Versions of ``product_id``; by default the product revised most often."""
-    snp = snapshot_products_job(spark, location)
+    snp = _history(spark, location, history.PRODUCTS)
     return history.price_history(snp, product_id if product_id is not None else history.most_revised_product(snp))
 
 
 def price_increases_job(spark: SparkSession, location: str) -> DataFrame:
     """Products whose current price is above their previous version's."""
-    return history.price_increases(snapshot_products_job(spark, location))
+    return history.price_increases(_history(spark, location, history.PRODUCTS))
 
 
 def margin_at_sale_job(spark: SparkSession, location: str) -> DataFrame:
@@ -245,7 +258,7 @@ def category_reclassification_revenue_job(spark: SparkSession, location: str) ->
 
 def location_migrations_job(spark: SparkSession, location: str) -> DataFrame:
     """Counts of customer moves between locations."""
-    return history.location_migrations(snapshot_users_job(spark, location))
+    return history.location_migrations(_history(spark, location, history.USERS))
 
 
 def location_at_order_job(spark: SparkSession, location: str) -> DataFrame:
@@ -268,8 +281,8 @@ def metric_query_job(
     """Any named metrics by any declared dimensions; the defaults show a quarterly department view."""
     w = Warehouse(spark, location)
     models = {metrics_layer.model_of(m) for m in metrics}
-    needs_customers = metrics_layer.CUSTOMERS in models
     needs_items = metrics_layer.ITEMS in models
+    needs_customers = metrics_layer.CUSTOMERS in models or bool(metrics_layer.customer_only(list(by)))
     return metrics_layer.query_metrics(
         list(metrics),
         list(by),
@@ -280,6 +293,12 @@ def metric_query_job(
     )
 
 
+def metric_query_measures_job(spark: SparkSession, location: str) -> DataFrame:
+    """Total cost, lifetime value and average tenure for every value of every dimension."""
+    w = Warehouse(spark, location)
+    return metrics_layer.measures_by_dimension(w.enriched, w.customer_lifetime_value)
+
+
 def revenue_by_month_channel_job(spark: SparkSession, location: str) -> DataFrame:
     """Metric query: monthly revenue by acquisition channel."""
     return metric_query_job(
@@ -403,23 +422,31 @@ def _fresh_store(spark: SparkSession, job: str) -> TableStore:
 
 
 def refresh_all_models_job(spark: SparkSession, location: str) -> DataFrame:
-    """Build all nine models into a new store, then refresh it again; report the second run."""
+    """Build all nine models into a new store, then refresh it again; report the second run.
+
+    ``published`` tells whether the run passed its checks and so became the
+    current one; ``failed_checks`` names those that it failed.
+    """
     store = _fresh_store(spark, "refresh_all_models")
     refresh.refresh_all_models(spark, location, store)
     second = refresh.refresh_all_models(spark, location, store)
-    return refresh.store_summary(store, second.run_id)
+    return refresh.store_summary(store, second.run_id).select(
+        "*",
+        F.lit(not second.failed_checks).alias("published"),
+        F.lit(", ".join(second.failed_checks)).alias("failed_checks"),
+    )
 
 
 def rerun_after_stop_job(spark: SparkSession, location: str, stop_after: int = 4) -> DataFrame:
     """Stop a refresh after ``stop_after`` models, rerun it, and compare with an uninterrupted run."""
     clean = _fresh_store(spark, "rerun_after_stop")
-    refresh.refresh_all_models(spark, location, clean, run_id="run-1")
+    refresh.refresh_all_models(spark, location, clean, run_id="run-1", check=False)
     resumed = _fresh_store(spark, "rerun_after_stop")
     try:
         refresh.refresh_all_models(spark, location, resumed, run_id="run-1", stop_after=stop_after)
     except refresh.StoppedRun:
         pass
-    refresh.refresh_all_models(spark, location, resumed, run_id="run-1")
+    refresh.refresh_all_models(spark, location, resumed, run_id="run-1", check=False)
     return refresh.compare_runs(clean, resumed, "run-1")
 
 

@@ -8,7 +8,8 @@ turns a request into one ``groupBy(...).agg(...)`` per semantic model over
 item-level rows, so every metric is computed at the requested grain and
 non-additive counts (distinct orders, distinct buyers) are never re-added.
 Requests that mix both models aggregate each side separately and align the
-results on the shared dimensions with a NULL-safe full outer join.
+results on the shared dimensions with a NULL-safe full outer join. Item
+metrics can also be sliced by attributes of the customer who bought.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import WIDE_MONEY, fraction
 from shoplens.operators import with_prior_period
+from shoplens.operators.skew import join_dimension
 
 ITEMS, CUSTOMERS = "order_items", "customers"
 
@@ -140,14 +142,33 @@ TIME_DIMENSIONS = {ITEMS: "order_day", CUSTOMERS: "first_order_date"}
 GRAINS = ("day", "week", "month", "quarter", "year")
 
 
+def customer_only(dims: list[str | TimeDim]) -> list[str]:
+    """Names of the dimensions that items have only through their customer."""
+    names = [d.name if isinstance(d, TimeDim) else d for d in dims]
+    return [n for n in names if n not in DIMENSIONS[ITEMS] and n in DIMENSIONS[CUSTOMERS]]
+
+
+def with_customer(order_items: DataFrame, customers: DataFrame, attributes: list[str]) -> DataFrame:
+    """Items with ``attributes`` of their customer's row in the lifetime-value report."""
+    wanted = list(dict.fromkeys(attributes))
+    return join_dimension(order_items.drop(*wanted), customers.select("user_id", *wanted), "user_id", "order_item_id")
+
+
+def _expression(model: str, name: str) -> Column:
+    for known in (model, CUSTOMERS) if model == ITEMS else (model,):
+        if name in DIMENSIONS[known]:
+            return DIMENSIONS[known][name]()
+    raise ValueError(f"{name} is not a dimension of {model}")
+
+
 def _dimension(model: str, dim: str | TimeDim) -> Column:
     if isinstance(dim, TimeDim):
         if dim.grain not in GRAINS:
             raise ValueError(f"unknown grain {dim.grain!r}; use one of {GRAINS}")
-        day = DIMENSIONS[model][dim.name]()
+        day = _expression(model, dim.name)
         rolled = day if dim.grain == "day" else F.date_trunc(dim.grain, day).cast("date")
         return rolled.alias(dim.output)
-    return DIMENSIONS[model][dim]().alias(dim)
+    return _expression(model, dim).alias(dim)
 
 
 def _name(dim: str | TimeDim) -> str:
@@ -164,6 +185,8 @@ def _model_query(rows: DataFrame, model: str, metrics: list[Metric], by: list, w
         time_dims = [d for d in by if isinstance(d, TimeDim)]
         if len(time_dims) != 1:
             raise ValueError("period-over-period metrics need exactly one time dimension")
+        if time_dims[0].grain != "month":
+            raise ValueError(f"month-over-month metrics need the month grain, not {time_dims[0].grain!r}")
         period = time_dims[0].output
         others = [n for n in names if n != period]
         for measure, months in priors:
@@ -184,7 +207,8 @@ def query_metrics(
 
     ``metrics`` may also name measures (for example ``total_cost``). ``order_items``
     is the enriched fact and ``customers`` the lifetime-value report; pass the
-    ones the metrics need. ``where`` restricts rows before
+    ones the metrics need. Item metrics by a customer attribute, such as
+    ``customer_status``, need both. ``where`` restricts rows before
     aggregating; ``keep`` picks result rows afterwards, which is how a time
     window is applied to period-over-period metrics without losing the
     predecessor of its first period. Without ``by`` the result is one row.
@@ -202,8 +226,12 @@ def query_metrics(
     for model, ms in per_model.items():
         if tables[model] is None:
             raise ValueError(f"metrics {[m.name for m in ms]} need the {model} rows")
-        model_by = [_translate_time(model, d) for d in by]
-        parts.append(_model_query(tables[model], model, ms, model_by, where))
+        rows = tables[model]
+        if model == ITEMS and (attributes := customer_only(by)):
+            if customers is None:
+                raise ValueError(f"dimensions {attributes} need the {CUSTOMERS} rows")
+            rows = with_customer(rows, customers, attributes)
+        parts.append(_model_query(rows, model, ms, by, where))
     names = [_name(d) for d in by]
     if len(parts) == 1:
         result = parts[0]
@@ -215,12 +243,36 @@ def query_metrics(
     return result if keep is None else result.where(keep)
 
 
-def _translate_time(model: str, dim: str | TimeDim) -> str | TimeDim:
-    if isinstance(dim, TimeDim) and dim.name not in DIMENSIONS[model]:
-        raise ValueError(f"{dim.name} is not a dimension of {model}")
-    if isinstance(dim, str) and dim not in DIMENSIONS[model]:
-        raise ValueError(f"{dim} is not a dimension of {model}")
-    return dim
+def measures_by_dimension(order_items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Total cost, total lifetime value and average tenure for every value of every dimension.
+
+    One pass per model: each row gives one (dimension, value) pair per
+    dimension, which are summed before they are shuffled. Customer measures
+    are NULL for dimensions that only items have.
+    """
+
+    def pairs(model: str, names: list[str]) -> Column:
+        return F.explode(F.array(*[
+            F.struct(F.lit(n).alias("dimension"), _expression(model, n).cast("string").alias("value")) for n in names
+        ]))
+
+    shared = list(DIMENSIONS[CUSTOMERS])
+    items = with_customer(order_items, customers, customer_only(shared))
+    cost = F.when(F.col("is_revenue_item"), F.col("cost")).otherwise(F.lit(0))
+    by_item = (
+        items.select(pairs(ITEMS, list(dict.fromkeys([*DIMENSIONS[ITEMS], *shared]))).alias("d"), cost.alias("cost"))
+        .groupBy("d.dimension", "d.value")
+        .agg(F.sum("cost").cast(WIDE_MONEY).alias("total_cost"))
+    )
+    by_customer = (
+        customers.select(pairs(CUSTOMERS, shared).alias("d"), "lifetime_value", "customer_tenure_days")
+        .groupBy("d.dimension", "d.value")
+        .agg(
+            F.sum("lifetime_value").cast(WIDE_MONEY).alias("total_lifetime_value"),
+            F.avg("customer_tenure_days").cast("double").alias("avg_customer_tenure"),
+        )
+    )
+    return _align(by_item, by_customer, ["dimension", "value"])
 
 
 def _align(a: DataFrame, b: DataFrame, names: list[str]) -> DataFrame:

@@ -336,6 +336,13 @@ def _unstack(row: DataFrame, names: list[str]) -> DataFrame:
     return row.select(F.explode(F.array(*pairs)).alias("r")).select("r.check_name", "r.failures")
 
 
+def blocking(report: DataFrame, freshness: DataFrame) -> list[str]:
+    """Names of the failed checks and stale sources that keep a run from being published; warnings don't."""
+    failed = report.where(F.col("status") == "fail").select("check_name")
+    stale = freshness.where(F.col("status") == "error").select(F.concat(F.lit("freshness:"), "source_table"))
+    return sorted(r[0] for r in failed.union(stale).collect())
+
+
 def assert_quality(report: DataFrame) -> None:
     """Raise when any blocking check failed; warnings pass."""
     failed = [r.check_name for r in report.where(F.col("status") == "fail").select("check_name").collect()]

@@ -14,10 +14,15 @@ Incremental rules:
 * the product catalogue is always read in full and merged;
 * the enriched fact loads only items created after its stored maximum;
 * the monthly report recomputes months from three months before the newest
-  stored month, seeded with the stored month before that window;
+  stored month, or from the oldest month that a re-sent item has left, seeded
+  with the stored month before that window;
 * the channel, category and customer reports are recomputed in full and
   merged on their key, never deleting.
 
+A finished run is checked (column and rule checks, source freshness) and becomes
+the current one only if no blocking check fails. Until then ``published`` keeps
+returning the tables of the last run that passed.
+
 ``load_by_load`` replays the raw items month of arrival by month of arrival,
 which is how the landing table was filled, and keeps the staged items and the
 monthly report current after each load.
@@ -26,17 +31,18 @@ monthly report current after each load.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators import hot_keys_of, lookback_start, newer_than, union_all, upsert
-from shoplens.plans import enrich, marts, staging
+from shoplens.operators import hot_keys_of, lookback_start, newer_than, sync_columns, union_all, upsert
+from shoplens.plans import enrich, marts, quality, staging
 from shoplens.session import DEFAULT_AS_OF, as_utc, use_utc
 from shoplens.sources import TableStore, read_raw
 
 STAGING, MARTS = "staging", "marts"
+RUNS = ("runs", "published")  # layer and name of the table that lists what each passed run built
 
 # The enriched fact is stored by month, so the monthly report's lookback window
 # reads only its recent partitions.
@@ -70,6 +76,7 @@ class RefreshResult:
     run_id: str
     versions: dict[str, str] = field(default_factory=dict)
     skipped: list[str] = field(default_factory=list)
+    failed_checks: list[str] = field(default_factory=list)
 
 
 def refresh_all_models(
@@ -81,12 +88,17 @@ def refresh_all_models(
     run_id: str | None = None,
     active_customer_days: int = 90,
     stop_after: int | None = None,
+    lookback_days: int = 0,
+    check: bool = True,
 ) -> RefreshResult:
     """Build the nine models for one run into ``store``.
 
     Every call is a run of its own that builds on the last one, unless ``run_id``
     names a stopped run to finish. ``full_refresh`` ignores stored state and
-    rebuilds from all raw rows.
+    rebuilds from all raw rows. ``lookback_days`` also loads rows that many days
+    older than the newest stored one, to pick up those that arrived late.
+    With ``check`` the run is published if it passes the quality checks;
+    otherwise the result's ``failed_checks`` names what blocked it.
     ``stop_after`` aborts the run after that many models were written (to
     exercise recovery); rerunning with the same ``run_id`` finishes it.
     """
@@ -124,7 +136,7 @@ def refresh_all_models(
 
     def staged(name, raw_name, raw_col, stored_col, build, key):
         prev = previous(name)
-        batch = newer_than(raw(raw_name), prev, raw_col, stored_col)
+        batch = newer_than(raw(raw_name), prev, raw_col, stored_col, lookback_days)
         return upsert(prev, build(batch, as_of), [key])
 
     save("stg_orders", lambda: staged(
@@ -138,7 +150,7 @@ def refresh_all_models(
 
     def enriched() -> DataFrame:
         prev = previous("int_order_items_enriched")
-        items = newer_than(current("stg_order_items"), prev, "item_created_at", "item_created_at")
+        items = newer_than(current("stg_order_items"), prev, "item_created_at", "item_created_at", lookback_days)
         batch = enrich.enrich_order_items(items, current("stg_products"), current("stg_users"), as_of)
         return upsert(prev, batch, ["order_item_id"])
 
@@ -146,7 +158,12 @@ def refresh_all_models(
 
     def monthly() -> DataFrame:
         prev = previous("mart_order_performance")
-        return recompute_recent_months(prev, current("int_order_items_enriched"))
+        before = previous("int_order_items_enriched")
+        moved = None
+        if before is not None:
+            newer = newer_than(current("stg_order_items"), before, "item_created_at", "item_created_at", lookback_days)
+            moved = oldest_replaced_month(before, newer.select("order_item_id"))
+        return recompute_recent_months(prev, current("int_order_items_enriched"), report_start(prev, moved))
 
     save("mart_order_performance", monthly)
     save("mart_customer_acquisition", lambda: upsert(
@@ -162,18 +179,55 @@ def refresh_all_models(
         marts.customer_lifetime_value(
             current("int_order_items_enriched"), current("stg_users"), as_of, active_customer_days),
         ["user_id"]))
+    if check:
+        sources = {name: raw(name) for name in quality.FRESHNESS_SOURCES}
+        report = quality.quality_report(quality.ModelSet(built), as_of, active_customer_days)
+        result.failed_checks = quality.blocking(report, quality.source_freshness(sources, as_of))
+        if not result.failed_checks:
+            publish(spark, store, run)
     return result
 
 
-def recompute_recent_months(stored: DataFrame | None, enriched: DataFrame, months_back: int = 3) -> DataFrame:
-    """Monthly report after recomputing the recent window and merging it on order_month."""
+def publish(spark: SparkSession, store: TableStore, run_id: str) -> None:
+    """Make the tables of a run the current ones."""
+    rows = []
+    for name, (layer, _) in MODELS.items():
+        tags = [v for v in store.versions(layer, name) if v.split(".")[0] == run_id]
+        rows.append((name, layer, tags[-1]))
+    store.write(*RUNS, spark.createDataFrame(rows, "model string, layer string, version string"))
+
+
+def published(store: TableStore, name: str) -> DataFrame | None:
+    """A model as of the last run that passed its checks; None before the first."""
+    runs = store.read(*RUNS)
+    row = runs.where(F.col("model") == name).first() if runs is not None else None
+    return store.read(row.layer, name, row.version, COLUMNS.get(name)) if row else None
+
+
+def oldest_replaced_month(stored_items: DataFrame, ids: DataFrame) -> date | None:
+    """Oldest month among stored items that rows with the same ``order_item_id`` are about to replace."""
+    replaced = stored_items.join(ids, "order_item_id", "left_semi")
+    return replaced.agg(F.min(F.trunc(F.to_date("item_created_at"), "month"))).first()[0]
+
+
+def report_start(stored: DataFrame | None, moved_from: date | None = None, months_back: int = 3) -> date | None:
+    """First month of the monthly report to recompute; None for all of them.
+
+    A re-sent item counts in its new month only, so its old month
+    (``moved_from``) is recomputed however long ago it was.
+    """
     start = lookback_start(stored, "order_month", months_back)
+    return min(start, moved_from) if start and moved_from else start
+
+
+def recompute_recent_months(stored: DataFrame | None, enriched: DataFrame, start: date | None) -> DataFrame:
+    """Monthly report with the months from ``start`` on computed anew; months left without revenue items go."""
     totals = marts.monthly_totals(enriched, since=start)
-    seed = None
-    if stored is not None and start is not None:
-        seed = stored.where(F.col("order_month") < F.lit(start)).select("order_month", "gross_revenue")
-    fresh = marts.with_month_over_month(totals, seed)
-    return upsert(stored, fresh, ["order_month"])
+    if stored is None or start is None:
+        return marts.with_month_over_month(totals)
+    older = stored.where(F.col("order_month") < F.lit(start))
+    fresh = marts.with_month_over_month(totals, older.select("order_month", "gross_revenue"))
+    return sync_columns(older, fresh).unionByName(fresh)
 
 
 def store_summary(store: TableStore, run_id: str) -> DataFrame:
@@ -275,6 +329,10 @@ def load_by_load(
     for m, newest in load_plan(raw_items):
         end = next_month(m)
         load = raw_items.where((F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(end)))
+        moved = None
+        if stored is not None and report is not None and mark is not None:
+            newer = load.where(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
+            moved = oldest_replaced_month(stored, newer.select(F.col("id").alias("order_item_id")))
         if stored is None:
             batch = staging.stage_order_items(load, end)
         else:
@@ -283,8 +341,10 @@ def load_by_load(
         stored = store.read(STAGING, "stg_order_items", tag)
         mark = newest if mark is None else max(mark, newest if newest is not None else mark)
         if with_monthly_report:
-            enriched = enrich.enrich_order_items(stored, products, users, as_of, hot=hot)
-            written = store.write(MARTS, "mart_order_performance", recompute_recent_months(report, enriched), tag)
+            start = report_start(report, moved)
+            recent = stored if start is None else stored.where(F.col("item_created_at") >= F.lit(start).cast("timestamp"))
+            enriched = enrich.enrich_order_items(recent, products, users, as_of, hot=hot)
+            written = store.write(MARTS, "mart_order_performance", recompute_recent_months(report, enriched, start), tag)
             report = store.read(MARTS, "mart_order_performance", written)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import normalize
 from shoplens.plans import history
-from shoplens.sources import read_raw
+from shoplens.sources import TableStore, read_raw
 
 
 def test_latest_run_changes_are_the_difference_between_replays(spark, sf0001):
@@ -27,3 +27,14 @@ def test_latest_run_changes_are_the_difference_between_replays(spark, sf0001):
         history.ORDERS.columns, F.lit(newest),
     )
     assert normalize(step.collect()) == normalize(after.collect())
+
+
+def test_stored_history_follows_new_extracts(spark, sf0001, tmp_path):
+    extracts = read_raw(spark, sf0001, "product_extracts")
+    store = TableStore(spark, str(tmp_path))
+    history.update_history(store, extracts.where("extracted_at < '2024-11-01'"), history.PRODUCTS)
+    kept = history.update_history(store, extracts, history.PRODUCTS)
+    assert normalize(kept.collect()) == normalize(history.snapshot(extracts, history.PRODUCTS).collect())
+    versions = store.versions(history.SNAPSHOTS, "snp_products")
+    history.update_history(store, extracts, history.PRODUCTS)
+    assert store.versions(history.SNAPSHOTS, "snp_products") == versions and len(versions) == 4

@@ -144,7 +144,7 @@ def test_lookback_recomputes_four_months_and_keeps_the_change_of_the_oldest(spar
     stored = spark.createDataFrame(stored.collect(), stored.schema)
     # A new item in June doubles June; the stored January (outside the window) must stay as it was.
     more = items(range(1, 7)).unionByName(items([6]).withColumn("order_id", F.lit(999)))
-    recomputed = refresh.recompute_recent_months(stored, more)
+    recomputed = refresh.recompute_recent_months(stored, more, refresh.report_start(stored))
     got = {r.order_month.month: r for r in recomputed.collect()}
     assert sorted(got) == [1, 2, 3, 4, 5, 6]
     assert got[6].gross_revenue == D("20.00") and got[6].order_count == 2
@@ -153,3 +153,36 @@ def test_lookback_recomputes_four_months_and_keeps_the_change_of_the_oldest(spar
     assert got[1].revenue_mom_change is None
     old = {r.order_month.month: r for r in stored.collect()}
     assert got[1] == old[1] and got[2] == old[2]
+
+
+def test_a_month_that_loses_a_resent_item_is_computed_anew(spark):
+    # Made-up items: one a month; that of January is sent again in June, so January has none left.
+    from datetime import date
+    from decimal import Decimal as D
+
+    def items(rows):
+        frame = spark.createDataFrame([(i, datetime(2024, m, 5, tzinfo=timezone.utc)) for i, m in rows], "order_item_id long, item_created_at timestamp")
+        return frame.select(
+            "*", F.col("order_item_id").alias("order_id"), F.lit(D("10.00")).alias("sale_price"), F.lit(D("4.00")).alias("item_margin"),
+            F.lit(True).alias("is_revenue_item"), F.trunc(F.to_date("item_created_at"), "month").alias("order_month"),
+        )
+
+    before, after = items([(m, m) for m in range(1, 7)]), items([(1, 6), *((m, m) for m in range(2, 7))])
+    stored = marts.order_performance(before)
+    moved = refresh.oldest_replaced_month(before, spark.createDataFrame([(1,)], "order_item_id long"))
+    assert moved == date(2024, 1, 1)
+    got = refresh.recompute_recent_months(stored, after, refresh.report_start(stored, moved))
+    assert normalize(got.collect()) == normalize(marts.order_performance(after).collect())
+
+
+def test_failed_checks_keep_the_last_good_run(spark, tmp_path, monkeypatch, sf0001):
+    store = TableStore(spark, str(tmp_path))
+    monkeypatch.setattr(refresh.quality, "blocking", lambda report, freshness: [])
+    good = refresh.refresh_all_models(spark, sf0001, store)
+    monkeypatch.undo()
+    # The shop's raw tables break several rules, such as items without a price.
+    bad = refresh.refresh_all_models(spark, sf0001, store)
+    assert not good.failed_checks and "not_null:stg_order_items.sale_price" in bad.failed_checks
+    assert not set(refresh.quality.WARN_ONLY) & set(bad.failed_checks)
+    runs = {r.version for r in store.read(*refresh.RUNS).collect()}
+    assert runs == {good.run_id} and refresh.published(store, "stg_orders").count() > 0
