@@ -29,7 +29,7 @@ from shoplens.llm.words import Memo, stored
 CLASSES = 64  # class 0 is the end of a text
 _BACK = 5
 _ROWS = 4096
-_STEP = 2048  # words per gradient step
+_STEP = 2048  # words per gradient or scoring step; their class scores fit the processor's cache
 _END = 0
 
 
@@ -218,8 +218,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
                 classes = found % CLASSES
                 rows = features(classes, starts)
                 model = np.log((count + 1) / (in_class + distinct + 1)[classes])
-                for i in range(0, len(found), 65536):
-                    cut = slice(i, i + 65536)
+                for i in range(0, len(found), _STEP):
+                    cut = slice(i, i + _STEP)
                     own = class_scores(weights, rows[:, cut])
                     model[cut] += own[np.arange(len(own)), classes[cut]]
                 base = np.log10((count + 1) / (all_tokens + vocabulary + 1))
