@@ -12,8 +12,9 @@ send them all to one task. Instead the work is split by calendar month:
 3. Facts are equi-joined to the candidates on (key, month) and the interval
    ``valid_from <= ts < valid_to`` (open end when NULL) picks at most one.
 
-Step 3 is an ordinary equi-join whose skewed partitions adaptive execution
-can split, and no fact is paired with more than a handful of candidates.
+No fact is paired with more than a handful of candidates. Facts of hot keys
+are spread over salts in step 3, and the few candidates of those keys are
+repeated once per salt (see ``operators.skew``).
 """
 
 from __future__ import annotations
@@ -37,12 +38,14 @@ def as_of_join(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     prefix: str = "",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Left join: every fact row, plus ``payload`` columns of its version (NULL when none).
 
     Versions of one key must not overlap. Output payload columns are named
     ``prefix + name``; ``valid_from`` of the matched version comes back as
-    ``prefix + 'valid_from'``.
+    ``prefix + 'valid_from'``. ``hot`` lists the values of ``fact_key`` that hold
+    much of the facts, with their salts (see ``operators.hot_keys_of``).
     """
     ver = versions.select(
         F.col(version_key).alias("__k"),
@@ -92,12 +95,22 @@ def as_of_join(
         F.col("__v.__vt").alias("__vt"),
         *[F.col(f"__v.__p_{p}").alias(f"{prefix}{p}") for p in payload],
     )
+    if hot is None:
+        facts, candidates = facts.withColumn("__fs", F.lit(0)), candidates.withColumn("__cs", F.lit(0))
+    else:
+        hot = F.broadcast(hot.select(F.col(hot.columns[0]).alias("__hk"), "__salts"))
+        salt = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("__salts")), F.lit(0))
+        salts = F.sequence(F.lit(0), F.coalesce("__salts", F.lit(1)) - 1)
+        facts = facts.join(hot, F.col(fact_key) == F.col("__hk"), "left").withColumn("__fs", salt).drop("__hk", "__salts")
+        candidates = candidates.join(hot, F.col("__ck") == F.col("__hk"), "left").withColumn("__cs", F.explode(salts))
+        candidates = candidates.drop("__hk", "__salts")
     ts = F.col(fact_ts)
     cond = (
         (F.col(fact_key) == F.col("__ck"))
         & (month(ts) == F.col("__cm"))
+        & (F.col("__fs") == F.col("__cs"))
         & (F.col("__vf") <= ts)
         & (F.col("__vt").isNull() | (ts < F.col("__vt")))
     )
     joined = facts.join(candidates, cond, "left")
-    return joined.withColumnRenamed("__vf", f"{prefix}valid_from").drop("__ck", "__cm", "__vt")
+    return joined.withColumnRenamed("__vf", f"{prefix}valid_from").drop("__ck", "__cm", "__vt", "__fs", "__cs")

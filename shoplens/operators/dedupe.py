@@ -61,12 +61,18 @@ def ranking_struct(df: DataFrame, order: list[Order]) -> Column:
 
 def keep_first(df: DataFrame, keys: list[str], order: list[Order]) -> DataFrame:
     """The first row of every key under ``order``; columns keep their order."""
-    rest = [c for c in df.columns if c not in keys]
     # The key is constant within a group, so it never decides the order.
     order = [o for o in order if o.name not in keys]
-    best = F.min(F.struct(ranking_struct(df, order).alias("r"), F.struct(*rest).alias("p")))
-    picked = df.groupBy(*keys).agg(best.alias("__best"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__best.p.{c}").alias(c) for c in df.columns])
+    # Ascending sort keys hold their column as it is, so it isn't shuffled a second time.
+    place = {o.name: f"__best.r.v{i}" for i, o in enumerate(order) if not o.descending}
+    rest = [c for c in df.columns if c not in keys and c not in place]
+    place |= {c: f"__best.p.{c}" for c in rest} | {k: k for k in keys}
+    parts = [ranking_struct(df, order).alias("r")] if order else []
+    parts += [F.struct(*rest).alias("p")] if rest else []
+    if not parts:
+        return df.select(*keys).distinct()
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("__best"))
+    return picked.select(*[F.col(place[c]).alias(c) for c in df.columns])
 
 
 def output_order(columns: list[str], first: list[Order] | None = None) -> list[Order]:

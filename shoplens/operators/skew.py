@@ -20,8 +20,10 @@ The dimension must have at most one row per key.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.001, max_salts: int = 1024) -> DataFrame:
@@ -32,25 +34,32 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.001, max_salts: int
 def hot_keys_of(
     fact: DataFrame, keys: list[str], hot_share: float = 0.001, max_salts: int = 1024
 ) -> dict[str, DataFrame]:
-    """Hot keys of several columns from one aggregation (grouping sets), one bounded list per column.
+    """Hot keys of several columns, counted now in one pass; one small local frame per column.
 
     Which keys are hot only decides how rows are spread, never which rows
     join, so the counts may come from any form of the fact, for example the
-    raw rows before deduplication.
+    raw rows before deduplication. At most ``1 / hot_share`` keys of a column
+    can be hot, which bounds what is collected. Joins that use the frames
+    don't read the fact again, and an empty frame drops out of their plans.
     """
     counts = fact.groupingSets([[k] for k in keys], *keys).agg(
         F.count(F.lit(1)).alias("__rows"), *[F.grouping(k).alias(f"__g_{k}") for k in keys]
     )
+    # Every row is counted once per column.
+    total = counts.agg((F.sum("__rows") / len(keys)).alias("__total"))
+    share = F.col("__rows") / F.col("__total")
+    found = (
+        counts.crossJoin(F.broadcast(total))  # a one-row total
+        .where(share >= F.lit(hot_share))
+        .withColumn("__salts", F.least(F.lit(max_salts), F.ceil(share * F.lit(max_salts))).cast("int"))
+        .collect()
+    )
     out = {}
     for k in keys:
-        mine = counts.where(F.col(f"__g_{k}") == 0).select(k, "__rows")
-        total = mine.agg(F.sum("__rows").alias("__total"))
-        share = F.col("__rows") / F.col("__total")
-        out[k] = (
-            mine.crossJoin(total)  # a one-row total
-            .where(F.col(k).isNotNull() & (share >= F.lit(hot_share)))
-            .select(k, F.least(F.lit(max_salts), F.ceil(share * F.lit(max_salts))).cast("int").alias("__salts"))
-        )
+        mine = [r for r in found if r[f"__g_{k}"] == 0 and r[k] is not None]
+        schema = T.StructType([T.StructField(k, fact.schema[k].dataType), T.StructField("__salts", T.IntegerType())])
+        rows = pa.table({c: [r[c] for r in mine] for c in schema.names})  # Spark keeps Arrow rows inside the plan
+        out[k] = fact.sparkSession.createDataFrame(rows, schema)
     return out
 
 

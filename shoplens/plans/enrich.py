@@ -32,14 +32,12 @@ def enrich_order_items(
     products: DataFrame,
     users: DataFrame,
     as_of: datetime,
-    hot_counts: DataFrame | None = None,
     hot: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The enriched fact.
 
-    ``hot_counts`` (rows with product_id and user_id, such as the raw items) is
-    where popular products and customers are counted, by default the staged
-    items; ``hot`` passes lists counted earlier (see ``operators.hot_keys_of``).
+    ``hot`` lists popular products and customers counted earlier (see
+    ``operators.hot_keys_of``); by default they are counted on ``items``.
     """
     i = items.select(
         "order_item_id", "order_id", "user_id", "product_id", "item_status", "sale_price",
@@ -53,7 +51,7 @@ def enrich_order_items(
     )
     # Popular products and customers are counted in one aggregation.
     if hot is None:
-        hot = hot_keys_of(hot_counts if hot_counts is not None else i, ["product_id", "user_id"])
+        hot = hot_keys_of(i, ["product_id", "user_id"])
     with_products = join_dimension(i, p, "product_id", "order_item_id", hot=hot["product_id"])
     joined = join_dimension(with_products, u, "user_id", "order_item_id", hot=hot["user_id"])
     status = F.col("item_status")

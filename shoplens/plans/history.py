@@ -171,15 +171,17 @@ def price_increases(snp_products: DataFrame) -> DataFrame:
     ).select("id", "name", F.col("retail_price").alias("current_price"), "previous_price", "valid_from")
 
 
-def margin_at_sale(enriched: DataFrame, snp_products: DataFrame, by: tuple[str, ...] = ("order_month",)) -> DataFrame:
+def margin_at_sale(enriched: DataFrame, snp_products: DataFrame, by: tuple[str, ...] = ("order_month",),
+                   hot: DataFrame | None = None) -> DataFrame:
     """Margin at the cost valid when each revenue item sold, beside margin at today's cost.
 
     Grouped by month, or by any columns of the enriched fact given in ``by``.
+    ``hot`` lists the most sold products (see ``operators.hot_keys_of``).
     """
     items = enriched.where(F.col("is_revenue_item")).select(
         *by, "product_id", "item_created_at", "sale_price", "item_margin"
     )
-    joined = as_of_join(items, snp_products, "product_id", "item_created_at", "id", ["cost"], prefix="v_")
+    joined = as_of_join(items, snp_products, "product_id", "item_created_at", "id", ["cost"], prefix="v_", hot=hot)
     at_sale = F.col("sale_price") - money(F.col("v_cost"))
     return joined.groupBy(*by).agg(
         F.sum("sale_price").cast(WIDE_MONEY).alias("revenue"),
@@ -189,15 +191,21 @@ def margin_at_sale(enriched: DataFrame, snp_products: DataFrame, by: tuple[str,
     )
 
 
-def category_reclassification_revenue(enriched: DataFrame, snp_products: DataFrame) -> DataFrame:
+def category_reclassification_revenue(
+    enriched: DataFrame, snp_products: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
     """Revenue by category at the time of sale against the product's current category."""
     items = enriched.where(F.col("is_revenue_item")).select("product_id", "item_created_at", "sale_price")
-    at_sale = as_of_join(items, snp_products, "product_id", "item_created_at", "id", ["category"], prefix="sale_")
+    at_sale = as_of_join(items, snp_products, "product_id", "item_created_at", "id", ["category"], prefix="sale_", hot=hot)
+    # One row per product and category at sale is left for the second join, however often a product sold.
+    sold = at_sale.groupBy("product_id", "sale_category").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sale_price").cast(WIDE_MONEY).alias("revenue")
+    )
     current = open_versions(snp_products).select(F.col("id").alias("product_id"), F.col("category").alias("now_category"))
-    joined = at_sale.join(current, "product_id", "left")
+    joined = sold.join(current, "product_id", "left")
     return joined.groupBy(
         clean_label("sale_category").alias("category_at_sale"), clean_label("now_category").alias("current_category")
-    ).agg(F.count(F.lit(1)).cast("long").alias("items"), F.sum("sale_price").cast(WIDE_MONEY).alias("revenue"))
+    ).agg(F.sum("n").cast("long").alias("items"), F.sum("revenue").cast(WIDE_MONEY).alias("revenue"))
 
 
 # -- customer history -----------------------------------------------------------------
@@ -223,10 +231,10 @@ def location_migrations(snp_users: DataFrame) -> DataFrame:
     )
 
 
-def location_at_order(stg_orders: DataFrame, snp_users: DataFrame) -> DataFrame:
+def location_at_order(stg_orders: DataFrame, snp_users: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Where each customer lived when each order was placed."""
     orders = stg_orders.select("order_id", "user_id", "order_created_at")
-    joined = as_of_join(orders, snp_users, "user_id", "order_created_at", "id", LOCATION)
+    joined = as_of_join(orders, snp_users, "user_id", "order_created_at", "id", LOCATION, hot=hot)
     return joined.select("order_id", "user_id", "order_created_at", *LOCATION)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import streaming
+from shoplens.operators import hot_keys
 from shoplens.plans import analytics, history, marts, models, quality, refresh
 from shoplens.plans import metrics as metrics_layer
 from shoplens.plans.warehouse import Warehouse
@@ -239,21 +240,23 @@ def price_increases_job(spark: SparkSession, location: str) -> DataFrame:
 def margin_at_sale_job(spark: SparkSession, location: str) -> DataFrame:
     """Monthly margin at the cost valid at sale beside margin at today's cost."""
     w = Warehouse(spark, location)
-    return history.margin_at_sale(w.enriched, history.snapshot(w.raw("product_extracts"), history.PRODUCTS))
+    return history.margin_at_sale(
+        w.enriched, history.snapshot(w.raw("product_extracts"), history.PRODUCTS), hot=w.hot["product_id"]
+    )
 
 
 def margin_at_sale_by_category_job(spark: SparkSession, location: str) -> DataFrame:
     """Monthly margin at the cost valid at sale, per product category."""
     w = Warehouse(spark, location)
     snp = history.snapshot(w.raw("product_extracts"), history.PRODUCTS)
-    return history.margin_at_sale(w.enriched, snp, by=("order_month", "product_category"))
+    return history.margin_at_sale(w.enriched, snp, by=("order_month", "product_category"), hot=w.hot["product_id"])
 
 
 def category_reclassification_revenue_job(spark: SparkSession, location: str) -> DataFrame:
     """Revenue by category at sale against current category."""
     w = Warehouse(spark, location)
     snp = history.snapshot(w.raw("product_extracts"), history.PRODUCTS)
-    return history.category_reclassification_revenue(w.enriched, snp)
+    return history.category_reclassification_revenue(w.enriched, snp, hot=w.hot["product_id"])
 
 
 def location_migrations_job(spark: SparkSession, location: str) -> DataFrame:
@@ -264,7 +267,8 @@ def location_migrations_job(spark: SparkSession, location: str) -> DataFrame:
 def location_at_order_job(spark: SparkSession, location: str) -> DataFrame:
     """Where each customer lived when each order was placed."""
     w = Warehouse(spark, location)
-    return history.location_at_order(w.stg_orders, history.snapshot(w.raw("user_extracts"), history.USERS))
+    snp = history.snapshot(w.raw("user_extracts"), history.USERS)
+    return history.location_at_order(w.stg_orders, snp, hot=hot_keys(w.raw("shop_orders"), "user_id"))
 
 
 # -- metric queries -------------------------------------------------------------------

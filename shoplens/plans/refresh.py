@@ -315,12 +315,8 @@ def load_by_load(
         store.write(STAGING, "stg_users", staging.stage_users(read_raw(spark, location, "shop_users"), as_of), "base")
         products = store.read(STAGING, "stg_products")
         users = store.read(STAGING, "stg_users")
-        # Popular products and customers, counted once on all raw items; each list
-        # has at most a thousand rows, so it is kept as a small local frame.
-        hot = {
-            k: spark.createDataFrame(v.collect(), v.schema)
-            for k, v in hot_keys_of(raw_items.select("product_id", "user_id"), ["product_id", "user_id"]).items()
-        }
+        # Popular products and customers, counted once on all raw items.
+        hot = hot_keys_of(raw_items.select("product_id", "user_id"), ["product_id", "user_id"])
     stored = store.read(STAGING, "stg_order_items")
     mark = None
     if stored is not None:

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import hot_keys_of
 from shoplens.plans import enrich, marts, staging
 from shoplens.session import DEFAULT_AS_OF, as_utc, use_utc
 from shoplens.sources import read_raw
@@ -52,12 +53,15 @@ class Warehouse:
     def stg_products(self) -> DataFrame:
         return staging.stage_products(self.raw("products"), self.as_of)
 
+    @cached_property
+    def hot(self) -> dict[str, DataFrame]:
+        """Products and customers that hold much of the raw items, counted once for all models."""
+        return hot_keys_of(self.raw("order_items").select("product_id", "user_id"), ["product_id", "user_id"])
+
     @cached_property
     def enriched(self) -> DataFrame:
-        # Popular keys are counted on the raw items, in parallel with their deduplication.
         return enrich.enrich_order_items(
-            self.stg_order_items, self.stg_products, self.stg_users, self.as_of,
-            hot_counts=self.raw("order_items").select("product_id", "user_id"),
+            self.stg_order_items, self.stg_products, self.stg_users, self.as_of, hot=self.hot
         )
 
     @cached_property

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from compare import normalize
-from shoplens.operators import as_of_join, asc, desc, keep_first, newer_than, sync_columns, upsert
+from shoplens.operators import as_of_join, asc, desc, hot_keys, hot_keys_of, keep_first, newer_than, sync_columns, upsert
 from shoplens.operators.scd2 import scd2_replay, scd2_step
 
 
@@ -89,6 +89,11 @@ def test_as_of_join_matches_brute_force(spark):
 
     expected = [(f, find(k, t)) for f, k, t in facts]
     assert normalize(got) == normalize(expected)
+    hot = hot_keys(fdf, "key", hot_share=0.12, max_salts=16)
+    assert 0 < hot.count() < 8
+    salted = as_of_join(fdf, vdf, "key", "t", "id", ["label"], hot=hot)
+    assert salted.columns == ["fact", "key", "t", "valid_from", "label"]
+    assert normalize(salted.select("fact", "label").collect()) == normalize(expected)
 
 
 def _extracts(spark, rows):
@@ -142,7 +147,7 @@ def test_scd2_versions_do_not_overlap_and_unchanged_rerun_is_a_no_op(spark):
 
 
 def test_salted_dimension_join_equals_a_plain_join(spark):
-    from shoplens.operators import hot_keys, join_dimension
+    from shoplens.operators import join_dimension
 
     # Made-up skewed fact: key 1 holds about a third of the rows, some keys are missing or NULL.
     rnd = random.Random(21)
@@ -155,3 +160,18 @@ def test_salted_dimension_join_equals_a_plain_join(spark):
     got = join_dimension(fact, dim, "k", "row", hot_share=0.1, max_salts=32).select("row", "k", "name")
     plain = fact.join(dim, "k").select("row", "k", "name")
     assert normalize(got.collect()) == normalize(plain.collect())
+
+
+def test_hot_keys_of_an_even_or_empty_table_are_none(spark):
+    even = spark.range(100).selectExpr("id as a", "cast(id as string) as b")
+    for fact in (even, even.limit(0)):
+        hot = hot_keys_of(fact, ["a", "b"], hot_share=0.5)
+        assert [hot["a"].dtypes[0], hot["b"].dtypes[0]] == [("a", "bigint"), ("b", "string")]
+        assert hot["a"].count() == hot["b"].count() == 0
+
+
+def test_reports_read_each_raw_table_once(spark, sf0001, capsys):
+    from shoplens.plans.warehouse import Warehouse
+
+    Warehouse(spark, sf0001).order_performance.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 3  # items, products and customers
