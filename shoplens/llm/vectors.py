@@ -99,15 +99,16 @@ def _linked(a: np.ndarray, b: np.ndarray, block: int, width: int, share: float,
 
 
 def _merge(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
-    """Give linked rows the smallest label that either reaches."""
+    """Join the groups of linked rows under their smallest row; every row's label is its group's root before and after."""
     while len(i):
-        low = np.minimum(label[i], label[j])
-        if (label[i] == low).all() and (label[j] == low).all():
+        a, b = label[i], label[j]
+        if (a == b).all():
             return
-        for ends in (i, j):
-            np.minimum.at(label, label[ends], low)
-            np.minimum.at(label, ends, low)
-        label[:] = label[label]
+        low = np.minimum(a, b)
+        for roots in (a, b):
+            np.minimum.at(label, roots, low)
+        while (label[label] != label).any():
+            label[:] = label[label]
 
 
 def similar_vectors(

@@ -57,6 +57,21 @@ def test_links_equal_brute_force(spark):
     assert vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_groups_hold_together_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_TILE", 4)
+    draw = np.random.default_rng(5)
+    turn = np.linspace(0, 6, 120)  # each vector is linked to its neighbours on an arc alone
+    rows = dict(enumerate(draw.permutation(np.stack([np.cos(turn), np.sin(turn)], 1)).tolist()))
+    table = spark.createDataFrame([*rows.items()], "vec_id long, embedding array<double>")
+    found = vectors.similar_vectors(table, float(np.cos(0.06))).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == _brute_force(rows, np.cos(0.06))
+
+    label = np.arange(8)
+    for links in ([(3, 4), (1, 5)], [(3, 6), (2, 6), (2, 7), (0, 7)], [(4, 5)]):
+        vectors._merge(label, *np.array(links).T)
+    assert label.tolist() == [0, 0, 0, 0, 0, 0, 0, 0]
+
+
 def test_vector_job(spark, sf001):
     rows = {r.vec_id: r.embedding for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()}
     found = {r.vec_id: r for r in link_similar_vectors(spark, sf001).collect()}
