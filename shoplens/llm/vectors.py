@@ -12,6 +12,7 @@ counts and as a spanning forest, never as all pairs of a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -121,30 +122,41 @@ def similar_vectors(
 ) -> DataFrame:
     """``n_links`` (vectors linked directly) and ``component_id`` (smallest id reachable) of every vector.
 
-    Vectors that are null, zero, hold nulls or non-finite numbers, or have another
-    length than most link with nothing. Rows that repeat an id are vectors of their
-    own for the counts. Ids are whole numbers; rows without one come back without
-    a component.
+    Only vectors of the same length are compared. Those that are null, zero, or hold
+    nulls or non-finite numbers link with nothing. Rows that repeat an id are vectors
+    of their own for the counts. Ids are whole numbers; rows without one come back
+    without a component.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    length = source.where("v is not null and size(v) > 0").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    wide = length.n if length else 1
 
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             out = []
             for row in rows:
                 values = row.as_py()
-                good = values is not None and len(values) == wide and None not in values
-                v = np.array(values if good else [0.0], float)
-                good = good and np.isfinite(v).all() and v.any()
+                v = np.array(values if values and None not in values else [0.0], float)
+                good = np.isfinite(v).all() and v.any()
                 out.append((v / np.abs(v).max()).tobytes() if good else None)
             yield pa.array(out, pa.binary())
 
     packed.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     rows = stored(source.select("id", F.arrow_udf(packed, "binary")("v").alias("v")))
     distinct = stored(rows.where("v is not null and id is not null").groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("n")))
-    total = distinct.count()
+    wide = (F.octet_length("v") / 8).cast("int")
+    lengths = sorted(distinct.groupBy(wide.alias("wide")).count().where("count > 1").collect()) or [(1, 0)]
+    parts = [_links(distinct.where(wide == n), n, total, cosine, blocks, cell_rows).withColumn("wide", F.lit(n)) for n, total in lengths]
+    judged = distinct.withColumn("wide", wide).join(reduce(DataFrame.union, parts), ["id", "wide"], "left").select(
+        "v", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+    )
+    return rows.join(judged, "v", "left").select(
+        F.col("id").alias(id_col),
+        F.when(F.col("id").isNotNull(), F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+    )
+
+
+def _links(distinct: DataFrame, wide: int, total: int, cosine: float, blocks: int, cell_rows: int) -> DataFrame:
+    """``id``, ``links`` and ``component`` of those of ``total`` distinct vectors with ``wide`` components that link with others."""
     size = 1 << max(wide - 1, 0).bit_length()
     blocks = min(blocks, size)
     width = size // blocks
@@ -201,11 +213,4 @@ def similar_vectors(
     found = stored(keyed.groupBy("block", "low", "high").applyInArrow(join, "id long, links long, root long"))
     groups = connected_components(found, "id", "root").withColumnRenamed("node", "id")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    judged = distinct.join(links, "id", "left").join(groups, "id", "left").select(
-        "v", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id")
-    )
-    return rows.join(judged, "v", "left").select(
-        F.col("id").alias(id_col),
-        F.when(F.col("id").isNotNull(), F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
-        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
-    )
+    return links.join(groups, "id", "left").select("id", "links", "component")

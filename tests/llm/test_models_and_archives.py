@@ -72,6 +72,12 @@ def test_groups_hold_together_across_tiles(spark, monkeypatch):
     assert label.tolist() == [0, 0, 0, 0, 0, 0, 0, 0]
 
 
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [2.0, 0.0]), (4, [0.0, 1.0, 0.0]), (5, [0.0, 1.0, 0.01]), (6, [1.0]), (7, [])]
+    found = vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 1, 4), (5, 1, 4), (6, 0, 6), (7, 0, 7)]
+
+
 def test_vector_job(spark, sf001):
     rows = {r.vec_id: r.embedding for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()}
     found = {r.vec_id: r for r in link_similar_vectors(spark, sf001).collect()}
