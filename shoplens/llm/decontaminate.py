@@ -49,7 +49,7 @@ class BenchmarkItems:
                 term.append(self.terms[w])
                 weight.append(value / sum(own.values()))
         self.index = BlockMaxIndex(np.array(entry, int), np.array(term, int), np.array(weight), len(self.terms), len(ids), block=8)
-        self.most = np.append(self.index.most.max(axis=1, initial=0), 0)  # the last one is for all other words
+        self.most = np.append(self.index.peak, 0)  # the last one is for all other words
         self.span = max([32, *map(len, words)])
 
     @staticmethod

@@ -16,36 +16,57 @@ class BlockMaxIndex:
         self.block, self.entries = block, entries
         self.blocks = -(-entries // block)
         order = np.lexsort((entry, term))
-        self.place, self.weight = (entry[order] % block), weight[order]
-        cell = term[order] * self.blocks + entry[order] // block
-        self.starts = np.searchsorted(cell, np.arange(terms * self.blocks + 1))
-        self.most = np.zeros(terms * self.blocks)
-        np.maximum.at(self.most, cell, self.weight)
-        self.most = self.most.reshape(terms, self.blocks)
-
-    def _scores(self, block: int, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        cells = terms * self.blocks + block
-        starts = self.starts[cells]
-        sizes = self.starts[cells + 1] - starts
-        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        return np.bincount(self.place[at], np.repeat(weights, sizes) * self.weight[at], self.block)
+        self.entry, self.weight = entry[order], weight[order]
+        cell = term[order] * self.blocks + self.entry // block
+        first = np.flatnonzero(np.diff(cell, prepend=-1))  # only blocks that hold a term have a cell for it
+        self.starts, self.most = np.append(first, len(cell)), np.zeros(len(first))
+        np.maximum.at(self.most, np.repeat(np.arange(len(first)), np.diff(self.starts)), self.weight)
+        self.cell_block = cell[first] % max(self.blocks, 1)
+        self.cells = np.searchsorted(cell[first], np.arange(terms + 1) * self.blocks)
+        self.peak = np.zeros(terms)
+        np.maximum.at(self.peak, term[order], self.weight)
+
+    @staticmethod
+    def _spread(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All places from each start to its end, with the weight of each."""
+        sizes = ends - starts
+        return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), np.repeat(weights, sizes)
+
+    def _bounds(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What each block can score at most, and the cells and weights behind it."""
+        cells, weights = self._spread(self.cells[terms], self.cells[terms + 1], weights)
+        return np.bincount(self.cell_block[cells], weights * self.most[cells], self.blocks), cells, weights
+
+    def _scores(self, blocks: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores of all entries, 0 outside the chosen blocks."""
+        own = blocks[self.cell_block[cells]]
+        cells = cells[own]
+        at, weights = self._spread(self.starts[cells], self.starts[cells + 1], weights[own])
+        return np.bincount(self.entry[at], weights * self.weight[at], self.entries)
 
     def at_least(self, terms: np.ndarray, weights: np.ndarray, least: float) -> list[tuple[int, float]]:
         """Entries that score ``least`` or more, in order."""
-        found = []
-        for block in np.flatnonzero(weights @ self.most[terms] >= least - 1e-9):
-            scores = self._scores(block, terms, weights)
-            found += [(int(block) * self.block + int(i), float(scores[i])) for i in np.flatnonzero(scores >= least - 1e-9)]
-        return found
+        bounds, cells, weights = self._bounds(terms, weights)
+        blocks = bounds >= least - 1e-9
+        if not blocks.any():
+            return []
+        scores = self._scores(blocks, cells, weights)
+        return [(int(i), float(scores[i])) for i in np.flatnonzero((scores >= least - 1e-9) & np.repeat(blocks, self.block)[: self.entries])]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """The ``k`` entries that score most, above 0; ties go to the entry that comes first."""
-        bounds = weights @ self.most[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
-                break
-            scores = self._scores(block, terms, weights)
-            best += [(-float(scores[i]), int(block) * self.block + int(i)) for i in np.flatnonzero(scores > 0)]
-            best = sorted(best)[:k]
-        return [(i, -score) for score, i in best]
+        """The ``k`` entries that score most, above 0; ties go to the entry that comes first.
+
+        The most promising blocks set the score to beat; all others that could reach it are read at once.
+        """
+        bounds, cells, weights = self._bounds(terms, weights)
+        tried = np.zeros(self.blocks, bool)
+        tried[np.argsort(-bounds, kind="stable")[: max(4, -(-k // self.block))]] = True
+        scores = self._scores(tried, cells, weights)
+        beat = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        others = ~tried & (bounds > 0) & (bounds >= beat - 1e-9)
+        if others.any():
+            scores += self._scores(others, cells, weights)
+        best = np.flatnonzero(scores > 0)
+        if len(best) > k:
+            best = best[scores[best] >= np.partition(scores[best], -k)[-k]]
+        return [(int(i), float(scores[i])) for i in best[np.argsort(-scores[best], kind="stable")][:k]]

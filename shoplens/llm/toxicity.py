@@ -1,10 +1,11 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that tell the two labels apart. The
-examples with the highest cosine vote with a weight that grows as the distance
-shrinks, and the vote is calibrated on the examples themselves, each judged by
-the others. A text without any such term has no neighbours; its score is the
-share of toxic texts among the examples without them.
+Texts become TF-IDF vectors over all words of the examples, in which words count
+for more the better they tell the two labels apart. The examples with the highest
+cosine vote with a weight that grows as the distance shrinks, and the vote is
+calibrated on the examples themselves, each judged by the others. A text that
+shares no word with them has no neighbours; its score is the share of toxic texts
+among the examples without words.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.inverted import BlockMaxIndex
-from shoplens.llm.words import Memo, bare, stored
+from shoplens.llm.words import Memo, bare
 
 
 def term_counts(text: Column | str) -> Column:
@@ -40,17 +41,17 @@ def term_counts(text: Column | str) -> Column:
 class Neighbours:
     """Labelled examples as vectors, searched exactly."""
 
-    def __init__(self, frequency: dict[str, int], ids: list, labels: list[int], counts: list[dict[str, int]], k: int = 15):
-        self.k = k
-        self.terms = {t: i for i, t in enumerate(sorted(frequency))}
-        self.idf = np.array([np.log(1 + len(ids) / frequency[t]) for t in self.terms])
-        vectors = [self.vector(c) for c in counts]
-        empty = [y for y, (terms, _) in zip(labels, vectors) if not len(terms)]
+    def __init__(self, terms: dict[str, int], weights: np.ndarray, ids: list, labels: list[int], counts: list[tuple[np.ndarray, np.ndarray]], k: int = 15):
+        """``terms`` are numbered from 0 and have ``weights``; ``counts`` are the terms of each example and how often they stand there."""
+        self.k, self.terms, self.weights = k, terms, weights
+        vectors = [self.vector(*c) for c in counts]
+        empty = [y for y, (own, _) in zip(labels, vectors) if not len(own)]
         self.base = (sum(empty) + sum(labels) / max(len(labels), 1)) / (len(empty) + 1)
-        kept = sorted((terms.tolist(), i) for i, (terms, _) in enumerate(vectors) if len(terms))  # like with like
+        heaviest = [own[np.argsort(-w, kind="stable")[:8]].tolist() for own, w in vectors]
+        kept = sorted((own, i) for i, own in enumerate(heaviest) if own)  # like with like
         self.ids, self.labels = [ids[i] for _, i in kept], np.array([labels[i] for _, i in kept], float)
         vectors = [vectors[i] for _, i in kept]
-        sizes = [len(terms) for terms, _ in vectors]
+        sizes = [len(own) for own, _ in vectors]
         none = [np.array([], int)]
         self.index = BlockMaxIndex(
             np.repeat(np.arange(len(vectors)), sizes),
@@ -62,10 +63,8 @@ class Neighbours:
         self.slope, self.offset = 1.0, 0.0
         self._calibrate(vectors)
 
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        found = sorted((self.terms[t], n) for t, n in counts.items() if t in self.terms)
-        terms = np.array([t for t, _ in found], int)
-        weights = (1 + np.log([n for _, n in found])) * self.idf[terms] if found else np.array([])
+    def vector(self, terms: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = (1 + np.log(n)) * self.weights[terms]
         return terms, weights / max(np.sqrt((weights**2).sum()), 1e-300)
 
     def _vote(self, near: list[tuple[int, float]]) -> float:
@@ -91,8 +90,8 @@ class Neighbours:
             fit = fit + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(2), pull)
         self.slope, self.offset = max(fit[0], 0.05), fit[1]
 
-    def score(self, counts: dict[str, int]) -> tuple[float, list[dict]]:
-        terms, weights = self.vector(counts)
+    def score(self, terms: np.ndarray, n: np.ndarray) -> tuple[float, list[dict]]:
+        terms, weights = self.vector(terms, n)
         near = self.index.nearest(terms, weights, self.k) if len(terms) else []
         if not near:
             return self.base, []
@@ -101,46 +100,55 @@ class Neighbours:
         return float(1 / (1 + np.exp(-odds))), evidence
 
 
+def _texts_with(texts: DataFrame, terms: dict[str, int]) -> np.ndarray:
+    """In how many of all texts each term stands, then the number of texts."""
+    every = len(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, total = Memo(lambda word: terms.get(bare(word), every)), np.zeros(every + 1, np.int64)
+        for batch in batches:
+            for t in batch.column(0):
+                total[[*{every, *map(known.__getitem__, (t.as_py() or "").split())}]] += 1
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["term", "n"])
+
+    found = texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(every + 1, np.int64)
+    total[found.column("term").to_numpy()] = found.column("n").to_numpy()
+    return total
+
+
 def fit_neighbours(
-    docs: DataFrame,
-    labels: DataFrame,
-    label_col: str,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    most_examples: int = 8_000,
-    most_terms: int = 1_024,
+    docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", most_examples: int = 8_000
 ) -> Neighbours:
-    """Choose terms and build the index from at most ``most_examples`` labelled texts.
+    """Build the index from at most ``most_examples`` labelled texts, with all their words.
 
     The examples are those whose hashed ids come first, an even sample of all
-    labelled rows. Terms are words in at least three examples and three times as
-    frequent under one label as under the other, the most telling ones first.
+    labelled rows. A word weighs by its rarity among all ``docs``, and up to many
+    times more if its share differs between the labels by more than chance.
     Labels other than 0 and 1, and rows without a text, teach nothing.
     """
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     usable = usable.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
     chosen = usable.orderBy(F.xxhash64("id"), "id").limit(most_examples)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    counted = stored(texts.join(F.broadcast(chosen), "id").select("id", "label", term_counts("text").alias("counts")))
-    total = counted.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    toxic, clean = total[1], total[0] - total[1]
-    df, df1 = F.col("df"), F.col("df1")
-    share1, share0 = (df1 + 0.5) / (toxic + 1), (df - df1 + 0.5) / (clean + 1)
-    telling = F.abs(share1 - share0) / F.sqrt((share1 + share0) * (1.0 / (toxic + 1) + 1.0 / (clean + 1)))
-    words = counted.select("id", "label", F.explode("counts").alias("c")).select("id", "label", "c.*")
-    terms = (
-        words.groupBy("term")
-        .agg(F.count("*").alias("df"), F.sum("label").alias("df1"))
-        .where((df >= 3) & (F.greatest(share1 / share0, share0 / share1) >= 3) & (telling > 1.5))
-        .orderBy(telling.desc(), "term")
-        .limit(most_terms)
-    )
-    frequency = {r.term: r.df for r in terms.collect()}
-    known = words.join(F.broadcast(terms.select("term")), "term").groupBy("id").agg(F.collect_list(F.struct("term", "n")).alias("counts"))
-    rows = counted.select("id", "label").join(known, "id", "left").orderBy("id").collect()
-    return Neighbours(
-        frequency, [r.id for r in rows], [r.label for r in rows], [{c.term: c.n for c in r.counts or ()} for r in rows]
-    )
+    counts = texts.join(F.broadcast(chosen), "id").select("id", "label", term_counts("text").alias("c"))
+    examples = counts.select("id", "label", F.col("c.term").alias("term"), F.col("c.n").alias("n")).toArrow().combine_chunks().sort_by("id")
+    ids, label = examples.column("id").to_pylist(), examples.column("label").to_numpy().astype(int)
+    words = pa.chunked_array([c.flatten() for c in examples.column("term").chunks], pa.string()).combine_chunks().dictionary_encode()
+    terms = {w: i for i, w in enumerate(words.dictionary.to_pylist())}
+    term = words.indices.to_numpy().astype(int)
+    n = np.concatenate([np.array([], int), *(c.flatten().to_numpy() for c in examples.column("n").chunks)])
+    sizes = np.array([len(x) for x in examples.column("n")], int)
+
+    found, found1 = np.bincount(term, minlength=len(terms)), np.bincount(term, np.repeat(label, sizes), len(terms))
+    toxic, clean = label.sum(), (1 - label).sum()
+    share1, share0 = (found1 + 0.5) / (toxic + 1), (found - found1 + 0.5) / (clean + 1)
+    telling = (share1 - share0) ** 2 / ((share1 + share0) * (1 / (toxic + 1) + 1 / (clean + 1)))
+    *texts_with, every = _texts_with(texts, terms)
+    weights = np.log(1 + every / np.maximum(np.array(texts_with, float), 1)) * (1 + telling)
+    edges = np.cumsum(sizes)[:-1]
+    return Neighbours(terms, weights, ids, label.tolist(), [*zip(np.split(term, edges), np.split(n, edges))] if ids else [])
 
 
 def toxicity(text: Column | str, neighbours: Neighbours) -> Column:
@@ -153,13 +161,12 @@ def toxicity(text: Column | str, neighbours: Neighbours) -> Column:
 
     @F.arrow_udf("struct<score:double,evidence:array<struct<id:long,label:int,cosine:double>>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        telling = neighbours.terms
-        term = Memo(lambda word: w if (w := bare(word)) in telling else "")
+        term = Memo(lambda word: neighbours.terms.get(bare(word), -1))
         for texts in batches:
             found = []
             for t in texts:
-                counts = Counter(map(term.__getitem__, (t.as_py() or "").split()))
-                found.append(neighbours.score(counts))
+                own, n = np.unique(np.array([*map(term.__getitem__, (t.as_py() or "").split())], int), return_counts=True)
+                found.append(neighbours.score(own[own >= 0], n[own >= 0]))
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)],
                 names=["score", "evidence"],

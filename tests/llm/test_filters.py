@@ -47,6 +47,17 @@ def test_toxicity_of_odd_rows(spark):
     assert docs.select(toxicity.toxicity("text", none).getField("score").alias("s")).where("s > 0.5 or s is null").count() == 0
 
 
+def test_copy_of_a_toxic_example_with_rare_words_is_toxic(spark):
+    # Made up for the test: every text has words of its own, so no word is frequent under one label.
+    texts = [(i, " ".join(f"w{i // 2}x{j}" for j in range(30))) for i in range(80)]
+    docs = spark.createDataFrame([*texts, (100, texts[8][1] + " more"), (101, texts[10][1] + " more")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i // 2 % 4 == 0)) for i in range(80)], "doc_id long, toxic int")
+    near = toxicity.fit_neighbours(docs, labels, "toxic")
+    found = {r.doc_id: r.t for r in docs.where("doc_id >= 100").select("doc_id", toxicity.toxicity("text", near).alias("t")).collect()}
+    assert found[100].score > 0.5 > found[101].score
+    assert [e.id for e in found[100].evidence] == [8, 9]
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark):
     draw = random.Random(0)
     say = lambda n: " ".join("".join(draw.choice("aeiknrst") for _ in range(5)) for _ in range(n))
