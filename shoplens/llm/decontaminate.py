@@ -121,14 +121,15 @@ def leaked_items(
 ) -> Column:
     """Array of the benchmark items that a text holds, empty for clean, null and empty texts.
 
-    Items without a text or id are skipped and repeated ones count once. More than
+    Items without a text or id are skipped and repeated ones count once; another text
+    under the same id is another item. More than
     ``most_items`` are searched in several indexes, so that none outgrows a worker.
     """
     rows = items.where(F.col(id_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
-    rows = rows.groupBy(F.col(id_col).cast("long").alias("id")).agg(F.min(text_col).alias("text"))
+    rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).distinct()
     parts = -(-rows.count() // most_items)
     found = []
     for part in range(parts):
-        own = rows.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).orderBy("id").collect()
+        own = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).orderBy("id", "text").collect()
         found.append(_leaks(text, BenchmarkItems([r.id for r in own], [r.text for r in own])))
     return F.concat(*found) if found else F.array().cast("array<struct<item_id:long,word:long,score:double,overlap:double,question:double,answer:double>>")

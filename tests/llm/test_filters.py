@@ -58,6 +58,15 @@ def test_copy_of_a_toxic_example_with_rare_words_is_toxic(spark):
     assert [e.id for e in found[100].evidence] == [8, 9]
 
 
+def test_items_that_share_an_id_are_all_searched(spark):
+    # Made-up benchmark items.
+    one, two = "which river runs past the old mill near town? the slow green one", "how many lamps does the long bridge carry? forty two in all"
+    bench = spark.createDataFrame([(1, one), (1, two), (1, two)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"so {one} indeed"), (2, f"so {two} indeed")], "doc_id long, text string")
+    found = docs.select("doc_id", F.explode(decontaminate.leaked_items("text", bench)).alias("leak")).collect()
+    assert sorted((r.doc_id, r.leak.item_id) for r in found) == [(1, 1), (2, 1)]
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark):
     draw = random.Random(0)
     say = lambda n: " ".join("".join(draw.choice("aeiknrst") for _ in range(5)) for _ in range(n))
