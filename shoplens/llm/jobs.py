@@ -13,7 +13,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontaminate, language_model, packing, quality, simhash, substrings, token_count, toxicity, vectors, warc
+from shoplens.llm import (
+    clusters,
+    decontaminate,
+    language_model,
+    packing,
+    quality,
+    quality_rules,
+    simhash,
+    spelling,
+    substrings,
+    token_count,
+    toxicity,
+    vectors,
+    warc,
+)
 from shoplens.llm.words import table
 from shoplens.session import work_root
 
@@ -118,3 +132,38 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = language_model.score_texts(table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def cluster_vectors(spark: SparkSession, folder: str, components: int = 64, seed: int = 3) -> DataFrame:
+    """The cluster of every embedding of 64 components among 8, in steps of 1/1024, after 10 rounds."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    whole = clusters.whole_vectors(rows, "embedding", components, scale=1024)
+    found = clusters.cluster(whole, clusters.start_hash(seed, F.col("vec_id")), "embedding", clusters=8, rounds=10)
+    return found.select(
+        "vec_id",
+        F.col("cluster.number").alias("cluster"),
+        "cluster.distance",
+        F.col("cluster.inertia").alias("cluster_inertia"),
+        F.col("cluster.total_inertia").alias("inertia"),
+        F.sha2(F.array_join(F.col("cluster.centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with the more frequent spelling that each is probably a variant of."""
+    words = table(spark, folder, "documents").select(F.explode(spelling.words_in(F.col("text"))).alias("word"))
+    return spelling.spelling_variants(spelling.word_counts(words))
+
+
+def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, the quality rules it breaks, and whether it is kept."""
+    judged = table(spark, folder, "documents").select("doc_id", quality_rules.judge("text").alias("j"))
+    basic = [F.array_contains("j.broken", r.name) for r in (quality_rules.LENGTH, quality_rules.REPEATS)]
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(
+        "doc_id",
+        *[F.col(f"j.measures.{c}").alias(c) for c in counts],
+        (basic[0] | basic[1]).alias("base_failed"),
+        (F.size("j.broken") == 0).alias("kept"),
+        F.col("j.broken").alias("broken_rules"),
+    )
