@@ -8,10 +8,11 @@ bytes, the one with the smallest hash, so neighbouring windows mostly share it
 and travel as one row for dozens of suffixes:
 
 1. rows are sorted by that gram; grams that occur once end here;
-2. then by the bytes that the row's windows cover; equal rows after the first are
-   repeats as a whole;
-3. only where different surroundings meet at a gram do single windows remain, and
-   these are sorted by all of their bytes.
+2. then by a 128-bit digest of the bytes that the row's windows cover; equal rows
+   after the first are repeats as a whole;
+3. only where different surroundings meet at a gram are their bytes brought together
+   and compared window by window. A gram with very many surroundings is spread by the
+   windows themselves, so that no task holds more than a few of them.
 
 Copies within a batch are settled before the shuffle, so that a text with very
 many copies sends a few rows per batch and not one per copy.
@@ -32,7 +33,7 @@ from shoplens.llm.words import written
 _FIRST = -(2**63)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_CHUNK = 1 << 20  # bytes handled at once; places in a chunk fit into 24 bits
+_CHUNK = 1 << 19  # bytes handled at once; places in a chunk fit into 24 bits
 _PLACE = np.uint64((1 << 24) - 1)
 _CHECK_BITS = 16
 
@@ -61,15 +62,12 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(texts: list[bytes], window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """For runs of windows with one gram: gram hash, hash of the bytes covered, text, first window, windows.
-
-    The two hashes have 96 bits together, and only rows that agree in both are taken for equal.
-    """
+    """For runs of windows with one gram: gram hash, digest of the bytes covered in two halves, text, first window, windows."""
     joined = b"".join(texts)
     ends = np.cumsum([len(t) for t in texts])
     begins = ends - [len(t) for t in texts]
     if len(joined) < window:
-        return (np.array([], np.int64),) * 5
+        return (np.array([], np.int64),) * 6
     hashes = _gram_hashes(np.frombuffer(joined, np.uint8), gram)
     places = np.arange(len(hashes), dtype=np.uint64)
     lowest = _lowest((hashes & ~_PLACE) | places, window - gram + 1)
@@ -80,14 +78,15 @@ def _runs(texts: list[bytes], window: int, gram: int) -> tuple[np.ndarray, ...]:
     np.add.at(inside, last[some], -1)
     starts = np.flatnonzero(np.cumsum(inside[:-1]))
     if not len(starts):
-        return (np.array([], np.int64),) * 5
+        return (np.array([], np.int64),) * 6
     chosen = (lowest[starts] & _PLACE).astype(np.int64)
     new = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
     first, count = starts[new], np.diff(np.append(new, len(starts)))
     view = memoryview(joined)
-    covered = [xxhash.xxh3_64_intdigest(view[a:b]) >> 32 for a, b in zip(first.tolist(), (first + count + window - 1).tolist())]
+    covered = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), (first + count + window - 1).tolist())]
+    high, low = np.frombuffer(b"".join(covered), np.int64).reshape(-1, 2).T
     text = np.searchsorted(ends, first, "right")
-    return hashes[chosen[new]].view(np.int64), np.array(covered, np.int64), text, first - begins[text], count
+    return hashes[chosen[new]].view(np.int64), high, low, text, first - begins[text], count
 
 
 def _batches(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -116,66 +115,83 @@ def _pieces(text: bytes, window: int) -> Iterator[tuple[int, bytes]]:
         yield start, text[start : start + _CHUNK + window - 1]
 
 
-_ROW = "g long, e long, id long, at long, n int"
+_ROW = "g long, e long, f long, id long, at long, n int"
 
 
-def _rows(g: np.ndarray, e: np.ndarray, ids: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+def _rows(g: np.ndarray, e: np.ndarray, f: np.ndarray, ids: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Settle repeats within the batch: those get a negative count and a key of their own."""
-    order = np.lexsort((at, ids, e, g))
-    g, e, ids, at, n = (x[order] for x in (g, e, ids, at, n))
-    new = np.append(True, (g[1:] != g[:-1]) | (e[1:] != e[:-1]))[: len(g)]
+    order = np.lexsort((at, ids, f, e, g))
+    g, e, f, ids, at, n = (x[order] for x in (g, e, f, ids, at, n))
+    new = np.append(True, (g[1:] != g[:-1]) | (e[1:] != e[:-1]) | (f[1:] != f[:-1]))[: len(g)]
     lead = np.maximum.accumulate(np.where(new, np.arange(len(g)), 0))
     repeat = (ids != ids[lead]) | (at != at[lead])
     own = _mixed((ids * 31 + at).view(np.uint64)).view(np.int64)
-    columns = (np.where(repeat, own, g), e, ids, at, np.where(repeat, -n, n).astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["g", "e", "id", "at", "n"])
+    columns = (np.where(repeat, own, g), e, f, ids, at, np.where(repeat, -n, n).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["g", "e", "f", "id", "at", "n"])
+
 
+def _found(ids: np.ndarray, at: np.ndarray, n: np.ndarray, g: np.ndarray | None = None) -> pa.RecordBatch:
+    grams = pa.nulls(len(ids), pa.int64()) if g is None else pa.array(g, pa.int64())
+    columns = [pa.array(ids, pa.int64()), pa.array(at, pa.int64()), pa.array(n, pa.int32()), grams]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "at", "n", "g"])
 
-def _settle(rows: DataFrame, singles: bool) -> DataFrame:
-    """Sort rows by their digits and return the repeats (``again``) and what is left to compare in detail."""
+
+def _settle(rows: DataFrame) -> DataFrame:
+    """Sort rows by their digits; return the repeats and, with their gram ``g``, those left to compare in detail."""
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_g = last_e = first = waiting = None  # of the group that the last batch ended in
+        last = first = waiting = None  # digits and first row of the group that the last batch ended in
         for batch in batches:
-            g, e, ids, at, n = (c.to_numpy() for c in batch.columns)
+            g, e, f, ids, at, n = (c.to_numpy() for c in batch.columns)
             known = n < 0
-            out = [(ids[known], at[known], -n[known], np.ones(known.sum(), bool))]
-            g, e, ids, at, n = (x[~known] for x in (g, e, ids, at, n))
-            if len(g):
-                new_g = np.append(g[0] != last_g, g[1:] != g[:-1])
-                new = new_g | np.append(e[0] != last_e, e[1:] != e[:-1])
-                lead = np.maximum.accumulate(np.where(new, np.arange(len(g)), -1))
-                lead_id, lead_at = ids[lead], at[lead]
-                if first is not None:
-                    lead_id, lead_at = np.where(lead < 0, first[0], lead_id), np.where(lead < 0, first[1], lead_at)
-                again = ~new & ((ids != lead_id) | (at != lead_at))
-                out.append((ids[again], at[again], n[again], np.ones(again.sum(), bool)))
-                first = (lead_id[-1], lead_at[-1])
-                if not singles:
-                    heads = np.flatnonzero(new)
-                    opens = new_g[heads]
-                    joined = np.append(~opens[1:], False)[: len(heads)]
-                    if waiting is not None and len(heads) and not opens[0]:
-                        out.append(tuple(np.array([x]) for x in (*waiting, False)))
-                    if len(heads):
-                        waiting = None
-                        if opens[-1]:
-                            waiting = tuple(x[heads[-1]] for x in (ids, at, n))
-                    left = heads[~opens | joined]
-                    out.append((ids[left], at[left], n[left], np.zeros(len(left), bool)))
-                last_g, last_e = g[-1], e[-1]
-            columns = [np.concatenate(c) for c in zip(*out)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int32)), pa.array(columns[3])],
-                names=["id", "at", "n", "again"],
-            )
+            yield _found(ids[known], at[known], -n[known])
+            g, e, f, ids, at, n = (x[~known] for x in (g, e, f, ids, at, n))
+            if not len(g):
+                continue
+            new_g = np.append(last is None or g[0] != last[0], g[1:] != g[:-1])
+            new = new_g | np.append(last is None or (e[0], f[0]) != last[1:], (e[1:] != e[:-1]) | (f[1:] != f[:-1]))
+            lead = np.maximum.accumulate(np.where(new, np.arange(len(g)), -1))
+            lead_id, lead_at = ids[lead], at[lead]
+            if first is not None:
+                lead_id, lead_at = np.where(lead < 0, first[0], lead_id), np.where(lead < 0, first[1], lead_at)
+            again = ~new & ((ids != lead_id) | (at != lead_at))
+            yield _found(ids[again], at[again], n[again])
+            heads = np.flatnonzero(new)
+            if len(heads):
+                opens = new_g[heads]
+                if waiting is not None and not opens[0]:
+                    yield _found(*([x] for x in waiting))
+                left = heads[~opens | np.append(~opens[1:], False)]
+                yield _found(ids[left], at[left], n[left], g[left])
+                waiting = tuple(x[heads[-1]] for x in (ids, at, n, g)) if opens[-1] else None
+            last, first = (g[-1], e[-1], f[-1]), (lead_id[-1], lead_at[-1])
+
+    ordered = rows.repartition("g").sortWithinPartitions("g", "e", "f", "id", "at")
+    return ordered.mapInArrow(sweep, "id long, at long, n int, g long")
+
+
+def _compare(parts: DataFrame, window: int) -> DataFrame:
+    """Repeats among the windows of ``part`` under one ``key``, told apart by their bytes."""
 
-    ordered = rows.repartition("g").sortWithinPartitions("g", "e", "id", "at")
-    return ordered.mapInArrow(sweep, "id long, at long, n int, again boolean")
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, last = {}, None
+        for batch in batches:
+            found = []
+            for key, own, at, part in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "at", "part"))):
+                if key != last:
+                    seen, last = {}, key
+                for start in range(len(part) - window + 1):
+                    place = own, at + (start << _CHECK_BITS)
+                    if seen.setdefault(part[start : start + window], place) != place:
+                        found.append((*place, 1))
+            yield _found(*(np.array(c, np.int64) for c in zip(*found))) if found else _found(*[np.array([], np.int64)] * 3)
+
+    ordered = parts.repartition("key").sortWithinPartitions("key", "id", "at")
+    return ordered.mapInArrow(sweep, "id long, at long, n int, g long")
 
 
-def _by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("at", "n", "again")).alias("runs"))
+def _by_document(found: DataFrame, *fields: str) -> DataFrame:
+    return found.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("at", "n", *fields)).alias("runs"))
 
 
 def remove_repeats(
@@ -185,6 +201,7 @@ def remove_repeats(
     text_col: str = "text",
     whole_characters: bool = False,
     carry: tuple[str, ...] = (),
+    crowd: int = 256,
 ) -> DataFrame:
     """Cut every byte that lies in a run of ``window`` bytes that also starts earlier.
 
@@ -194,7 +211,8 @@ def remove_repeats(
     ``whole_characters`` a character is removed only if all its bytes are, so that
     ``kept`` stays valid UTF-8. Columns named in ``carry`` come along. Null texts are empty. Rows without an id count as
     the earliest; rows that repeat id and text are one document, returned as often.
-    Ids are whole numbers.
+    Ids are whole numbers. Grams with over ``crowd`` different surroundings are compared
+    in many small groups instead of one; the result is the same.
     """
     gram = min(32, max(1, window // 3))
     source = docs.select(
@@ -211,53 +229,51 @@ def remove_repeats(
                 check = np.array([_check(t) for t in texts], np.int64)
                 for at in range(0, len(parts), 1 if len(texts) == 1 else len(parts)):
                     own = parts[at:] if len(texts) > 1 else parts[at : at + 1]
-                    g, e, text, start, n = _runs([p[2] for p in own], window, gram)
-                    if len(g):
+                    *keys, text, start, n = _runs([p[2] for p in own], window, gram)
+                    if len(text):
                         text = text + at
                         place = (start + offset[text]) << _CHECK_BITS | check[owner[text]]
-                        yield _rows(g, e, ids[owner[text]], place, n)
+                        yield _rows(*keys, ids[owner[text]], place, n)
 
-    runs = written(_by_document(_settle(source.select("_id", "_text").mapInArrow(digits, _ROW), singles=False)))
+    found = written(_settle(source.select("_id", "_text").mapInArrow(digits, _ROW)))
     texts = source.repartition("_id")
+    unlike = found.where("g is not null")
+    crowded = unlike.groupBy("g").agg(F.count("*").alias("size")).where(F.col("size") > crowd).select("g", F.lit(True).alias("crowded"))
+    open_runs = _by_document(unlike.join(crowded, "g", "left"), "g", "crowded")
 
-    def packed(g: list[bytes], e: list[bytes], ids: list[int], places: list[int]) -> pa.RecordBatch:
-        digits = np.frombuffer(b"".join(g), np.int64), np.frombuffer(b"".join(e), np.int32).astype(np.int64)
-        return _rows(*digits, np.array(ids), np.array(places), np.ones(len(ids), np.int64))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            g, e, ids, places = [], [], [], []
-            for key, text, left in zip(*(batch.column(c) for c in ("_id", "_text", "runs"))):
+            out = []
+            for own, text, runs in zip(*(batch.column(c) for c in ("_id", "_text", "runs"))):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                check = _check(data)
-                for run in left.as_py():
+                own, check = own.as_py(), _check(data)
+                for run in runs.as_py():
+                    if run["at"] & ((1 << _CHECK_BITS) - 1) != check:
+                        continue
                     start = run["at"] >> _CHECK_BITS
-                    if run["at"] & ((1 << _CHECK_BITS) - 1) == check:
+                    if not run["crowded"]:
+                        out.append((run["g"], own, run["at"], data[start : start + run["n"] + window - 1]))
+                    else:
                         for at in range(start, start + run["n"]):
-                            digest = xxhash.xxh3_128_digest(data[at : at + window])
-                            g.append(digest[:8])
-                            e.append(digest[8:12])
-                            places.append(at << _CHECK_BITS | check)
-                        ids += [key.as_py()] * run["n"]
-                if len(ids) > 200_000:
-                    yield packed(g, e, ids, places)
-                    g, e, ids, places = [], [], [], []
-            if ids:
-                yield packed(g, e, ids, places)
-
-    open_runs = runs.select("_id", F.filter("runs", lambda r: ~r.again).alias("runs")).where(F.size("runs") > 0)
-    single = _settle(texts.join(open_runs, "_id").mapInArrow(windows, _ROW), singles=True)
-    again = runs.select("_id", F.filter("runs", lambda r: r.again).alias("runs"))
-    singles = _by_document(single).withColumnRenamed("runs", "more")
-    marked = texts.join(again, "_id", "left").join(singles, "_id", "left")
+                            part = data[at : at + window]
+                            key = int.from_bytes(xxhash.xxh3_64_digest(part), "big", signed=True)
+                            out.append((key, own, at << _CHECK_BITS | check, part))
+                if len(out) > 20_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["key", "id", "at", "part"])
+                    out = []
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["key", "id", "at", "part"])
+
+    parts = texts.join(open_runs, "_id").mapInArrow(surroundings, "key long, id long, at long, part binary")
+    repeats = found.where("g is null").union(_compare(parts, window))
+    marked = texts.join(_by_document(repeats), "_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, *found in zip(*(batch.column(c) for c in ("_text", "runs", "more"))):
+            for text, runs in zip(batch.column("_text"), batch.column("runs")):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                runs = [r for f in found for r in f.as_py() or ()]
-                spans = repeated_spans(data, runs, window, whole_characters) if runs else []
+                spans = repeated_spans(data, runs.as_py() or [], window, whole_characters)
                 edges = [0, *(x for s in spans for x in s), len(data)]
                 out.append((len(data), spans, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))))
             sizes, spans, kept = zip(*out) if out else ([], [], [])
@@ -282,7 +298,7 @@ def remove_repeats(
 
 def repeated_spans(data: bytes, runs: list[dict], window: int, whole_characters: bool) -> list[tuple[int, int]]:
     """Maximal runs of bytes under the repeated windows of one text."""
-    check, spans = _check(data), []
+    check, spans = _check(data) if runs else 0, []
     for start, end in sorted(
         (at, at + r["n"] + window - 1)
         for r in runs

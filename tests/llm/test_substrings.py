@@ -35,14 +35,14 @@ def _texts(seed: int) -> dict[int, str]:
 
 
 @pytest.mark.parametrize("seed", range(3))
-@pytest.mark.parametrize("small_batches", [True, False])
-def test_equals_brute_force(spark, seed, small_batches):
+@pytest.mark.parametrize("small_batches, crowd", [(True, 256), (False, 256), (True, 1)])
+def test_equals_brute_force(spark, seed, small_batches, crowd):
     texts = _texts(seed)
     docs = spark.createDataFrame([(i, t, "k") for i, t in texts.items()], "doc_id long, text string, kept string").repartition(5)
     if small_batches:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     try:
-        rows = substrings.remove_repeats(docs, 30).collect()
+        rows = substrings.remove_repeats(docs, 30, crowd=crowd).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {r.doc_id: bytes(r.kept) for r in rows} == _brute_force(texts, 30)
@@ -54,10 +54,26 @@ def test_equals_brute_force(spark, seed, small_batches):
 def test_long_texts_are_cut_into_overlapping_parts():
     text = bytes(range(256)) * 10000
     parts = list(substrings._pieces(text, 100))
-    assert len(parts) == 3 and sum(len(p) - 99 for _, p in parts) == len(text) - 99
+    assert len(parts) == 5 and sum(len(p) - 99 for _, p in parts) == len(text) - 99
     assert all(text[a : a + len(p)] == p for a, p in parts)
 
 
+def test_different_texts_around_one_common_gram_stay(spark):
+    # Random letters around the same 32 bytes; the first two agree in half of a 64-bit hash.
+    texts = [
+        "necjidveqwntuqlllcnzsnqubngxbrkfbunokczjhyabgbfprotantrftaqpthbwhthyoiehtskatexdhvtianbaxkpzkdpeppgs",
+        "trzkckbivimgeukbslhsepuwkmbecwgqlrnokczjhyabgbfprotantrftaqpthbwhteruxvdmvzoxbmljlnccwhnscnfvainzhwo",
+    ]
+    draw = random.Random(3)
+    say = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    texts += [say(34) + texts[0][34:66] + say(60) for _ in range(3000)]
+    texts += [texts[7], texts[8][:120] + "more", say(50) + texts[9][10:112]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    kept = {r.doc_id: bytes(r.kept) for r in substrings.remove_repeats(docs, 100).collect()}
+    assert kept == _brute_force(dict(enumerate(texts)), 100)
+    assert sum(not k for k in kept.values()) == 1
+
+
 def test_odd_rows(spark):
     long = "The very same sentence stands here again and again, so it must go."
     rows = [(None, long), (1, long), (1, long), (2, "Other words that stand nowhere else at all."), (2, long)]
