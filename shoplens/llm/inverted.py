@@ -53,20 +53,50 @@ class BlockMaxIndex:
         scores = self._scores(blocks, cells, weights)
         return [(int(i), float(scores[i])) for i in np.flatnonzero((scores >= least - 1e-9) & np.repeat(blocks, self.block)[: self.entries])]
 
+
+class NearestIndex(BlockMaxIndex):
+    """Finds the entries that score most."""
+
+    def __init__(self, entry: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, entries: int, block: int = 64):
+        super().__init__(entry, term, weight, terms, entries, block)
+        # Terms in over an eighth of the entries also have their weights laid out block by block.
+        often = np.flatnonzero(np.diff(self.starts[self.cells]) * 8 > entries)
+        self.row = np.full(terms, -1)
+        self.row[often] = np.arange(len(often))
+        self.tiles = np.zeros((self.blocks, len(often), block))
+        own = self.row[term] >= 0
+        self.tiles[entry[own] // block, self.row[term[own]], entry[own] % block] = weight[own]
+        self.tile_most = self.tiles.max(2, initial=0)
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """The ``k`` entries that score most, above 0; ties go to the entry that comes first.
+        """The ``k`` entries that score most, above 0, best first, and all that tie with the last of them.
 
-        The most promising blocks set the score to beat; all others that could reach it are read at once.
+        The lists of rare terms are read first. With the largest weights that frequent terms have
+        in each block, this bounds what a block can hold; the most promising blocks set the score
+        to beat, and frequent terms are added up only in blocks that could still reach it.
         """
-        bounds, cells, weights = self._bounds(terms, weights)
-        tried = np.zeros(self.blocks, bool)
-        tried[np.argsort(-bounds, kind="stable")[: max(4, -(-k // self.block))]] = True
-        scores = self._scores(tried, cells, weights)
-        beat = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        others = ~tried & (bounds > 0) & (bounds >= beat - 1e-9)
-        if others.any():
-            scores += self._scores(others, cells, weights)
+        row = self.row[terms]
+        rare, frequent = row < 0, np.zeros(self.tiles.shape[1])
+        frequent[row[~rare]] = weights[~rare]
+        lists = self.cells[terms[rare]], self.cells[terms[rare] + 1]
+        at, spread = self._spread(self.starts[lists[0]], self.starts[lists[1]], weights[rare])
+        scores = np.bincount(self.entry[at], spread * self.weight[at], self.blocks * self.block).astype(float).reshape(self.blocks, self.block)
+        bounds = self.tile_most @ frequent + scores.max(1, initial=0)
+        order = np.argsort(-bounds, kind="stable")
+        first = max(4, -(-k // self.block))
+        for b in order[:first]:
+            scores[b] += frequent @ self.tiles[b]
+        seen = scores[order[:first]].ravel()
+        beat = np.partition(seen, -k)[-k] if len(seen) > k else 0.0
+        others = order[first:][bounds[order[first:]] >= beat - 1e-9]
+        if len(others) > self.blocks // 2:
+            every = np.matmul(frequent, self.tiles)
+            scores[others] += every[others]
+        else:
+            for b in others:
+                scores[b] += frequent @ self.tiles[b]
+        scores = scores.ravel()
         best = np.flatnonzero(scores > 0)
         if len(best) > k:
-            best = best[scores[best] >= np.partition(scores[best], -k)[-k]]
-        return [(int(i), float(scores[i])) for i in best[np.argsort(-scores[best], kind="stable")][:k]]
+            best = best[scores[best] >= np.partition(scores[best], -k)[-k] - 1e-12]
+        return [(int(i), float(scores[i])) for i in best[np.argsort(-scores[best], kind="stable")]]

@@ -3,13 +3,14 @@
 Texts become TF-IDF vectors over all words of the examples, in which words count
 for more the better they tell the two labels apart. The examples with the highest
 cosine vote with a weight that grows as the distance shrinks, and the vote is
-calibrated on the examples themselves, each judged by the others. A text that
-shares no word with them has no neighbours; its score is the share of toxic texts
+calibrated on the examples themselves, each judged by the others. Where all are far,
+the vote falls back to the share of toxic examples. A text that shares no word with them has no neighbours; its score is the share of toxic texts
 among the examples without words.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.inverted import BlockMaxIndex
+from shoplens.llm.inverted import NearestIndex
 from shoplens.llm.words import Memo, bare
 
 
@@ -43,7 +44,7 @@ class Neighbours:
 
     def __init__(self, terms: dict[str, int], weights: np.ndarray, ids: list, labels: list[int], counts: list[tuple[np.ndarray, np.ndarray]], k: int = 15):
         """``terms`` are numbered from 0 and have ``weights``; ``counts`` are the terms of each example and how often they stand there."""
-        self.k, self.terms, self.weights = k, terms, weights
+        self.k, self.terms, self.weights, self.examples = k, terms, weights, len(ids)
         vectors = [self.vector(*c) for c in counts]
         empty = [y for y, (own, _) in zip(labels, vectors) if not len(own)]
         self.base = (sum(empty) + sum(labels) / max(len(labels), 1)) / (len(empty) + 1)
@@ -53,33 +54,38 @@ class Neighbours:
         vectors = [vectors[i] for _, i in kept]
         sizes = [len(own) for own, _ in vectors]
         none = [np.array([], int)]
-        self.index = BlockMaxIndex(
+        self.index = NearestIndex(
             np.repeat(np.arange(len(vectors)), sizes),
             np.concatenate([t for t, _ in vectors] or none),
             np.concatenate([w for _, w in vectors] or [np.array([])]),
             len(self.terms),
             len(vectors),
         )
+        self.share = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
         self.slope, self.offset = 1.0, 0.0
         self._calibrate(vectors)
 
-    def vector(self, terms: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, terms: np.ndarray, n: np.ndarray, unseen: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of a text's terms at length 1; words that are ``unseen`` in the examples only add to the length."""
         weights = (1 + np.log(n)) * self.weights[terms]
-        return terms, weights / max(np.sqrt((weights**2).sum()), 1e-300)
+        return terms, weights / max(np.sqrt((weights**2).sum() + unseen * np.log(1 + self.examples) ** 2), 1e-300)
 
     def _vote(self, near: list[tuple[int, float]]) -> float:
-        """Log-odds of the distance-weighted vote, held by one undecided neighbour at cosine 0."""
-        places = [i for i, _ in near]
-        weights = 1 / (1.05 - np.minimum([c for _, c in near], 1))
-        toxic = (weights * self.labels[places]).sum() + 0.5
+        """Log-odds of the vote. A vote counts for more the nearer it is, and for nothing at cosine 0.
+
+        One more vote for the share of toxic examples decides where all neighbours are far.
+        """
+        cosines = np.minimum([c for _, c in near], 1)
+        weights = cosines / (1.05 - cosines)
+        toxic = (weights * self.labels[[i for i, _ in near]]).sum() + self.share
         return float(np.log(toxic / (weights.sum() + 1 - toxic)))
 
     def _calibrate(self, vectors: list) -> None:
         """Fit a logistic curve to votes in which no example judges itself."""
         votes = []
         for i, vector in enumerate(vectors):
-            near = [x for x in self.index.nearest(*vector, self.k + 1) if x[0] != i][: self.k]
-            votes.append(self._vote(near) if near else 0.0)
+            near = [x for x in self.index.nearest(*vector, self.k + 1) if x[0] != i]
+            votes.append(self._vote(near))
         if not votes:
             return
         x = np.column_stack([votes, np.ones(len(votes))])
@@ -90,8 +96,8 @@ class Neighbours:
             fit = fit + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(2), pull)
         self.slope, self.offset = max(fit[0], 0.05), fit[1]
 
-    def score(self, terms: np.ndarray, n: np.ndarray) -> tuple[float, list[dict]]:
-        terms, weights = self.vector(terms, n)
+    def score(self, terms: np.ndarray, n: np.ndarray, unseen: int = 0) -> tuple[float, list[dict]]:
+        terms, weights = self.vector(terms, n, unseen)
         near = self.index.nearest(terms, weights, self.k) if len(terms) else []
         if not near:
             return self.base, []
@@ -161,12 +167,17 @@ def toxicity(text: Column | str, neighbours: Neighbours) -> Column:
 
     @F.arrow_udf("struct<score:double,evidence:array<struct<id:long,label:int,cosine:double>>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        term = Memo(lambda word: neighbours.terms.get(bare(word), -1))
+        def number(word: str) -> int:
+            """Place of a word among the terms; unseen ones get numbers below 0, and bare marks one of their own."""
+            word = bare(word)
+            return neighbours.terms.get(word, -2 - zlib.crc32(word.encode("utf-8", "surrogatepass"))) if word else -1
+
+        term = Memo(number)
         for texts in batches:
             found = []
             for t in texts:
                 own, n = np.unique(np.array([*map(term.__getitem__, (t.as_py() or "").split())], int), return_counts=True)
-                found.append(neighbours.score(own[own >= 0], n[own >= 0]))
+                found.append(neighbours.score(own[own >= 0], n[own >= 0], int((own < -1).sum())))
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)],
                 names=["score", "evidence"],

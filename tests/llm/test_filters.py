@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shoplens.llm import decontaminate, toxicity
-from shoplens.llm.inverted import BlockMaxIndex
+from shoplens.llm.inverted import NearestIndex
 from shoplens.llm.jobs import find_benchmark_leaks, score_toxicity
 
 
@@ -18,7 +18,7 @@ def test_index_equals_all_scores():
     draw = np.random.default_rng(0)
     dense = np.where(draw.random((300, 40)) < 0.1, draw.random((300, 40)), 0)
     entry, term = np.nonzero(dense)
-    index = BlockMaxIndex(entry, term, dense[entry, term], 40, 300, block=16)
+    index = NearestIndex(entry, term, dense[entry, term], 40, 300, block=16)
     for _ in range(50):
         terms = np.flatnonzero(draw.random(40) < 0.2)
         weights = draw.random(len(terms))
@@ -28,6 +28,11 @@ def test_index_equals_all_scores():
         assert [i for i, _ in index.at_least(terms, weights, 0.3)] == np.flatnonzero(scores >= 0.3).tolist()
 
 
+def test_all_entries_tied_at_the_last_place_are_found():
+    index = NearestIndex(np.arange(9), np.zeros(9, int), np.array([1.0, 2, 1, 1, 3, 1, 0.5, 0.5, 1]), 1, 9, block=2)
+    assert [i for i, _ in index.nearest(np.array([0]), np.array([1.0]), 3)] == [4, 1, 0, 2, 3, 5, 8]
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     rows = score_toxicity(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").collect()
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
