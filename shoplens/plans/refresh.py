@@ -10,7 +10,8 @@ ends exactly as an uninterrupted run would.
 Incremental rules:
 
 * staging tables of orders, items and users load only raw rows created after
-  the stored maximum (all rows when nothing is stored) and merge on their key;
+  the stored maximum (all rows when nothing is stored) and merge on their key,
+  which rewrites only the buckets that new rows fall into;
 * the product catalogue is always read in full and merged;
 * the enriched fact loads only items created after its stored maximum;
 * the monthly report recomputes months from three months before the newest
@@ -118,8 +119,9 @@ def refresh_all_models(
     def current(name: str) -> DataFrame:
         return built[name]
 
-    def save(name: str, make) -> None:
-        layer, _ = MODELS[name]
+    def save(name: str, make, merge_into: str | None = None, track: tuple[str, ...] = ()) -> None:
+        """Store a model's new state, or with ``track`` merge its new rows into the version before."""
+        layer, key = MODELS[name]
         done = store.read_as_of_run(layer, name, run, COLUMNS.get(name))
         if done is not None:
             result.skipped.append(name)
@@ -127,24 +129,26 @@ def refresh_all_models(
             return
         if stop_after is not None and len(result.versions) >= stop_after:
             raise StoppedRun(f"stopped before {name}")
-        tag = store.write(layer, name, make(), run, PARTITIONS.get(name))
+        if track:
+            tag = store.merge(layer, name, make(), [key], run, base=merge_into, track=track)
+        else:
+            tag = store.write(layer, name, make(), run, PARTITIONS.get(name))
         result.versions[name] = tag
         built[name] = store.read(layer, name, tag, COLUMNS.get(name))
 
     def raw(name: str) -> DataFrame:
         return read_raw(spark, location, name)
 
-    def staged(name, raw_name, raw_col, stored_col, build, key):
-        prev = previous(name)
-        batch = newer_than(raw(raw_name), prev, raw_col, stored_col, lookback_days)
-        return upsert(prev, build(batch, as_of), [key])
-
-    save("stg_orders", lambda: staged(
-        "stg_orders", "shop_orders", "created_at", "order_created_at", staging.stage_orders, "order_id"))
-    save("stg_order_items", lambda: staged(
-        "stg_order_items", "order_items", "created_at", "item_created_at", staging.stage_order_items, "order_item_id"))
-    save("stg_users", lambda: staged(
-        "stg_users", "shop_users", "created_at", "user_created_at", staging.stage_users, "user_id"))
+    def staged(name: str, raw_name: str, stored_col: str, build) -> None:
+        layer, _ = MODELS[name]
+        before = None if full_refresh else store.before_run(layer, name, run)
+        newest = store.extremes(layer, name, before) if before else None
+        batch = newer_than(raw(raw_name), newest, "created_at", stored_col, lookback_days)
+        save(name, lambda: build(batch, as_of), before, (stored_col,))
+
+    staged("stg_orders", "shop_orders", "order_created_at", staging.stage_orders)
+    staged("stg_order_items", "order_items", "item_created_at", staging.stage_order_items)
+    staged("stg_users", "shop_users", "user_created_at", staging.stage_users)
     save("stg_products", lambda: upsert(
         previous("stg_products"), staging.stage_products(raw("products"), as_of), ["product_id"]))
 
@@ -276,19 +280,6 @@ def next_month(m: datetime) -> datetime:
     return m.replace(year=m.year + (m.month // 12), month=m.month % 12 + 1)
 
 
-def stage_items_load(stored: DataFrame | None, load: DataFrame, loaded_until: datetime, mark=None) -> DataFrame:
-    """Stored items after one load: strict high-water mark on created_at, then merge on order_item_id.
-
-    ``mark`` (epoch microseconds) is the stored maximum item_created_at when
-    the caller already knows it; otherwise it is read from ``stored``.
-    """
-    if mark is None:
-        batch = newer_than(load, stored, "created_at", "item_created_at")
-    else:
-        batch = load.where(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
-    return upsert(stored, staging.stage_order_items(batch, loaded_until), ["order_item_id"])
-
-
 def load_by_load(
     spark: SparkSession,
     location: str,
@@ -317,23 +308,24 @@ def load_by_load(
         users = store.read(STAGING, "stg_users")
         # Popular products and customers, counted once on all raw items.
         hot = hot_keys_of(raw_items.select("product_id", "user_id"), ["product_id", "user_id"])
-    stored = store.read(STAGING, "stg_order_items")
-    mark = None
-    if stored is not None:
-        mark = stored.agg(F.max(F.unix_micros("item_created_at"))).first()[0]
+    tag = store.latest(STAGING, "stg_order_items")
+    stored, mark = None, None
+    if tag is not None:
+        stored = store.read(STAGING, "stg_order_items", tag)
+        mark = store.extremes(STAGING, "stg_order_items", tag).agg(F.max(F.unix_micros("item_created_at"))).first()[0]
     report = store.read(MARTS, "mart_order_performance") if with_monthly_report else None
     for m, newest in load_plan(raw_items):
         end = next_month(m)
         load = raw_items.where((F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(end)))
+        if mark is not None:
+            load = load.where(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
         moved = None
-        if stored is not None and report is not None and mark is not None:
-            newer = load.where(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
-            moved = oldest_replaced_month(stored, newer.select(F.col("id").alias("order_item_id")))
-        if stored is None:
-            batch = staging.stage_order_items(load, end)
-        else:
-            batch = stage_items_load(stored, load, end, mark if mark is not None else _before_everything())
-        tag = store.write(STAGING, "stg_order_items", batch, m.strftime("%Y%m"))
+        if stored is not None and report is not None:
+            moved = oldest_replaced_month(stored, load.select(F.col("id").alias("order_item_id")))
+        batch = staging.stage_order_items(load, end)
+        tag = store.merge(
+            STAGING, "stg_order_items", batch, ["order_item_id"], m.strftime("%Y%m"), base=tag, track=("item_created_at",)
+        )
         stored = store.read(STAGING, "stg_order_items", tag)
         mark = newest if mark is None else max(mark, newest if newest is not None else mark)
         if with_monthly_report:
@@ -344,11 +336,6 @@ def load_by_load(
             report = store.read(MARTS, "mart_order_performance", written)
 
 
-def _before_everything() -> int:
-    """A mark below every timestamp, for a stored table that exists but is empty."""
-    return -(2**63) + 1
-
-
 def late_rows(raw_items: DataFrame) -> DataFrame:
     """Raw items not newer than everything loaded before their load, which a strict high-water mark skips.
 

@@ -8,20 +8,42 @@ and a rerun can tell which tables a run already finished. Newest means committed
 last, whatever the tags; only ``latest(before=...)`` needs tags that sort. Large tables
 can be partitioned (for example by month) so that readers filtering on the
 partition column skip the other folders.
+
+Tables that grow by merges are kept in buckets of their key (``merge``). Rows lie
+in ``{table}/files/{write}/store_bucket={n}/`` and a version is only a list of the
+folders it consists of, so a merge writes the buckets that its batch touches and
+takes the others over as they are. The list also holds the smallest and largest
+values of chosen columns, which saves a scan for the next run's starting point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shoplens.operators.incremental import sync_columns, upsert
 
 _SUCCESS = "_SUCCESS"
 _PREFIX = "version="
+_BUCKET = "store_bucket"
+_CONTENTS = {"bucket", "folder", "rows", "low", "high", "schema"}
+
+
+def _bucket(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        """``buckets`` applies to merged tables that don't exist yet; choose it so that a bucket fits a few tasks."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     # -- paths and file-system metadata ------------------------------------
     def table_path(self, layer: str, name: str) -> str:
@@ -71,6 +93,8 @@ class TableStore:
         if tag is None:
             return None
         df = self.spark.read.parquet(f"{self.table_path(layer, name)}/{_PREFIX}{tag}")
+        if _CONTENTS <= set(df.columns):
+            df = self._read_buckets(layer, name, df.collect())
         return df.select(*columns) if columns else df
 
     def read_as_of_run(self, layer: str, name: str, run: str, columns: list[str] | None = None) -> DataFrame | None:
@@ -86,20 +110,102 @@ class TableStore:
         but never committed (a stopped run), the write goes to ``tag.N`` instead,
         so no earlier file is touched.
         """
-        base = self.table_path(layer, name)
-        existing = [d[len(_PREFIX):] for d in self._children(base) if d.startswith(_PREFIX)]
+        base, final = self.table_path(layer, name), self._free_tag(layer, name, tag)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{base}/{_PREFIX}{final}")
+        return final
+
+    def _free_tag(self, layer: str, name: str, tag: str | None) -> str:
+        existing = [d[len(_PREFIX):] for d in self._children(self.table_path(layer, name)) if d.startswith(_PREFIX)]
         if tag is None:
             counters = [int(v) for v in existing if v.isdigit()]
             tag = f"{(max(counters) + 1) if counters else 1:010d}"
-        final = tag
-        attempt = 0
+        final, attempt = tag, 0
         while final in existing:
             attempt += 1
             final = f"{tag}.{attempt}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{base}/{_PREFIX}{final}")
+        return final
+
+    # -- tables in buckets ------------------------------------------------------
+    def _contents(self, layer: str, name: str, version: str) -> DataFrame | None:
+        """One row per bucket: its folder (NULL while empty), rows, schema, ``low`` and ``high`` values. None for a plain version."""
+        df = self.spark.read.parquet(f"{self.table_path(layer, name)}/{_PREFIX}{version}")
+        return df if _CONTENTS <= set(df.columns) else None
+
+    def _read_buckets(self, layer: str, name: str, contents: list) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(contents[0]["schema"]))
+        folders = [f"{self.table_path(layer, name)}/files/{r.folder}/{_BUCKET}={r.bucket}" for r in contents if r.folder]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def extremes(self, layer: str, name: str, version: str, side: str = "high") -> DataFrame:
+        """Largest (or with ``side="low"`` smallest) values of the tracked columns, a row per bucket, without reading the table.
+
+        A version written as a whole has no such list and is returned itself.
+        """
+        contents = self._contents(layer, name, version)
+        return self.read(layer, name, version) if contents is None else contents.select(f"{side}.*")
+
+    def sharing_buckets(self, layer: str, name: str, version: str, batch: DataFrame, keys: list[str]) -> DataFrame:
+        """Stored rows in the buckets that the keys of ``batch`` fall into, the only ones that can hold these keys."""
+        contents = self._contents(layer, name, version)
+        if contents is None:
+            return self.read(layer, name, version)
+        contents = contents.collect()
+        touched = {r[0] for r in batch.select(_bucket(keys, len(contents))).distinct().collect()}
+        return self._read_buckets(layer, name, [r for r in contents if r.bucket in touched] or contents[:1])
+
+    def merge(
+        self,
+        layer: str,
+        name: str,
+        batch: DataFrame,
+        keys: list[str],
+        tag: str | None = None,
+        base: str | None = None,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        track: tuple[str, ...] = (),
+    ) -> str:
+        """Merge ``batch`` into version ``base`` as a new version, writing only the buckets it touches.
+
+        Without ``base`` the new version holds the batch alone. ``combine`` gives the new rows of the touched
+        buckets from their stored rows and the batch; by default rows of the batch replace those with their keys.
+        ``track`` names columns whose extremes are kept. Stored columns follow the batch's schema. Until the list of
+        folders is written, readers see the version before, so a stopped merge changes nothing.
+        """
+        path, write = self.table_path(layer, name), uuid.uuid4().hex
+        before = self._contents(layer, name, base) if base else None
+        contents = before.collect() if before is not None else []
+        buckets, schema = len(contents) or self.buckets, batch.schema
+        kinds = {f.name: f.dataType for f in T.StructType.fromJson(json.loads(contents[0]["schema"]))} if contents else {}
+        retyped = any(kinds.get(f.name, f.dataType) != f.dataType for f in schema)
+        batch = batch.persist()
+        try:
+            touched = [r[0] for r in batch.select(_bucket(keys, buckets)).distinct().collect()]
+            if not contents or retyped:  # values of another type can't be taken over as they are
+                touched = list(range(buckets))
+            rows = batch
+            stored = [r for r in contents if r.bucket in touched and r.folder]
+            if stored or (base and before is None):
+                current = self._read_buckets(layer, name, stored) if stored else self.read(layer, name, base)
+                current = sync_columns(current, batch)
+                rows = combine(current, batch) if combine else upsert(current, batch, keys)
+            placed = rows.withColumn(_BUCKET, _bucket(keys, buckets))
+            placed.repartition(buckets, _BUCKET).write.partitionBy(_BUCKET).parquet(f"{path}/files/{write}")
+        finally:
+            batch.unpersist()
+        extremes = [F.struct(F.lit(None).cast("int").alias("_"), *[f(c).alias(c) for c in track]) for f in (F.min, F.max)]
+        new = self.spark.read.schema(T.StructType([*schema, T.StructField(_BUCKET, T.IntegerType())])).parquet(f"{path}/files/{write}")
+        written = new.groupBy(F.col(_BUCKET).alias("bucket")).agg(
+            F.lit(write).alias("folder"), F.count(F.lit(1)).alias("rows"), extremes[0].alias("low"), extremes[1].alias("high")
+        )
+        own = self.spark.range(buckets).select(F.col("id").cast("int").alias("bucket")).where(F.col("bucket").isin(touched))
+        listed = own.join(written, "bucket", "left").withColumn("schema", F.lit(schema.json()))
+        if before is not None:
+            listed = before.where(~F.col("bucket").isin(touched)).withColumn("schema", F.lit(schema.json())).unionByName(listed)
+        final = self._free_tag(layer, name, tag)
+        listed.coalesce(1).write.parquet(f"{path}/{_PREFIX}{final}")
         return final
 
 

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import MONEY, is_revenue_item
-from shoplens.operators import upsert
 from shoplens.plans.staging import clean_order_items, latest_items
 from shoplens.session import DEFAULT_AS_OF, as_utc, use_utc
 from shoplens.sources import TableStore
@@ -95,15 +94,17 @@ class ItemUpsert:
         if not pending:
             return
         base_tag = self.store.latest(STAGING, ITEMS_TABLE, before=tag)
-        stored = self.store.read(STAGING, ITEMS_TABLE, base_tag) if base_tag else None
         cleaned = clean_order_items(batch, self.as_of).persist()
         try:
             touched = cleaned.select("order_item_id").distinct()
-            replaced = stored.join(touched, "order_item_id", "left_semi") if stored is not None else None
+            replaced = None
+            if base_tag:
+                near = self.store.sharing_buckets(STAGING, ITEMS_TABLE, base_tag, touched, ["order_item_id"])
+                replaced = near.join(touched, "order_item_id", "left_semi")
             contenders = cleaned if replaced is None else replaced.unionByName(cleaned)
             kept = latest_items(contenders)
             if (STAGING, ITEMS_TABLE) in pending:
-                self.store.write(STAGING, ITEMS_TABLE, upsert(stored, kept, ["order_item_id"]), tag)
+                self.store.merge(STAGING, ITEMS_TABLE, kept, ["order_item_id"], tag, base=base_tag)
             if (MARTS, MONTHLY_TABLE) in pending:
                 delta = monthly_contribution(kept, 1)
                 if replaced is not None:
