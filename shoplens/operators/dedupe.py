@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,13 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Order]) -> DataFrame:
     return picked.select(*[F.col(place[c]).alias(c) for c in df.columns])
 
 
+def with_kept(df: DataFrame, keys: list[str], order: list[Order], name: str = "is_kept") -> DataFrame:
+    """All rows, with a flag on the one that ``keep_first`` keeps of each key; of equal rows one is flagged."""
+    order = [o for o in order if o.name not in keys]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(ranking_struct(df, order)))
+    return df.withColumn(name, place == 1)
+
+
 def output_order(columns: list[str], first: list[Order] | None = None) -> list[Order]:
     """``first``, then every column ascending with NULLs last, as a full tie-break."""
     lead = list(first or [])

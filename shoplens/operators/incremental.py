@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators.dedupe import desc, keep_first
+
 
 def high_water_mark(target: DataFrame | None, column: str):
     """Largest value of ``column`` in ``target`` as a literal column, or None.
@@ -74,3 +76,13 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataF
     cond = [current[k].eqNullSafe(incoming[f"__key{i}"]) for i, k in enumerate(keys)]
     kept = current.join(incoming, on=cond, how="left_anti")
     return kept.unionByName(batch)
+
+
+def upsert_unless_older(target: DataFrame, batch: DataFrame, keys: list[str], by: str) -> DataFrame:
+    """Merge ``batch`` into ``target`` on ``keys``, except where the stored row has a later ``by``.
+
+    With equal values the batch wins. Both sides have at most one row per key, and nothing is deleted.
+    """
+    stored = sync_columns(target, batch).withColumn("__new", F.lit(False))
+    rows = stored.unionByName(batch.withColumn("__new", F.lit(True)))
+    return keep_first(rows, keys, [desc(by), desc("__new")]).drop("__new")

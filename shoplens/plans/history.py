@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import WIDE_MONEY, clean_label, elapsed_days, money, whole_days
-from shoplens.operators import as_of_join, scd2_replay, scd2_step
+from shoplens.operators import as_of_join, scd2_replay, scd2_step, upsert
 from shoplens.operators.scd2 import SCD_COLUMNS
 from shoplens.sources import TableStore
 
@@ -61,6 +61,50 @@ def snapshot_run(history: DataFrame | None, extract: DataFrame, spec: SnapshotSp
     ).select(*spec.output_columns)
 
 
+def _closed(spec: SnapshotSpec) -> str:
+    return f"{spec.name}_closed"
+
+
+def stored_history(store: TableStore, spec: SnapshotSpec) -> DataFrame | None:
+    """All versions of a stored history; None before its first run."""
+    done = store.latest(SNAPSHOTS, spec.name)
+    if done is None:
+        return None
+    current = store.read(SNAPSHOTS, spec.name, done)
+    return current.unionByName(store.read_runs(SNAPSHOTS, _closed(spec), current.schema, done))
+
+
+def apply_run(store: TableStore, source: DataFrame, spec: SnapshotSpec, run_at: int, complete: bool = False) -> None:
+    """Apply one run (``run_at`` in epoch microseconds) to a stored history.
+
+    Open versions lie in buckets of their key, and every run adds the versions that it closes to a
+    table of their own. So a run reads and writes only the buckets of the keys it lists, and closed
+    versions are never touched again. With ``complete`` the source is the whole table, and keys
+    missing from it are closed. The open versions are written last: a run stopped before that left no trace.
+    """
+    clock, done = F.timestamp_micros(F.lit(run_at)), store.latest(SNAPSHOTS, spec.name)
+    if done is None:
+        stored = None
+    elif complete:
+        stored = store.read(SNAPSHOTS, spec.name, done)
+    else:
+        listed = source.select(spec.key).distinct()
+        stored = store.sharing_buckets(SNAPSHOTS, spec.name, done, listed, [spec.key]).join(listed, spec.key, "left_semi")
+    step = scd2_step(stored, source, spec.key, spec.tracked, spec.columns, clock, complete=complete)
+    step = step.select(*spec.output_columns).persist()
+    try:
+        closed = step.where("valid_to is not null")
+        opened = open_versions(step).where(F.col("valid_from") == clock)
+        gone = closed.join(opened.select(spec.key), spec.key, "left_anti")
+        store.write(SNAPSHOTS, _closed(spec), closed, str(run_at))
+        store.merge(
+            SNAPSHOTS, spec.name, opened.unionByName(gone), [spec.key], str(run_at), base=done,
+            combine=lambda current, batch: open_versions(upsert(current, batch, [spec.key])),
+        )
+    finally:
+        step.unpersist()
+
+
 def update_history(store: TableStore, extracts: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """Bring the stored history up to the newest extract and return it.
 
@@ -73,18 +117,30 @@ def update_history(store: TableStore, extracts: DataFrame, spec: SnapshotSpec) -
         newest = extracts.agg(F.max(F.unix_micros("extracted_at"))).first()[0]
         if newest is None:
             return snapshot(extracts, spec)
-        done = store.write(SNAPSHOTS, spec.name, snapshot(extracts, spec), str(newest))
-    else:
-        last = F.timestamp_micros(F.lit(int(done.split(".")[0])))
-        newer = extracts.where(F.col("extracted_at") > last).select(F.unix_micros("extracted_at").alias("at")).distinct()
-        for run in sorted(r["at"] for r in newer.collect()):  # one value per extract
-            clock = F.timestamp_micros(F.lit(run))
-            step = scd2_step(
-                store.read(SNAPSHOTS, spec.name, done), extracts.where(F.col("extracted_at") == clock),
-                spec.key, spec.tracked, spec.columns, clock,
-            )
-            done = store.write(SNAPSHOTS, spec.name, step.select(*spec.output_columns), str(run))
-    return store.read(SNAPSHOTS, spec.name, done)
+        built = snapshot(extracts, spec).persist()
+        try:
+            store.write(SNAPSHOTS, _closed(spec), built.where("valid_to is not null"), str(newest))
+            store.merge(SNAPSHOTS, spec.name, open_versions(built), [spec.key], str(newest))
+        finally:
+            built.unpersist()
+        return stored_history(store, spec)
+    last = F.timestamp_micros(F.lit(int(done.split(".")[0])))
+    newer = extracts.where(F.col("extracted_at") > last).select(F.unix_micros("extracted_at").alias("at")).distinct()
+    for run in sorted(r["at"] for r in newer.collect()):  # one value per extract
+        apply_run(store, extracts.where(F.col("extracted_at") == F.timestamp_micros(F.lit(run))), spec, run)
+    return stored_history(store, spec)
+
+
+def run_log(versions: DataFrame, extracts: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """What every run changed: versions opened and closed, and how many were open after it."""
+    runs = extracts.select(F.col("extracted_at").alias("run_at")).distinct()
+    opened = versions.groupBy(F.col("valid_from").alias("run_at")).agg(F.count("*").alias("opened"))
+    closed = versions.where("valid_to is not null").groupBy(F.col("valid_to").alias("run_at")).agg(F.count("*").alias("closed"))
+    rows = runs.join(opened, "run_at", "left").join(closed, "run_at", "left").fillna(0)
+    so_far = Window.partitionBy("snapshot").orderBy("run_at")  # one row per run
+    return rows.select(F.lit(spec.name).alias("snapshot"), "run_at", "opened", "closed").withColumn(
+        "open_versions", F.sum(F.col("opened") - F.col("closed")).over(so_far)
+    )
 
 
 def open_versions(history: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import streaming
-from shoplens.operators import hot_keys
-from shoplens.plans import analytics, history, marts, models, quality, refresh
+from shoplens.operators import hot_keys, union_all
+from shoplens.plans import analytics, history, marts, models, quality, refresh, staging
 from shoplens.plans import metrics as metrics_layer
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import work_root
@@ -65,6 +65,18 @@ def customer_lifetime_value_job(spark: SparkSession, location: str) -> DataFrame
     return Warehouse(spark, location).customer_lifetime_value
 
 
+def active_customers_over_time_job(spark: SparkSession, location: str) -> DataFrame:
+    """How many customers were active, lapsed or had never ordered at the end of each month."""
+    w = Warehouse(spark, location)
+    return marts.active_customers_over_time(w.enriched, w.stg_users, w.as_of, w.active_customer_days)
+
+
+def source_to_report_revenue_bridge_job(spark: SparkSession, location: str) -> DataFrame:
+    """Month by month, what becomes of the raw item amounts on the way to reported revenue."""
+    w = Warehouse(spark, location)
+    return marts.revenue_bridge(staging.clean_order_items(w.raw("order_items"), w.as_of), w.stg_products, w.stg_users)
+
+
 def top_customers_by_ltv_job(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
     """The k customers with the highest lifetime value."""
     return marts.top_customers(Warehouse(spark, location).customer_lifetime_value, k)
@@ -194,6 +206,16 @@ def snapshot_users_job(spark: SparkSession, location: str, store: TableStore | N
     return _stored_history(spark, location, history.USERS, store)
 
 
+def snapshot_all_sources_job(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Bring the order, product and customer histories up to date and list what every run changed."""
+    store = store or _fresh_store(spark, "snapshot_all_sources")
+    logs = []
+    for spec in (history.ORDERS, history.PRODUCTS, history.USERS):
+        extracts = Warehouse(spark, location).raw(EXTRACTS[spec.name])
+        logs.append(history.run_log(history.update_history(store, extracts, spec), extracts, spec))
+    return union_all(logs)
+
+
 def snapshot_orders_latest_run_job(spark: SparkSession, location: str) -> DataFrame:
     """Versions opened or closed by applying the newest order extract."""
     return history.latest_run_changes(Warehouse(spark, location).raw("order_extracts"), history.ORDERS)
@@ -461,6 +483,13 @@ def incremental_stage_order_items_job(spark: SparkSession, location: str) -> Dat
     return store.read(refresh.STAGING, "stg_order_items")
 
 
+def incremental_stage_orders_lookback_job(spark: SparkSession, location: str, lookback_months: int = 3) -> DataFrame:
+    """Staged orders after every monthly load, each looking back three months for late rows."""
+    store = _fresh_store(spark, "incremental_stage_orders_lookback")
+    last = refresh.stage_orders_by_load(spark, location, store, lookback_months)
+    return store.read(refresh.STAGING, "stg_orders", last) if last else Warehouse(spark, location).stg_orders
+
+
 def incremental_order_performance_job(spark: SparkSession, location: str) -> DataFrame:
     """Monthly report kept current load by load with a three-month lookback."""
     store = _fresh_store(spark, "incremental_order_performance")

@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import MONEY, money, pct, ratio
+from shoplens.functions import MONEY, is_cancelled, is_returned, money, pct, ratio
+from shoplens.operators import desc, output_order, union_all, with_kept
 
 ORDER_PERFORMANCE_COLUMNS = [
     "order_month", "order_count", "item_count", "gross_revenue", "gross_margin",
@@ -223,3 +224,73 @@ def top_customers(ltv: DataFrame, k: int = 10) -> DataFrame:
         F.row_number().over(Window.orderBy(F.col("lifetime_value").desc_nulls_last(), "user_id")).cast("long").alias("rank"),
         "user_id", "lifetime_value", "total_orders", "acquisition_channel", "customer_status",
     )
+
+
+def active_customers_over_time(enriched: DataFrame, users: DataFrame, as_of: datetime, active_days: int = 90) -> DataFrame:
+    """Active, lapsed and never-ordering customers at the end of every month.
+
+    A revenue order keeps its customer active for ``active_days``. Each order day is one spell, cut short by
+    the customer's next one; a spell adds 1 in the month it starts and takes 1 away in the month whose end it doesn't reach.
+    Summed up along the calendar these give every month's count, without a row per customer and month.
+    """
+    days = revenue_items(enriched).select("user_id", "order_date").distinct()
+    following = F.lead("order_date").over(Window.partitionBy("user_id").orderBy("order_date"))  # a row per day at most
+    spells = days.select("order_date", F.least(F.date_add("order_date", active_days), following).alias("until"))
+    first = days.groupBy("user_id").agg(F.min("order_date").alias("first_order"))
+    known = users.select("user_id", F.to_date("user_created_at").alias("since")).where("since is not null")
+    since = known.join(first, "user_id", "left")
+
+    def change(rows: DataFrame, day: str, active: int = 0, bought: int = 0, never: int = 0) -> DataFrame:
+        counts = [F.lit(n).alias(c) for c, n in (("active", active), ("bought", bought), ("never", never))]
+        return rows.select(F.trunc(day, "month").alias("month"), *counts)
+
+    events = union_all([
+        change(spells, "order_date", active=1),
+        change(spells, "until", active=-1),
+        change(first, "first_order", bought=1),
+        change(since, "since", never=1),
+        change(since.where("first_order is not null").withColumn("bought", F.greatest("since", "first_order")), "bought", never=-1),
+    ]).groupBy("month").agg(*[F.sum(c).alias(c) for c in ("active", "bought", "never")])
+    last = F.add_months(F.trunc(F.lit(as_of).cast("date"), "month"), -1)
+    start = days.agg(F.trunc(F.min("order_date"), "month").alias("start")).where(F.col("start") <= last)
+    calendar = start.select(F.explode(F.sequence("start", last, F.expr("interval 1 month"))).alias("month"))
+    # A row per month; those before the first order count from the start.
+    totals = calendar.join(events, "month", "full_outer")
+    running = Window.orderBy("month")
+    sums = [F.sum(F.coalesce(c, F.lit(0))).over(running).alias(c) for c in ("active", "bought", "never")]
+    return totals.select("month", *sums).join(calendar, "month", "left_semi").select(
+        F.col("month").alias("order_month"),
+        F.col("active").alias("active_customers"),
+        (F.col("bought") - F.col("active")).alias("lapsed_customers"),
+        F.col("never").alias("never_ordered_customers"),
+    )
+
+
+def revenue_bridge(cleaned: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+    """How raw item amounts become reported revenue: rows and amount per month and outcome.
+
+    ``cleaned`` holds every raw item row, cleaned but not deduplicated. Rows are added up by month,
+    product, customer and status before known products and customers are looked up, so a
+    customer with very many items is looked up a few times only.
+    """
+    labelled = with_kept(cleaned, ["order_item_id"], output_order(cleaned.columns, [desc("item_created_at")]))
+    status = F.col("item_status")
+    later = (
+        F.when(status.isNull(), "no_status").when(is_cancelled(status), "cancelled").when(is_returned(status), "returned")
+        .otherwise("reported")
+    )
+    kept = F.col("is_kept")
+    sums = labelled.groupBy(
+        F.trunc(F.to_date("item_created_at"), "month").alias("order_month"),
+        F.when(kept, later).otherwise("superseded").alias("outcome"),
+        F.when(kept, F.col("product_id")).alias("product_id"),
+        F.when(kept, F.col("user_id")).alias("user_id"),
+    ).agg(F.count("*").alias("item_rows"), F.sum("sale_price").alias("amount"))
+    known = sums.join(products.select("product_id", F.lit(True).alias("product")), "product_id", "left").join(
+        users.select("user_id", F.lit(True).alias("user")), "user_id", "left"
+    )
+    unmatched = (F.col("outcome") != "superseded") & (F.col("product").isNull() | F.col("user").isNull())
+    return known.groupBy("order_month", F.when(unmatched, "unmatched").otherwise(F.col("outcome")).alias("outcome")).agg(
+        F.sum("item_rows").alias("item_rows"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"),
+    )

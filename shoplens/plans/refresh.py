@@ -37,7 +37,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators import hot_keys_of, lookback_start, newer_than, sync_columns, union_all, upsert
+from shoplens.operators import hot_keys_of, lookback_start, newer_than, sync_columns, union_all, upsert, upsert_unless_older
 from shoplens.plans import enrich, marts, quality, staging
 from shoplens.session import DEFAULT_AS_OF, as_utc, use_utc
 from shoplens.sources import TableStore, read_raw
@@ -336,6 +336,32 @@ def load_by_load(
             report = store.read(MARTS, "mart_order_performance", written)
 
 
+def stage_orders_by_load(spark: SparkSession, location: str, store: TableStore, lookback_months: int = 3) -> str | None:
+    """Replay every monthly load of raw orders into ``store``, looking back for late ones; returns the last version.
+
+    A load takes rows created in or after the month ``lookback_months`` before the newest stored order's, so
+    late orders and status changes of that time are picked up and older ones are skipped for good. An order
+    that arrives again replaces the stored one unless that was created later.
+    """
+    use_utc(spark)
+    raw = read_raw(spark, location, "shop_orders")
+    tag = store.latest(STAGING, "stg_orders")
+    for m, _ in load_plan(raw):
+        end = next_month(m)
+        load = raw.where((F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(end)))
+        if tag:
+            newest = store.extremes(STAGING, "stg_orders", tag).agg(F.max(F.to_date("order_created_at"))).first()[0]
+            if newest:
+                since = F.add_months(F.trunc(F.lit(newest), "month"), -lookback_months)
+                load = load.where(F.col("created_at") >= since.cast("timestamp"))
+        tag = store.merge(
+            STAGING, "stg_orders", staging.stage_orders(load, end), ["order_id"], m.strftime("%Y%m"), base=tag,
+            combine=lambda stored, batch: upsert_unless_older(stored, batch, ["order_id"], "order_created_at"),
+            track=("order_created_at",),
+        )
+    return tag
+
+
 def late_rows(raw_items: DataFrame) -> DataFrame:
     """Raw items not newer than everything loaded before their load, which a strict high-water mark skips.
 

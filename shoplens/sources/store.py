@@ -39,11 +39,11 @@ def _bucket(keys: list[str], buckets: int) -> Column:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        """``buckets`` applies to merged tables that don't exist yet; choose it so that a bucket fits a few tasks."""
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        """``buckets`` applies to merged tables that don't exist yet; by default there are as many as shuffle partitions."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # -- paths and file-system metadata ------------------------------------
     def table_path(self, layer: str, name: str) -> str:
@@ -97,6 +97,12 @@ class TableStore:
             df = self._read_buckets(layer, name, df.collect())
         return df.select(*columns) if columns else df
 
+    def read_runs(self, layer: str, name: str, schema: T.StructType, last: str) -> DataFrame:
+        """What all runs up to ``last`` wrote, for tables to which every run adds its own rows; run ids must sort."""
+        runs = {_run_of(v): v for v in self.versions(layer, name) if _run_of(v) <= _run_of(last)}
+        folders = [f"{self.table_path(layer, name)}/{_PREFIX}{v}" for v in runs.values()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def read_as_of_run(self, layer: str, name: str, run: str, columns: list[str] | None = None) -> DataFrame | None:
         """The version a run wrote, if it finished."""
         tags = [v for v in self.versions(layer, name) if _run_of(v) == run]

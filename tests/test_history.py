@@ -38,3 +38,34 @@ def test_stored_history_follows_new_extracts(spark, sf0001, tmp_path):
     versions = store.versions(history.SNAPSHOTS, "snp_products")
     history.update_history(store, extracts, history.PRODUCTS)
     assert store.versions(history.SNAPSHOTS, "snp_products") == versions and len(versions) == 4
+
+
+def _products(spark, rows):
+    """Made-up catalogue rows: id and price."""
+    columns = history.PRODUCTS.columns
+    return spark.createDataFrame(rows, "id long, retail_price double").selectExpr(
+        *[c if c in ("id", "retail_price") else f"cast(null as {'double' if c == 'cost' else 'string'}) as {c}" for c in columns]
+    )
+
+
+def test_keys_missing_from_a_complete_source_are_closed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), buckets=3)
+    runs = [[(1, 10.0), (2, 20.0), (3, 30.0)], [(1, 10.0), (3, 31.0)], [(1, 10.0), (3, 31.0)], [(1, 10.0), (2, 20.0), (3, 31.0)]]
+    for at, rows in enumerate(runs, 1):
+        history.apply_run(store, _products(spark, rows), history.PRODUCTS, at, complete=True)
+    found = history.stored_history(store, history.PRODUCTS).selectExpr("id", "unix_micros(valid_from) f", "unix_micros(valid_to) t")
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 1, None), (2, 1, 2), (2, 4, None), (3, 1, 2), (3, 2, None)]
+
+
+def test_a_run_writes_no_closed_versions_again_and_can_be_repeated(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), buckets=3)
+    for at, rows in enumerate([[(i, 1.0) for i in range(30)], [(5, 2.0)]], 1):
+        history.apply_run(store, _products(spark, rows), history.PRODUCTS, at)
+    before = normalize(history.stored_history(store, history.PRODUCTS).collect())
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    # A run that stopped after its closed versions leaves no trace, and the same extract changes nothing.
+    store.write(history.SNAPSHOTS, "snp_products_closed", history.stored_history(store, history.PRODUCTS), "3")
+    assert normalize(history.stored_history(store, history.PRODUCTS).collect()) == before
+    history.apply_run(store, _products(spark, [(5, 2.0)]), history.PRODUCTS, 3)
+    assert normalize(history.stored_history(store, history.PRODUCTS).collect()) == before
+    assert all(p.stat().st_mtime_ns == t for p, t in files.items())
