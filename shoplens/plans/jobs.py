@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens import streaming
 from shoplens.operators import hot_keys, union_all
-from shoplens.plans import analytics, history, marts, models, quality, refresh, staging
+from shoplens.plans import analytics, enrich, history, marts, models, quality, refresh, staging
 from shoplens.plans import metrics as metrics_layer
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import work_root
@@ -463,6 +463,36 @@ def refresh_all_models_job(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def refresh_with_quality_gate_job(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Build all models anew, check them, and let readers see them only if nothing blocks; a row per model.
+
+    ``refresh.published`` reads what readers see, ``refresh.blocked_runs`` the reasons of runs held back.
+    """
+    store = store or _fresh_store(spark, "refresh_with_quality_gate")
+    run = refresh.refresh_all_models(spark, location, store, full_refresh=True)
+    return refresh.store_summary(store, run.run_id).select(
+        "model", "layer", F.col("rows").alias("built_rows"),
+        F.lit(len(run.failed_checks)).cast("long").alias("blocking_checks"), F.lit(not run.failed_checks).alias("published"),
+    )
+
+
+def full_refresh_restatement_job(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild every stored model after months of incremental loads and show how the monthly figures change."""
+    store, w = store or _fresh_store(spark, "full_refresh_restatement"), Warehouse(spark, location)
+    refresh.load_by_load(spark, location, store)
+    loaded = store.read(refresh.STAGING, "stg_order_items")
+    run = refresh.refresh_all_models(spark, location, store, full_refresh=True, check=False).run_id
+    users, products = (store.read_as_of_run(refresh.STAGING, n, run) for n in ("stg_users", "stg_products"))
+    before = marts.order_performance(enrich.enrich_order_items(loaded, products, users, w.as_of))
+    after = store.read_as_of_run(refresh.MARTS, "mart_order_performance", run)
+    both = refresh.restatement(before, after, "order_month", {"items": "item_count", "revenue": "gross_revenue"})
+    revenue = [F.col(f"revenue_{when}").cast("decimal(38,2)") for when in ("before", "after")]
+    return both.select(
+        "order_month", "items_before", "items_after", revenue[0].alias("revenue_before"), revenue[1].alias("revenue_after"),
+        (revenue[1] - revenue[0]).cast("decimal(38,2)").alias("revenue_change"),
+    )
+
+
 def rerun_after_stop_job(spark: SparkSession, location: str, stop_after: int = 4) -> DataFrame:
     """Stop a refresh after ``stop_after`` models, rerun it, and compare with an uninterrupted run."""
     clean = _fresh_store(spark, "rerun_after_stop")

@@ -36,6 +36,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.operators import hot_keys_of, lookback_start, newer_than, sync_columns, union_all, upsert, upsert_unless_older
 from shoplens.plans import enrich, marts, quality, staging
@@ -44,6 +45,7 @@ from shoplens.sources import TableStore, read_raw
 
 STAGING, MARTS = "staging", "marts"
 RUNS = ("runs", "published")  # layer and name of the table that lists what each passed run built
+BLOCKED = ("runs", "blocked")  # each run that failed its checks adds their names
 
 # The enriched fact is stored by month, so the monthly report's lookback window
 # reads only its recent partitions.
@@ -187,11 +189,19 @@ def refresh_all_models(
         sources = {name: raw(name) for name in quality.FRESHNESS_SOURCES}
         report = quality.quality_report(quality.ModelSet(built), as_of, active_customer_days)
         result.failed_checks = quality.blocking(report, quality.source_freshness(sources, as_of))
-        if not result.failed_checks:
+        if result.failed_checks:
+            store.write(*BLOCKED, spark.createDataFrame([(run, c) for c in result.failed_checks], "run_id string, check_name string"), run)
+        else:
             publish(spark, store, run)
     return result
 
 
+def blocked_runs(store: TableStore) -> DataFrame:
+    """Every run that was kept from readers, with the checks that blocked it (``run_id``, ``check_name``)."""
+    schema = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("check_name", T.StringType())])
+    return store.read_runs(*BLOCKED, schema)
+
+
 def publish(spark: SparkSession, store: TableStore, run_id: str) -> None:
     """Make the tables of a run the current ones."""
     rows = []
@@ -245,6 +255,18 @@ def store_summary(store: TableStore, run_id: str) -> DataFrame:
     return union_all(parts)
 
 
+def restatement(before: DataFrame, after: DataFrame, key: str, measures: dict[str, str]) -> DataFrame:
+    """Two states of a report side by side, a row per key found in either; what is missing or NULL counts as 0.
+
+    ``measures`` maps a short name to the column compared, which gives ``{name}_before`` and ``{name}_after``.
+    """
+    def side(df: DataFrame, when: str) -> DataFrame:
+        return df.select(key, *[F.col(c).alias(f"{name}_{when}") for name, c in measures.items()])
+
+    both = side(before, "before").join(side(after, "after"), key, "full_outer")
+    return both.select(key, *[F.coalesce(f"{n}_{w}", F.lit(0)).alias(f"{n}_{w}") for n in measures for w in ("before", "after")])
+
+
 def compare_runs(a: TableStore, b: TableStore, run_id: str) -> DataFrame:
     """Per model: rows in each store's version of the run and rows present in only one of them."""
     parts = []

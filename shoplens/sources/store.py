@@ -97,9 +97,9 @@ class TableStore:
             df = self._read_buckets(layer, name, df.collect())
         return df.select(*columns) if columns else df
 
-    def read_runs(self, layer: str, name: str, schema: T.StructType, last: str) -> DataFrame:
-        """What all runs up to ``last`` wrote, for tables to which every run adds its own rows; run ids must sort."""
-        runs = {_run_of(v): v for v in self.versions(layer, name) if _run_of(v) <= _run_of(last)}
+    def read_runs(self, layer: str, name: str, schema: T.StructType, last: str | None = None) -> DataFrame:
+        """What all runs (up to ``last``) wrote, for tables to which every run adds its own rows; run ids must sort."""
+        runs = {_run_of(v): v for v in self.versions(layer, name) if last is None or _run_of(v) <= _run_of(last)}
         folders = [f"{self.table_path(layer, name)}/{_PREFIX}{v}" for v in runs.values()]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 

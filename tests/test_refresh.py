@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import normalize
-from shoplens.plans import enrich, marts, refresh, staging
+from shoplens.plans import enrich, jobs, marts, refresh, staging
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import DEFAULT_AS_OF
 from shoplens.sources import TableStore, read_raw
@@ -186,3 +186,36 @@ def test_failed_checks_keep_the_last_good_run(spark, tmp_path, monkeypatch, sf00
     assert not set(refresh.quality.WARN_ONLY) & set(bad.failed_checks)
     runs = {r.version for r in store.read(*refresh.RUNS).collect()}
     assert runs == {good.run_id} and refresh.published(store, "stg_orders").count() > 0
+    reasons = refresh.blocked_runs(store)
+    assert {r.run_id for r in reasons.collect()} == {bad.run_id}
+    assert sorted(r.check_name for r in reasons.collect()) == bad.failed_checks
+
+
+def test_restatement_after_loads(spark, sf0001, tmp_path):
+    # The loads of half a year, to keep the number of sequential loads small.
+    recent = tmp_path / "recent"
+    recent.mkdir()
+    for name in RAW_SCHEMAS:
+        table = pq.read_table(f"{sf0001}/{name}.parquet")
+        if name == "order_items":
+            table = table.filter(pc.greater_equal(table["loaded_at"], datetime(2024, 7, 1, tzinfo=timezone.utc)))
+        pq.write_table(table, recent / f"{name}.parquet")
+    store, w = TableStore(spark, str(tmp_path / "store")), Warehouse(spark, str(recent))
+    rows = {r.order_month: r for r in jobs.full_refresh_restatement_job(spark, str(recent), store).collect()}
+    after = {r.order_month: (r.item_count, r.gross_revenue) for r in w.order_performance.collect()}
+    assert {m: (r.items_after, r.revenue_after) for m, r in rows.items() if r.items_after} == after
+    loaded = store.read("staging", "stg_order_items", store.versions("staging", "stg_order_items")[-2])
+    before = marts.order_performance(enrich.enrich_order_items(loaded, w.stg_products, w.stg_users, w.as_of)).collect()
+    assert {m: r.items_before for m, r in rows.items() if r.items_before} == {r.order_month: r.item_count for r in before}
+    assert all(r.revenue_change == r.revenue_after - r.revenue_before for r in rows.values())
+    assert any(r.items_after > r.items_before for r in rows.values())
+    # Rows that the rebuild doesn't yield are gone, and the next load goes on from it.
+    assert normalize(store.read("staging", "stg_order_items").collect()) == normalize(w.stg_order_items.collect())
+    assert refresh.refresh_all_models(spark, str(recent), store, check=False).versions
+    assert normalize(store.read("staging", "stg_order_items").collect()) == normalize(w.stg_order_items.collect())
+
+
+def test_restated_keys_of_either_side(spark):
+    old, new = (spark.createDataFrame(r, "k string, n long") for r in ([("a", 1), ("b", None)], [("b", 2), ("c", 3)]))
+    rows = sorted(map(tuple, refresh.restatement(old, new, "k", {"items": "n"}).collect()))
+    assert rows == [("a", 1, 0), ("b", 0, 2), ("c", 0, 3)]
