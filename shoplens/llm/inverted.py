@@ -69,34 +69,44 @@ class NearestIndex(BlockMaxIndex):
         self.tile_most = self.tiles.max(2, initial=0)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """The ``k`` entries that score most, above 0, best first, and all that tie with the last of them.
+        """The ``k`` entries that score most, above 0, best first, and all that tie with the last of them."""
+        return self.nearest_of_each([(terms, weights)], k)[0]
+
+    def nearest_of_each(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[int, float]]]:
+        """``nearest`` for several queries at once.
 
         The lists of rare terms are read first. With the largest weights that frequent terms have
-        in each block, this bounds what a block can hold; the most promising blocks set the score
-        to beat, and frequent terms are added up only in blocks that could still reach it.
+        in each block, this bounds what a block can hold for a query; the most promising blocks set the
+        score to beat, and frequent terms are added up only in blocks that could still reach it, for
+        all queries together that need the block.
         """
-        row = self.row[terms]
-        rare, frequent = row < 0, np.zeros(self.tiles.shape[1])
-        frequent[row[~rare]] = weights[~rare]
-        lists = self.cells[terms[rare]], self.cells[terms[rare] + 1]
-        at, spread = self._spread(self.starts[lists[0]], self.starts[lists[1]], weights[rare])
-        scores = np.bincount(self.entry[at], spread * self.weight[at], self.blocks * self.block).astype(float).reshape(self.blocks, self.block)
-        bounds = self.tile_most @ frequent + scores.max(1, initial=0)
-        order = np.argsort(-bounds, kind="stable")
-        first = max(4, -(-k // self.block))
-        for b in order[:first]:
-            scores[b] += frequent @ self.tiles[b]
-        seen = scores[order[:first]].ravel()
-        beat = np.partition(seen, -k)[-k] if len(seen) > k else 0.0
-        others = order[first:][bounds[order[first:]] >= beat - 1e-9]
-        if len(others) > self.blocks // 2:
-            every = np.matmul(frequent, self.tiles)
-            scores[others] += every[others]
-        else:
-            for b in others:
-                scores[b] += frequent @ self.tiles[b]
-        scores = scores.ravel()
-        best = np.flatnonzero(scores > 0)
-        if len(best) > k:
-            best = best[scores[best] >= np.partition(scores[best], -k)[-k] - 1e-12]
+        scores = np.zeros((len(queries), self.blocks, self.block))
+        frequent = np.zeros((len(queries), self.tiles.shape[1]))
+        for own, weight, (terms, weights) in zip(scores, frequent, queries):
+            row = self.row[terms]
+            rare = row < 0
+            weight[row[~rare]] = weights[~rare]
+            at, spread = self._spread(
+                self.starts[self.cells[terms[rare]]], self.starts[self.cells[terms[rare] + 1]], weights[rare]
+            )
+            own += np.bincount(self.entry[at], spread * self.weight[at], own.size).reshape(own.shape)
+        bounds = frequent @ self.tile_most.T + scores.max(2, initial=0)
+        first = np.argsort(-bounds, axis=1, kind="stable")[:, : max(4, -(-k // self.block))]
+        beat, needed = np.zeros(len(queries)), np.ones(bounds.shape, bool)
+        for q, blocks in enumerate(first):
+            for b in blocks:
+                scores[q, b] += frequent[q] @ self.tiles[b]
+            seen = scores[q, blocks].ravel()
+            beat[q] = np.partition(seen, -k)[-k] if len(seen) > k else 0.0
+            needed[q, blocks] = False
+        needed &= bounds >= beat[:, None] - 1e-9
+        for b in np.flatnonzero(needed.any(0)):
+            asking = np.flatnonzero(needed[:, b])
+            scores[asking, b] += frequent[asking] @ self.tiles[b]
+        return [self._best(own.ravel(), k) for own in scores]
+
+    @staticmethod
+    def _best(scores: np.ndarray, k: int) -> list[tuple[int, float]]:
+        least = np.partition(scores, -k)[-k] - 1e-12 if len(scores) > k else 0.0
+        best = np.flatnonzero((scores > 0) & (scores >= least))
         return [(int(i), float(scores[i])) for i in best[np.argsort(-scores[best], kind="stable")]]

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.inverted import NearestIndex
 from shoplens.llm.words import Memo, bare
 
+_TOGETHER = 32  # texts compared at once
+
 
 def term_counts(text: Column | str) -> Column:
     """The words of a text, lower-cased and without marks, with their counts."""
@@ -83,9 +85,9 @@ class Neighbours:
     def _calibrate(self, vectors: list) -> None:
         """Fit a logistic curve to votes in which no example judges itself."""
         votes = []
-        for i, vector in enumerate(vectors):
-            near = [x for x in self.index.nearest(*vector, self.k + 1) if x[0] != i]
-            votes.append(self._vote(near))
+        for start in range(0, len(vectors), _TOGETHER):
+            found = self.index.nearest_of_each(vectors[start : start + _TOGETHER], self.k + 1)
+            votes += [self._vote([x for x in near if x[0] != i]) for i, near in enumerate(found, start)]
         if not votes:
             return
         x = np.column_stack([votes, np.ones(len(votes))])
@@ -96,9 +98,12 @@ class Neighbours:
             fit = fit + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(2), pull)
         self.slope, self.offset = max(fit[0], 0.05), fit[1]
 
-    def score(self, terms: np.ndarray, n: np.ndarray, unseen: int = 0) -> tuple[float, list[dict]]:
-        terms, weights = self.vector(terms, n, unseen)
-        near = self.index.nearest(terms, weights, self.k) if len(terms) else []
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray, int]]) -> list[tuple[float, list[dict]]]:
+        """Score and evidence of texts given as terms, their counts and the number of unseen words."""
+        vectors = [self.vector(*text) for text in texts]
+        return [self._judge(near) for near in self.index.nearest_of_each(vectors, self.k)]
+
+    def _judge(self, near: list[tuple[int, float]]) -> tuple[float, list[dict]]:
         if not near:
             return self.base, []
         odds = np.clip(self.slope * self._vote(near) + self.offset, -30, 30)
@@ -175,9 +180,12 @@ def toxicity(text: Column | str, neighbours: Neighbours) -> Column:
         term = Memo(number)
         for texts in batches:
             found = []
-            for t in texts:
-                own, n = np.unique(np.array([*map(term.__getitem__, (t.as_py() or "").split())], int), return_counts=True)
-                found.append(neighbours.score(own[own >= 0], n[own >= 0], int((own < -1).sum())))
+            for start in range(0, len(texts), _TOGETHER):
+                counts = []
+                for t in texts[start : start + _TOGETHER]:
+                    own, n = np.unique(np.array([*map(term.__getitem__, (t.as_py() or "").split())], int), return_counts=True)
+                    counts.append((own[own >= 0], n[own >= 0], int((own < -1).sum())))
+                found += neighbours.scores(counts)
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)],
                 names=["score", "evidence"],
