@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions import WIDE_MONEY, fraction
 from shoplens.plans.marts import revenue_items
 
 
@@ -117,3 +120,43 @@ def top_products(enriched: DataFrame, min_share: float = 0.005) -> DataFrame:
         .where(F.col("items_estimate") >= F.lit(min_share) * F.col("n"))
         .select("product_id", F.col("items_estimate").cast("long"))
     )
+
+
+def refund_reserve(enriched: DataFrame, as_of: datetime) -> DataFrame:
+    """Per order month: sales, refunds so far, and the refunds still to be expected.
+
+    Recent months have had less time for returns. The share of sales refunded at
+    each age in months is measured on all months that are old enough, and a
+    month's reserve is its sales times the shares of the ages it has yet to reach.
+    All steps after the first aggregation run on a row per month and age.
+    """
+    last = F.add_months(F.trunc(F.lit(as_of).cast("timestamp").cast("date"), "month"), -1)
+    returned = F.trunc(F.to_date("returned_at"), "month")
+    age = F.greatest(F.lit(0), F.coalesce(_months(F.col("order_month"), returned), F.lit(0)))
+    refund = F.when(F.col("is_returned"), F.col("sale_price"))
+    by_age = (
+        enriched.where(~F.col("is_cancelled") & (F.col("order_month") <= last))
+        .groupBy("order_month", F.when(F.col("is_returned"), age).otherwise(0).alias("age"))
+        .agg(F.sum("sale_price").alias("sales"), F.sum(refund).alias("refunds"))
+    )
+    reached = _months(F.col("order_month"), last)
+    months = by_age.groupBy("order_month").agg(
+        F.coalesce(F.sum("sales"), F.lit(0)).cast(WIDE_MONEY).alias("gross_sales"),
+        F.coalesce(F.sum(F.when(F.col("age") <= reached, F.col("refunds"))), F.lit(0)).cast(WIDE_MONEY).alias("refunded_to_date"),
+    )
+    ages = months.select("order_month", "gross_sales", F.explode(F.sequence(F.lit(0), reached)).alias("age"))
+    shares = ages.join(by_age.select("order_month", "age", "refunds"), ["order_month", "age"], "left").groupBy("age").agg(
+        F.coalesce(fraction(F.sum("refunds"), F.sum("gross_sales")), F.lit(0.0)).alias("share")
+    )
+    later = Window.orderBy(F.col("age").desc()).rowsBetween(Window.unboundedPreceding, -1)  # one row per age in months
+    to_come = shares.select("age", F.coalesce(F.sum("share").over(later), F.lit(0.0)).alias("to_come"))
+    reserve = F.col("gross_sales").cast("double") * F.col("to_come")
+    return months.withColumn("age", reached).join(to_come, "age").select(
+        "order_month", "gross_sales", "refunded_to_date", reserve.alias("refund_reserve"),
+        fraction(F.col("refunded_to_date").cast("double") + reserve, F.col("gross_sales"), 100).alias("expected_refund_pct"),
+    )
+
+
+def _months(start: Column, end: Column) -> Column:
+    """Calendar months between two first days of months."""
+    return F.months_between(end, start).cast("int")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import WIDE_MONEY, clean_label, elapsed_days, money, whole_days
 from shoplens.operators import as_of_join, scd2_replay, scd2_step, upsert
+from shoplens.operators.dedupe import desc, keep_first, output_order
 from shoplens.operators.scd2 import SCD_COLUMNS
+from shoplens.session import as_utc
 from shoplens.sources import TableStore
 
 SNAPSHOTS = "snapshots"
@@ -81,7 +83,10 @@ def apply_run(store: TableStore, source: DataFrame, spec: SnapshotSpec, run_at:
     table of their own. So a run reads and writes only the buckets of the keys it lists, and closed
     versions are never touched again. With ``complete`` the source is the whole table, and keys
     missing from it are closed. The open versions are written last: a run stopped before that left no trace.
+    A run that is already stored changes nothing.
     """
+    if store.committed(SNAPSHOTS, spec.name, str(run_at)):
+        return
     clock, done = F.timestamp_micros(F.lit(run_at)), store.latest(SNAPSHOTS, spec.name)
     if done is None:
         stored = None
@@ -131,6 +136,28 @@ def update_history(store: TableStore, extracts: DataFrame, spec: SnapshotSpec) -
     return stored_history(store, spec)
 
 
+def catch_up(store: TableStore, source: DataFrame, spec: SnapshotSpec, run_at: datetime) -> DataFrame:
+    """Apply a complete raw source table to a stored history and list the keys that changed.
+
+    This is how a history recovers from missed extracts. Of rows with the same key the latest
+    created one counts, then the one whose kept values sort first. ``change`` is ``new`` (a version
+    was opened), ``changed`` (one was closed for another) or ``missing`` (the key is gone).
+    """
+    newest = [desc("created_at")] if "created_at" in spec.columns else []
+    rows = keep_first(source.select(*spec.columns), [spec.key], output_order(spec.columns, newest))
+    run = round(as_utc(run_at).timestamp() * 1_000_000)
+    apply_run(store, rows, spec, run, complete=True)
+    clock = F.timestamp_micros(F.lit(run))
+    opened = store.read_as_of_run(SNAPSHOTS, spec.name, str(run)).where(F.col("valid_from") == clock)
+    closed = store.read_as_of_run(SNAPSHOTS, _closed(spec), str(run))
+    ends = opened.select(spec.key, F.lit(True).alias("opened"), F.lit(None).cast("timestamp").alias("closed_from")).unionByName(
+        closed.select(spec.key, F.lit(False).alias("opened"), F.col("valid_from").alias("closed_from"))
+    )
+    found = ends.groupBy(F.col(spec.key).alias("key")).agg(F.bool_or("opened").alias("opened"), F.max("closed_from").alias("closed_valid_from"))
+    change = F.when(~F.col("opened"), "missing").when(F.col("closed_valid_from").isNull(), "new").otherwise("changed")
+    return found.select(F.lit(spec.name).alias("snapshot"), "key", change.alias("change"), "closed_valid_from")
+
+
 def run_log(versions: DataFrame, extracts: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """What every run changed: versions opened and closed, and how many were open after it."""
     runs = extracts.select(F.col("extracted_at").alias("run_at")).distinct()

@@ -7,13 +7,14 @@ the whole raw tables under ``location`` and returns a lazy DataFrame.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import streaming
 from shoplens.operators import hot_keys, union_all
-from shoplens.plans import analytics, enrich, history, marts, models, quality, refresh, staging
+from shoplens.plans import analytics, enrich, history, marts, models, periods, quality, refresh, staging
 from shoplens.plans import metrics as metrics_layer
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import work_root
@@ -216,6 +217,22 @@ def snapshot_all_sources_job(spark: SparkSession, location: str, store: TableSto
     return union_all(logs)
 
 
+def snapshot_catch_up_from_full_sources_job(
+    spark: SparkSession,
+    location: str,
+    store: TableStore | None = None,
+    outage_from: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Bring histories that missed all extracts since ``outage_from`` up to date from the complete source tables."""
+    store, w = store or _fresh_store(spark, "snapshot_catch_up_from_full_sources"), Warehouse(spark, location)
+    changes = []
+    for spec, source in ((history.ORDERS, "shop_orders"), (history.PRODUCTS, "products"), (history.USERS, "shop_users")):
+        seen = w.raw(EXTRACTS[spec.name]).where(F.col("extracted_at") < F.lit(outage_from))
+        history.update_history(store, seen, spec)
+        changes.append(history.catch_up(store, w.raw(source), spec, w.as_of))
+    return union_all(changes)
+
+
 def snapshot_orders_latest_run_job(spark: SparkSession, location: str) -> DataFrame:
     """Versions opened or closed by applying the newest order extract."""
     return history.latest_run_changes(Warehouse(spark, location).raw("order_extracts"), history.ORDERS)
@@ -308,7 +325,8 @@ def metric_query_job(
     w = Warehouse(spark, location)
     models = {metrics_layer.model_of(m) for m in metrics}
     needs_items = metrics_layer.ITEMS in models
-    needs_customers = metrics_layer.CUSTOMERS in models or bool(metrics_layer.customer_only(list(by)))
+    by_customer = metrics_layer.ITEMS in models and bool(metrics_layer.customer_only(list(by)))
+    needs_customers = metrics_layer.CUSTOMERS in models or by_customer
     return metrics_layer.query_metrics(
         list(metrics),
         list(by),
@@ -316,13 +334,14 @@ def metric_query_job(
         customers=w.customer_lifetime_value if needs_customers else None,
         where=where,
         keep=keep,
+        hot_customers=w.hot["user_id"] if by_customer else None,
     )
 
 
 def metric_query_measures_job(spark: SparkSession, location: str) -> DataFrame:
     """Total cost, lifetime value and average tenure for every value of every dimension."""
     w = Warehouse(spark, location)
-    return metrics_layer.measures_by_dimension(w.enriched, w.customer_lifetime_value)
+    return metrics_layer.measures_by_dimension(w.enriched, w.customer_lifetime_value, w.hot["user_id"])
 
 
 def revenue_by_month_channel_job(spark: SparkSession, location: str) -> DataFrame:
@@ -411,6 +430,14 @@ def metrics_by_customer_segment_job(spark: SparkSession, location: str) -> DataF
     )
 
 
+def item_metrics_by_customer_attributes_job(spark: SparkSession, location: str) -> DataFrame:
+    """Metric query: what items earn and how many come back, by their customer's status, age and first quarter."""
+    return metric_query_job(
+        spark, location, ["revenue", "orders", "average_order_value", "return_rate"],
+        ["customer_status", "age", metrics_layer.TimeDim("first_order_date", "quarter", "first_order_quarter")],
+    )
+
+
 # -- analyses -------------------------------------------------------------------------
 
 
@@ -439,6 +466,12 @@ def approx_top_products_job(spark: SparkSession, location: str) -> DataFrame:
     return analytics.top_products(Warehouse(spark, location).enriched)
 
 
+def refund_reserve_job(spark: SparkSession, location: str) -> DataFrame:
+    """Refunds still to be expected for each order month."""
+    w = Warehouse(spark, location)
+    return analytics.refund_reserve(w.enriched, w.as_of)
+
+
 # -- stored and incremental builds ------------------------------------------------------
 
 
@@ -493,6 +526,13 @@ def full_refresh_restatement_job(spark: SparkSession, location: str, store: Tabl
     )
 
 
+def order_and_customer_counts_by_period_job(spark: SparkSession, location: str, store: TableStore | None = None) -> DataFrame:
+    """Store which orders and customers each month had, and count them for months, quarters, years and overall."""
+    store = store or _fresh_store(spark, "order_and_customer_counts_by_period")
+    store.write(refresh.MARTS, "mart_monthly_id_bitmaps", periods.monthly_id_bitmaps(Warehouse(spark, location).enriched))
+    return periods.period_counts(store.read(refresh.MARTS, "mart_monthly_id_bitmaps"))
+
+
 def rerun_after_stop_job(spark: SparkSession, location: str, stop_after: int = 4) -> DataFrame:
     """Stop a refresh after ``stop_after`` models, rerun it, and compare with an uninterrupted run."""
     clean = _fresh_store(spark, "rerun_after_stop")

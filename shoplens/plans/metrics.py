@@ -148,10 +148,16 @@ def customer_only(dims: list[str | TimeDim]) -> list[str]:
     return [n for n in names if n not in DIMENSIONS[ITEMS] and n in DIMENSIONS[CUSTOMERS]]
 
 
-def with_customer(order_items: DataFrame, customers: DataFrame, attributes: list[str]) -> DataFrame:
-    """Items with ``attributes`` of their customer's row in the lifetime-value report."""
+def with_customer(
+    order_items: DataFrame, customers: DataFrame, attributes: list[str], hot: DataFrame | None = None
+) -> DataFrame:
+    """Items with ``attributes`` of their customer's row in the lifetime-value report.
+
+    ``hot`` lists the customers with most items (see ``operators.hot_keys_of``); by default they are counted on the items.
+    """
     wanted = list(dict.fromkeys(attributes))
-    return join_dimension(order_items.drop(*wanted), customers.select("user_id", *wanted), "user_id", "order_item_id")
+    own = customers.select("user_id", *wanted)
+    return join_dimension(order_items.drop(*wanted), own, "user_id", "order_item_id", hot=hot)
 
 
 def _expression(model: str, name: str) -> Column:
@@ -202,6 +208,7 @@ def query_metrics(
     customers: DataFrame | None = None,
     where: Column | None = None,
     keep: Column | None = None,
+    hot_customers: DataFrame | None = None,
 ) -> DataFrame:
     """Compute named ``metrics`` grouped by ``by`` from item-level rows, on demand.
 
@@ -212,6 +219,7 @@ def query_metrics(
     aggregating; ``keep`` picks result rows afterwards, which is how a time
     window is applied to period-over-period metrics without losing the
     predecessor of its first period. Without ``by`` the result is one row.
+    ``hot_customers`` saves a count of the items when they are joined to customers.
     """
     by = list(by)
     unknown = [m for m in metrics if m not in METRICS and m not in MEASURES]
@@ -230,7 +238,7 @@ def query_metrics(
         if model == ITEMS and (attributes := customer_only(by)):
             if customers is None:
                 raise ValueError(f"dimensions {attributes} need the {CUSTOMERS} rows")
-            rows = with_customer(rows, customers, attributes)
+            rows = with_customer(rows, customers, attributes, hot_customers)
         parts.append(_model_query(rows, model, ms, by, where))
     names = [_name(d) for d in by]
     if len(parts) == 1:
@@ -243,7 +251,7 @@ def query_metrics(
     return result if keep is None else result.where(keep)
 
 
-def measures_by_dimension(order_items: DataFrame, customers: DataFrame) -> DataFrame:
+def measures_by_dimension(order_items: DataFrame, customers: DataFrame, hot_customers: DataFrame | None = None) -> DataFrame:
     """Total cost, total lifetime value and average tenure for every value of every dimension.
 
     One pass per model: each row gives one (dimension, value) pair per
@@ -257,7 +265,7 @@ def measures_by_dimension(order_items: DataFrame, customers: DataFrame) -> DataF
         ]))
 
     shared = list(DIMENSIONS[CUSTOMERS])
-    items = with_customer(order_items, customers, customer_only(shared))
+    items = with_customer(order_items, customers, customer_only(shared), hot_customers)
     cost = F.when(F.col("is_revenue_item"), F.col("cost")).otherwise(F.lit(0))
     by_item = (
         items.select(pairs(ITEMS, list(dict.fromkeys([*DIMENSIONS[ITEMS], *shared]))).alias("d"), cost.alias("cost"))
