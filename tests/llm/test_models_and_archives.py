@@ -18,6 +18,28 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert sum(r.predicted == r.quality for r in rows) >= 0.93 * len(rows)
 
 
+def test_quality_tells_wording_of_the_same_letters_apart():
+    draw = np.random.default_rng(1)
+    good = ["".join(draw.choice(list("abcdefghijklmnop"), 5)) for _ in range(300)]  # made-up words
+    wording = [[w[::-1] for w in good], good]
+    texts = [" ".join(draw.choice(wording[i % 2], draw.integers(20, 600))) for i in range(400)]
+    labels, rows = [i % 2 for i in range(400)], quality.word_rows()
+    model = quality.PassageAttention([quality.Passages.of(t, rows) for t in texts[:300]], labels[:300], steps=150)
+    found, _ = model.score(texts[300:], rows)
+    assert ((found >= 0.5) == labels[300:]).mean() >= 0.97
+
+
+def test_passages_hold_every_byte_and_word():
+    rows = quality.word_rows()
+    for text in ("", "word " * 1000, "x" * 5000, "é" * 3000, " " * 3000, "a" * 1023 + " b"):
+        own, data = quality.Passages.of(text, rows), text.encode()
+        cuts = quality._cuts(data)
+        assert cuts[0] == 0 and cuts[-1] == len(data) and all(0 < z - a <= quality.PASSAGE for a, z in zip(cuts, cuts[1:]) if data)
+        assert len(own.mix) == len(own.sizes) == len(cuts) - 1 and own.sizes.sum() == len(own.words)
+        if " " in text.strip():
+            assert own.words.tolist() == [rows[w] for w in data.split()]
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "a plain text " * 9000, 0), (3, "a plain text " * 9000, 0)], "doc_id long, text string, score int")
     labels = spark.createDataFrame([(1, 1), (9, 0), (3, None)], "doc_id long, quality int")
