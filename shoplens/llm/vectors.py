@@ -1,12 +1,12 @@
-"""All pairs of vectors above a cosine, by the pigeonhole principle over subspaces.
-
-On unit vectors a cosine is a squared distance. A rotation spreads it over blocks
-of a few dimensions each, so a close pair must be within its proportional share
-of the distance in at least one block. Each block is cut into cells by medians
-and only cells within reach of each other are joined; whoever is close in a block
-is compared exactly, and belongs to the first block that it is close in, so every
-pair counts once. Equal vectors are one from the start. Links leave a task as
-counts and as a spanning forest, never as all pairs of a group.
+"""All pairs of vectors above a cosine, compared tile by tile.
+
+Vectors that lie near each other are packed into one tile, a few thousand to a row.
+On unit vectors a cosine is a squared distance, so two tiles whose bounding boxes are
+farther apart than that can hold no link and are not compared. The others meet as pairs
+of rows, read again from where the tiles are stored: nothing is copied for it, and what
+is written grows with the vectors, not with the pairs. Equal vectors are one from the
+start. Links leave a task as counts and as a spanning forest, never as all pairs of a
+group.
 """
 
 from __future__ import annotations
@@ -16,52 +16,38 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.words import stored
 
-_TILE = 1024
-
-
-def rotated(unit: np.ndarray) -> np.ndarray:
-    """Random signs, then a Hadamard transform: lengths and distances stay as they are."""
-    n, d = unit.shape
-    size = 1 << max(d - 1, 0).bit_length()
-    out = np.zeros((n, size))
-    out[:, :d] = unit * np.random.default_rng(7).choice([-1.0, 1.0], d)
-    step = 1
-    while step < size:
-        pairs = out.reshape(n, -1, 2, step)
-        out = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], 2).reshape(n, size)
-        step *= 2
-    return out / np.sqrt(size)
+_TILE = 1024  # rows multiplied at once
+_TILE_BYTES = 2**21
+_SAMPLE = 10_000
 
 
 class Cells:
-    """Boxes that halve a block's points again and again at the median of the widest dimension."""
+    """Numbers points so that near ones have near numbers: halves them again and again at the median of the widest dimension."""
 
     def __init__(self, points: np.ndarray, depth: int):
-        d = points.shape[1]
+        self.depth = depth
         self.cuts: list[tuple[int, float]] = []
-        boxes = [(points, np.full(d, -np.inf), np.full(d, np.inf))]
+        boxes = [points]
         for _ in range(depth):
             halves = []
-            for inside, low, high in boxes:
+            for inside in boxes:
                 axis = int(np.argmax(np.ptp(inside, axis=0))) if len(inside) else 0
                 cut = float(np.median(inside[:, axis])) if len(inside) else 0.0
-                cut = min(max(cut, low[axis]), high[axis])
                 self.cuts.append((axis, cut))
-                below, above = high.copy(), low.copy()
-                below[axis] = above[axis] = cut
                 left = inside[:, axis] < cut
-                halves += [(inside[left], low, below), (inside[~left], above, high)]
+                halves += [inside[left], inside[~left]]
             boxes = halves
-        self.depth, self.low, self.high = depth, np.array([b[1] for b in boxes]), np.array([b[2] for b in boxes])
 
     def of(self, points: np.ndarray) -> np.ndarray:
         at, first = np.zeros(len(points), int), 0
+        if not self.depth:
+            return at
         axes, cuts = (np.array([c[i] for c in self.cuts]) for i in (0, 1))
         for level in range(self.depth):
             node = first + at
@@ -69,33 +55,14 @@ class Cells:
             first += 1 << level
         return at
 
-    def within(self, squared: float) -> list[list[int]]:
-        """For each cell, those whose boxes are no farther away."""
-        return [
-            np.flatnonzero((np.maximum(0, np.maximum(self.low - high, low - self.high)) ** 2).sum(1) <= squared).tolist()
-            for low, high in zip(self.low, self.high)
-        ]
-
 
-def _linked(a: np.ndarray, b: np.ndarray, block: int, width: int, share: float, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of two tiles that reach the cosine and are close in this block and in none before."""
-    cut = slice(block * width, (block + 1) * width)
-
-    def apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return (x**2).sum(1)[:, None] + (y**2).sum(1) - 2 * x @ y.T
-
-    near = apart(a[:, cut].astype(np.float32), b[:, cut].astype(np.float32)) <= share + 1e-5
+def _linked(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of two tiles of unit vectors that reach the cosine; single precision only rules out."""
+    near = a.astype(np.float32) @ b.astype(np.float32).T >= np.float32(cosine - 1e-4)
+    if not near.any():
+        return np.array([], int), np.array([], int)
     rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-    if not len(rows):
-        return rows, rows
-    a, b = a[rows], b[columns]
-    good = (a @ b.T >= cosine) & (apart(a[:, cut], b[:, cut]) <= share)
-    for earlier in range(block):
-        if not good.any():
-            break
-        own = slice(earlier * width, (earlier + 1) * width)
-        good &= apart(a[:, own], b[:, own]) > share
-    i, j = np.nonzero(good)
+    i, j = np.nonzero(a[rows] @ b[columns].T >= cosine)
     return rows[i], columns[j]
 
 
@@ -117,15 +84,14 @@ def similar_vectors(
     cosine: float = 0.95,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    blocks: int = 8,
-    cell_rows: int = 32_768,
+    cell_rows: int = 4096,
 ) -> DataFrame:
     """``n_links`` (vectors linked directly) and ``component_id`` (smallest id reachable) of every vector.
 
     Only vectors of the same length are compared. Those that are null, zero, or hold
     nulls or non-finite numbers link with nothing. Rows that repeat an id are vectors
     of their own for the counts. Ids are whole numbers; rows without one come back
-    without a component.
+    without a component. ``cell_rows`` limits the vectors of a tile.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
 
@@ -144,7 +110,7 @@ def similar_vectors(
     distinct = stored(rows.where("v is not null and id is not null").groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("n")))
     wide = (F.octet_length("v") / 8).cast("int")
     lengths = sorted(distinct.groupBy(wide.alias("wide")).count().where("count > 1").collect()) or [(1, 0)]
-    parts = [_links(distinct.where(wide == n), n, total, cosine, blocks, cell_rows).withColumn("wide", F.lit(n)) for n, total in lengths]
+    parts = [_links(distinct.where(wide == n), n, total, cosine, cell_rows).withColumn("wide", F.lit(n)) for n, total in lengths]
     judged = distinct.withColumn("wide", wide).join(reduce(DataFrame.union, parts), ["id", "wide"], "left").select(
         "v", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
@@ -155,62 +121,86 @@ def similar_vectors(
     )
 
 
-def _links(distinct: DataFrame, wide: int, total: int, cosine: float, blocks: int, cell_rows: int) -> DataFrame:
+def _links(distinct: DataFrame, wide: int, total: int, cosine: float, cell_rows: int) -> DataFrame:
     """``id``, ``links`` and ``component`` of those of ``total`` distinct vectors with ``wide`` components that link with others."""
-    size = 1 << max(wide - 1, 0).bit_length()
-    blocks = min(blocks, size)
-    width = size // blocks
-    share = (2 - 2 * cosine) / blocks * (1 + 1e-9) + 1e-12
+    most = max(1, min(cell_rows, _TILE_BYTES // (8 * max(wide, 1))))
+    tiles = -(-total // most) or 1
 
     def units(data: list[bytes]) -> np.ndarray:
         v = np.frombuffer(b"".join(data), float).reshape(len(data), -1)
-        return rotated(v / np.sqrt((v**2).sum(1, keepdims=True)))
+        return v / np.sqrt((v**2).sum(1, keepdims=True))
 
-    # The sample only places the cuts between cells.
-    sample = [bytes(r.v) for r in distinct.orderBy(F.xxhash64("v")).select("v").limit(10_000).collect()]
-    depth = max(0, (max(total, 1) - 1) // cell_rows).bit_length()
-    points = units(sample) if sample else np.zeros((0, size))
-    cells = [Cells(points[:, b * width : (b + 1) * width], depth) for b in range(blocks)]
-    reach = [c.within(share) for c in cells]
+    # The sample only tells which vectors share a tile.
+    sample = [bytes(r.v) for r in distinct.orderBy(F.xxhash64("v")).select("v").limit(_SAMPLE).collect()] if tiles > 1 else []
+    cells = Cells(units(sample), min(tiles.bit_length(), 10)) if sample else Cells(np.zeros((0, 1)), 0)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            turned = units(batch.column("v").to_pylist())
-            for b in range(blocks):
-                own = cells[b].of(turned[:, b * width : (b + 1) * width])
-                at = [(i, home, other) for i, home in enumerate(own.tolist()) for other in reach[b][home]]
-                take, home, other = (np.array(x) for x in zip(*at))
-                picked = batch.take(pa.array(take))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(take), b)), pa.array(np.minimum(home, other)), pa.array(np.maximum(home, other)), pa.array(home), *picked.columns],
-                    names=["block", "low", "high", "home", "v", "id", "n"],
-                )
-
-    def join(table: pa.Table) -> pa.Table:
-        block, low, high = (table.column(c)[0].as_py() for c in ("block", "low", "high"))
-        ids, n, home = (table.column(c).to_numpy() for c in ("id", "n", "home"))
-        order = np.lexsort((ids, home))
-        ids, n, home = ids[order], n[order], home[order]
-        turned = units(table.column("v").take(pa.array(order)).to_pylist())
-        middle = int(np.searchsorted(home, high)) if low != high else 0
-        links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for i in range(0, middle or len(ids), _TILE):
-            end = min(i + _TILE, middle or len(ids))
-            for j in range(middle or i, len(ids), _TILE):
-                a, b = _linked(turned[i:end], turned[j : j + _TILE], block, width, share, cosine)
-                a, b = a + i, b + j
-                if i == j:
-                    a, b = a[a < b], b[a < b]
-                np.add.at(links, a, n[b])
-                np.add.at(links, b, n[a])
-                _merge(label, a, b)
-        touched = np.flatnonzero(links)
-        return pa.table({"id": ids[touched], "links": links[touched], "root": ids[label[touched]]})
-
-    keyed = distinct.select("v", "id", "n").mapInArrow(deal, "block long, low long, high long, home long, v binary, id long, n long")
-    found = stored(keyed.groupBy("block", "low", "high").applyInArrow(join, "id long, links long, root long"))
+            if batch.num_rows:
+                own = cells.of(units(batch.column("v").to_pylist()))
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), *batch.columns], names=["cell", "v", "id", "n"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tile(rows: pa.Table) -> pa.RecordBatch:
+            v = units(rows.column("v").to_pylist())
+            own = [rows.column(c).to_numpy().astype(np.int64).tobytes() for c in ("id", "n")]
+            return pa.RecordBatch.from_pylist([{"v": v.tobytes(), "id": own[0], "n": own[1], "low": v.min(0).tolist(), "high": v.max(0).tolist()}])
+
+        waiting, rows = [], 0
+        for batch in batches:
+            waiting, rows = [*waiting, batch], rows + batch.num_rows
+            if rows >= most:
+                table = pa.Table.from_batches(waiting)
+                full = rows - rows % most
+                yield from (tile(table.slice(at, most)) for at in range(0, full, most))
+                waiting, rows = table.slice(full).to_batches(), rows - full
+        if rows:
+            yield tile(pa.Table.from_batches(waiting))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in range(batch.num_rows):
+                yield _links_of_tiles({c: batch.column(c)[pair].as_buffer() for c in ("v", "id", "n", "v2", "id2", "n2")}, batch.column("same")[pair].as_py(), wide, cosine)
+
+    parts = min(tiles, max(16, tiles // 8))
+    placed = distinct.select("v", "id", "n").mapInArrow(place, "cell long, v binary, id long, n long")
+    sorted_rows = placed.repartitionByRange(parts, "cell", "id").sortWithinPartitions("cell", "id")
+    packed = sorted_rows.mapInArrow(pack, "v binary, id binary, n binary, low array<double>, high array<double>")
+    one = stored(packed.withColumn("tile", F.monotonically_increasing_id())).coalesce(parts)  # every two partitions make a task
+    two = one.select(*[F.col(c).alias(f"{c}2") for c in one.columns])
+
+    def above(low: str, high: str) -> Column:
+        return F.zip_with(low, high, lambda x, y: x - y)
+
+    gaps = F.zip_with(above("low", "high2"), above("low2", "high"), lambda x, y: F.greatest(x, y, F.lit(0.0)))
+    apart = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    reach = 2 - 2 * cosine + 1e-9
+    pairs = one.join(two.hint("shuffle_replicate_nl"), (F.col("tile") <= F.col("tile2")) & (apart <= reach))
+    pairs = pairs.select("v", "id", "n", "v2", "id2", "n2", (F.col("tile") == F.col("tile2")).alias("same"))
+    found = stored(pairs.mapInArrow(join, "id long, links long, root long"))
     groups = connected_components(found, "id", "root").withColumnRenamed("node", "id")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     return links.join(groups, "id", "left").select("id", "links", "component")
+
+
+def _links_of_tiles(pair: dict[str, pa.Buffer], same: bool, wide: int, cosine: float) -> pa.RecordBatch:
+    """Links between two tiles, or within one: how many each vector has there, and the smallest id of its group."""
+    ends = ("",) if same else ("", "2")
+    turned = np.concatenate([np.frombuffer(pair[f"v{e}"], float).reshape(-1, wide) for e in ends])
+    ids, n = (np.concatenate([np.frombuffer(pair[c + e], np.int64) for e in ends]) for c in ("id", "n"))
+    middle = 0 if same else len(pair["id"]) // 8
+    links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for i in range(0, middle or len(ids), _TILE):
+        end = min(i + _TILE, middle or len(ids))
+        for j in range(middle or i, len(ids), _TILE):
+            a, b = _linked(turned[i:end], turned[j : j + _TILE], cosine)
+            a, b = a + i, b + j
+            if i == j:
+                a, b = a[a < b], b[a < b]
+            np.add.at(links, a, n[b])
+            np.add.at(links, b, n[a])
+            _merge(label, a, b)
+    touched = np.flatnonzero(links)
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, label, ids)
+    return pa.RecordBatch.from_arrays([pa.array(ids[touched]), pa.array(links[touched]), pa.array(least[label[touched]])], names=["id", "links", "root"])

@@ -94,6 +94,22 @@ def test_groups_hold_together_across_tiles(spark, monkeypatch):
     assert label.tolist() == [0, 0, 0, 0, 0, 0, 0, 0]
 
 
+def test_what_is_written_grows_with_the_vectors(spark, monkeypatch):
+    written = []
+
+    def stored(df):
+        out = keep(df)
+        written.append(out.count())
+        return out
+
+    keep = vectors.stored
+    monkeypatch.setattr(vectors, "stored", stored)
+    rows = np.random.default_rng(8).normal(size=(2000, 16)).tolist()  # hardly any two are near
+    table = spark.createDataFrame([*enumerate(rows)], "vec_id long, embedding array<double>")
+    assert vectors.similar_vectors(table, 0.95, cell_rows=50).count() == 2000
+    assert sum(written) < 3 * 2000
+
+
 def test_vectors_of_each_length_are_linked(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [2.0, 0.0]), (4, [0.0, 1.0, 0.0]), (5, [0.0, 1.0, 0.01]), (6, [1.0]), (7, [])]
     found = vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
