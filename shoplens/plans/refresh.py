@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators import hot_keys_of, lookback_start, newer_than, sync_columns, union_all, upsert, upsert_unless_older
+from shoplens.operators import hot_keys_of, lookback_start, newer_than, sync_columns, union_all, upsert
 from shoplens.plans import enrich, marts, quality, staging
 from shoplens.session import DEFAULT_AS_OF, as_utc, use_utc
 from shoplens.sources import TableStore, read_raw
@@ -319,7 +319,8 @@ def load_by_load(
     The stored maximum item_created_at is read once; after that it is the
     running maximum of the loads' newest created_at, because a load either
     adds its newest row or has nothing newer than the mark. That saves a
-    Spark job per load without changing which rows are taken.
+    Spark job per load without changing which rows are taken. Each load adds a
+    layer to the stored items, so none of them rewrites the table.
     """
     use_utc(spark)
     raw_items = read_raw(spark, location, "order_items")
@@ -331,55 +332,74 @@ def load_by_load(
         # Popular products and customers, counted once on all raw items.
         hot = hot_keys_of(raw_items.select("product_id", "user_id"), ["product_id", "user_id"])
     tag = store.latest(STAGING, "stg_order_items")
-    stored, mark = None, None
-    if tag is not None:
-        stored = store.read(STAGING, "stg_order_items", tag)
-        mark = store.extremes(STAGING, "stg_order_items", tag).agg(F.max(F.unix_micros("item_created_at"))).first()[0]
+    loads = with_marks(load_plan(raw_items), _newest_stored(store, "stg_order_items", tag, "item_created_at"))
     report = store.read(MARTS, "mart_order_performance") if with_monthly_report else None
-    for m, newest in load_plan(raw_items):
+    moved = replaced_months(raw_items, loads, store.read(STAGING, "stg_order_items", tag) if tag else None) if with_monthly_report else {}
+    for m, mark in loads:
         end = next_month(m)
         load = raw_items.where((F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(end)))
         if mark is not None:
             load = load.where(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
-        moved = None
-        if stored is not None and report is not None:
-            moved = oldest_replaced_month(stored, load.select(F.col("id").alias("order_item_id")))
         batch = staging.stage_order_items(load, end)
-        tag = store.merge(
-            STAGING, "stg_order_items", batch, ["order_item_id"], m.strftime("%Y%m"), base=tag, track=("item_created_at",)
-        )
-        stored = store.read(STAGING, "stg_order_items", tag)
-        mark = newest if mark is None else max(mark, newest if newest is not None else mark)
+        tag = store.extend(STAGING, "stg_order_items", batch, ["order_item_id"], m.strftime("%Y%m"), base=tag)
         if with_monthly_report:
-            start = report_start(report, moved)
-            recent = stored if start is None else stored.where(F.col("item_created_at") >= F.lit(start).cast("timestamp"))
+            start = report_start(report, moved.get(m))
+            if start is None:
+                recent = store.read(STAGING, "stg_order_items", tag)
+            else:  # an item that is sent again is newer than all before it
+                recent = store.read_where(STAGING, "stg_order_items", tag, F.col("item_created_at") >= F.lit(start).cast("timestamp"))
             enriched = enrich.enrich_order_items(recent, products, users, as_of, hot=hot)
             written = store.write(MARTS, "mart_order_performance", recompute_recent_months(report, enriched, start), tag)
             report = store.read(MARTS, "mart_order_performance", written)
 
 
+def _newest_stored(store: TableStore, name: str, tag: str | None, column: str) -> int | None:
+    return store.extremes(STAGING, name, tag).agg(F.max(F.unix_micros(column))).first()[0] if tag else None
+
+
+def with_marks(plan: list[tuple[datetime, int]], mark: int | None = None) -> list[tuple[datetime, int | None]]:
+    """Each load of a plan with the newest created_at stored before it, in epoch microseconds."""
+    out = []
+    for m, newest in plan:
+        out.append((m, mark))
+        mark = max((x for x in (mark, newest) if x is not None), default=None)
+    return out
+
+
+def replaced_months(raw_items: DataFrame, loads: list[tuple[datetime, int | None]], stored: DataFrame | None = None) -> dict[datetime, date]:
+    """For each load the oldest month that its re-sent items leave (see ``oldest_replaced_month``), for all loads in one pass."""
+    if not loads:
+        return {}
+    marks = raw_items.sparkSession.createDataFrame(loads, "load timestamp, mark long")
+    rows = raw_items.select(F.col("id").cast("long").alias("id"), "created_at", F.date_trunc("month", "loaded_at").alias("load"))
+    taken = rows.join(F.broadcast(marks), "load").where(F.col("mark").isNull() | (F.unix_micros("created_at") > F.col("mark")))
+    sent = taken.groupBy("id", "load").agg(F.max("created_at").alias("at"))
+    if stored is not None:
+        first = F.lit(datetime(1, 1, 2, tzinfo=timezone.utc)).cast("timestamp")
+        sent = sent.unionByName(stored.select(F.col("order_item_id").alias("id"), first.alias("load"), F.col("item_created_at").alias("at")))
+    before = F.lag("at").over(Window.partitionBy("id").orderBy("load"))
+    left = sent.select("load", F.trunc(F.to_date(before), "month").alias("month")).where("month is not null")
+    return {as_utc(r.load): r.month for r in left.groupBy("load").agg(F.min("month").alias("month")).collect()}
+
+
 def stage_orders_by_load(spark: SparkSession, location: str, store: TableStore, lookback_months: int = 3) -> str | None:
     """Replay every monthly load of raw orders into ``store``, looking back for late ones; returns the last version.
 
     A load takes rows created in or after the month ``lookback_months`` before the newest stored order's, so
     late orders and status changes of that time are picked up and older ones are skipped for good. An order
-    that arrives again replaces the stored one unless that was created later.
+    that arrives again replaces the stored one unless that was created later. Each load adds a layer to the table.
     """
     use_utc(spark)
     raw = read_raw(spark, location, "shop_orders")
     tag = store.latest(STAGING, "stg_orders")
-    for m, _ in load_plan(raw):
+    for m, newest in with_marks(load_plan(raw), _newest_stored(store, "stg_orders", tag, "order_created_at")):
         end = next_month(m)
         load = raw.where((F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(end)))
-        if tag:
-            newest = store.extremes(STAGING, "stg_orders", tag).agg(F.max(F.to_date("order_created_at"))).first()[0]
-            if newest:
-                since = F.add_months(F.trunc(F.lit(newest), "month"), -lookback_months)
-                load = load.where(F.col("created_at") >= since.cast("timestamp"))
-        tag = store.merge(
-            STAGING, "stg_orders", staging.stage_orders(load, end), ["order_id"], m.strftime("%Y%m"), base=tag,
-            combine=lambda stored, batch: upsert_unless_older(stored, batch, ["order_id"], "order_created_at"),
-            track=("order_created_at",),
+        if newest is not None:
+            since = F.add_months(F.trunc(F.to_date(F.timestamp_micros(F.lit(newest))), "month"), -lookback_months)
+            load = load.where(F.col("created_at") >= since.cast("timestamp"))
+        tag = store.extend(
+            STAGING, "stg_orders", staging.stage_orders(load, end), ["order_id"], m.strftime("%Y%m"), base=tag, by="order_created_at"
         )
     return tag
 

@@ -14,6 +14,10 @@ in ``{table}/files/{write}/store_bucket={n}/`` and a version is only a list of t
 folders it consists of, so a merge writes the buckets that its batch touches and
 takes the others over as they are. The list also holds the smallest and largest
 values of chosen columns, which saves a scan for the next run's starting point.
+
+Tables that many small loads feed are kept in layers (``extend``): a version holds
+only its load's rows and names the versions below it, and readers take the newest row
+of each key. A load then costs no more than its own rows, however large the table is.
 """
 
 from __future__ import annotations
@@ -26,11 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators.dedupe import desc, keep_first
 from shoplens.operators.incremental import sync_columns, upsert
 
 _SUCCESS = "_SUCCESS"
 _PREFIX = "version="
 _BUCKET = "store_bucket"
+_LAYER = "store_layer"
 _CONTENTS = {"bucket", "folder", "rows", "low", "high", "schema"}
 
 
@@ -38,7 +44,14 @@ def _bucket(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def _newest_rows(rows: DataFrame, keys: list[str], by: str | None) -> DataFrame:
+    """Of each key the row with the largest ``by``, then that of the highest layer."""
+    return keep_first(rows, keys, [*([desc(by)] if by else []), desc(_LAYER)]).drop(_LAYER)
+
+
 class TableStore:
+    most_layers = 100  # a table with more is written as a whole by its next load
+
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         """``buckets`` applies to merged tables that don't exist yet; by default there are as many as shuffle partitions."""
         self.spark = spark
@@ -92,6 +105,10 @@ class TableStore:
         tag = version or self.latest(layer, name)
         if tag is None:
             return None
+        layers = self._layers(layer, name, tag)
+        if layers:
+            df = self._read_layers(layer, name, layers)
+            return df.select(*columns) if columns else df
         df = self.spark.read.parquet(f"{self.table_path(layer, name)}/{_PREFIX}{tag}")
         if _CONTENTS <= set(df.columns):
             df = self._read_buckets(layer, name, df.collect())
@@ -134,6 +151,56 @@ class TableStore:
             final = f"{tag}.{attempt}"
         return final
 
+    # -- tables in layers --------------------------------------------------------
+    def _layers(self, layer: str, name: str, version: str) -> dict | None:
+        """The versions that a version in layers consists of, lowest first, with its keys, order and schema."""
+        fs, path = self._fs(f"{self.table_path(layer, name)}/layers/{version}.json")
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _read_layers(self, layer: str, name: str, layers: dict, early: Column | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(layers["schema"])
+        folders = [f"{self.table_path(layer, name)}/{_PREFIX}{v}" for v in layers["versions"]]
+        rows = self.spark.read.schema(T.StructType([*schema, T.StructField(_LAYER, T.IntegerType())])).parquet(*folders)
+        if early is not None:
+            rows = rows.where(early)
+        return rows.drop(_LAYER) if len(folders) == 1 else _newest_rows(rows, layers["keys"], layers["by"])
+
+    def read_where(self, layer: str, name: str, version: str, condition: Column) -> DataFrame:
+        """Rows of a version for which ``condition`` holds, picked before layers are merged.
+
+        Only for conditions that hold for a key's newest row whenever they hold for an older one.
+        """
+        layers = self._layers(layer, name, version)
+        return self._read_layers(layer, name, layers, condition) if layers else self.read(layer, name, version).where(condition)
+
+    def extend(self, layer: str, name: str, batch: DataFrame, keys: list[str], tag: str | None = None,
+               base: str | None = None, by: str | None = None) -> str:
+        """Merge ``batch``, with one row per key, into version ``base`` as a new version by writing the batch alone.
+
+        Its rows replace those with their keys, with ``by`` unless the stored row has a later value there. Nothing is
+        deleted. Where ``base`` isn't in layers of the same kind, or has too many, the new version is written as a whole.
+        """
+        final, schema = self._free_tag(layer, name, tag), batch.schema
+        before = self._layers(layer, name, base) if base else None
+        below = []
+        if before and [before["keys"], before["by"], before["schema"]] == [keys, by, schema.jsonValue()] and len(before["versions"]) < self.most_layers:
+            below = before["versions"]
+        elif base:
+            stored = sync_columns(self.read(layer, name, base), batch).withColumn(_LAYER, F.lit(0))
+            batch = _newest_rows(stored.unionByName(batch.withColumn(_LAYER, F.lit(1))), keys, by)
+        fs, path = self._fs(f"{self.table_path(layer, name)}/layers/{final}.json")
+        stream = fs.create(path, True)
+        stream.write(json.dumps({"versions": [*below, final], "keys": keys, "by": by, "schema": schema.jsonValue()}).encode())
+        stream.close()
+        batch.withColumn(_LAYER, F.lit(len(below))).write.parquet(f"{self.table_path(layer, name)}/{_PREFIX}{final}")
+        return final
+
     # -- tables in buckets ------------------------------------------------------
     def _contents(self, layer: str, name: str, version: str) -> DataFrame | None:
         """One row per bucket: its folder (NULL while empty), rows, schema, ``low`` and ``high`` values. None for a plain version."""

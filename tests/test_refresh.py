@@ -219,3 +219,17 @@ def test_restated_keys_of_either_side(spark):
     old, new = (spark.createDataFrame(r, "k string, n long") for r in ([("a", 1), ("b", None)], [("b", 2), ("c", 3)]))
     rows = sorted(map(tuple, refresh.restatement(old, new, "k", {"items": "n"}).collect()))
     assert rows == [("a", 1, 0), ("b", 0, 2), ("c", 0, 3)]
+
+
+def test_months_that_loads_leave_equal_those_found_load_by_load(spark, sf0001):
+    raw = read_raw(spark, sf0001, "order_items").where("loaded_at >= '2024-08-01'")
+    loads = refresh.with_marks(refresh.load_plan(raw))
+    found, stored = refresh.replaced_months(raw, loads), None
+    for m, mark in loads:
+        load = raw.where((F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(refresh.next_month(m))))
+        load = load if mark is None else load.where(F.unix_micros("created_at") > mark)
+        batch = staging.stage_order_items(load, DEFAULT_AS_OF)
+        if stored is not None:
+            assert found.get(m) == refresh.oldest_replaced_month(stored, batch.select("order_item_id"))
+        stored = refresh.upsert(stored, batch, ["order_item_id"])
+        stored = spark.createDataFrame(stored.toArrow())

@@ -64,3 +64,19 @@ def test_schema_follows_the_batch(spark, tmp_path):
     store.merge("staging", "t", spark.createDataFrame([(5, 2**40, None)], "id int, n long, more string"), ["id"], base=tag)
     rows = {r.id: (r.n, r.more) for r in store.read("staging", "t").collect()}
     assert len(rows) == 20 and rows[5] == (2**40, None) and rows[4] == (40, "new")
+
+
+def test_layers_equal_a_dictionary_and_hold_only_their_batch(spark, tmp_path):
+    for by in (None, "at"):
+        store, draw, expected, tag = TableStore(spark, str(tmp_path / str(by))), random.Random(2), {}, None
+        store.most_layers = 3
+        for step in range(6):
+            rows = {draw.choice([None, *range(30)]): (f"{step}-{i}", datetime(2024, 1, draw.randrange(1, 9))) for i in range(10 if step != 2 else 0)}
+            tag = store.extend("staging", "t", spark.createDataFrame([(k, *r) for k, r in rows.items()], SCHEMA), ["id"], base=tag, by=by)
+            expected |= {k: r for k, r in rows.items() if not by or k not in expected or expected[k][1] <= r[1]}
+            assert {r.id: (r.v, r["at"]) for r in store.read("staging", "t").collect()} == expected
+            if step in (1, 4):  # steps 0 and 3 begin a table anew
+                assert spark.read.parquet(f"{tmp_path}/{by}/staging/t/version={tag}").count() == len(rows)
+        grown = spark.createDataFrame([(99, "x", datetime(2024, 2, 1), 5)], f"{SCHEMA}, more int")
+        store.extend("staging", "t", grown, ["id"], base=tag, by=by)
+        assert {r.id: r.more for r in store.read("staging", "t").collect()} == dict.fromkeys(expected) | {99: 5}
