@@ -34,7 +34,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,19 +271,30 @@ def compare_runs(a: TableStore, b: TableStore, run_id: str) -> DataFrame:
     """Per model: rows in each store's version of the run and rows present in only one of them."""
     parts = []
     for name, (layer, _) in MODELS.items():
-        x = a.read_as_of_run(layer, name, run_id, COLUMNS.get(name)).drop("warehouse_created_at")
-        y = b.read_as_of_run(layer, name, run_id, COLUMNS.get(name)).drop("warehouse_created_at")
-        only = x.exceptAll(y).unionByName(y.exceptAll(x))
-        parts.append(
-            x.agg(F.count(F.lit(1)).alias("rows"))
-            .crossJoin(y.agg(F.count(F.lit(1)).alias("rows_after_restart")))  # one-row counts
-            .crossJoin(only.agg(F.count(F.lit(1)).alias("differing_rows")))
-            .select(F.lit(layer).alias("layer"), F.lit(name).alias("model"), "rows", "rows_after_restart",
-                    "differing_rows")
-        )
+        sides = [s.read_as_of_run(layer, name, run_id, COLUMNS.get(name)).drop("warehouse_created_at") for s in (a, b)]
+        parts.append(differing_rows(*sides).select(F.lit(layer).alias("layer"), F.lit(name).alias("model"), "*"))
     return union_all(parts)
 
 
+def differing_rows(x: DataFrame, y: DataFrame) -> DataFrame:
+    """``rows`` of ``x``, ``rows_after_restart`` of ``y`` and ``differing_rows``, those that only one of them has, repeats counted.
+
+    Rows meet as 128-bit digests of their values, in one pass over both sides.
+    """
+    def digests(df: DataFrame, side: str) -> DataFrame:
+        values = [F.col(c) for c in x.columns]
+        blanks = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])  # a hash passes over NULLs
+        return df.select(F.xxhash64(blanks, *values).alias("h"), F.xxhash64(*reversed(values), blanks).alias("g"), F.lit(side).alias("side"))
+
+    n = {side: F.count_if(F.col("side") == side) for side in "xy"}
+    per_row = digests(x, "x").unionByName(digests(y, "y")).groupBy("h", "g").agg(n["x"].alias("x"), n["y"].alias("y"))
+
+    def total(count) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).cast("long")
+
+    return per_row.agg(total("x").alias("rows"), total("y").alias("rows_after_restart"), total(F.abs(F.col("x") - F.col("y"))).alias("differing_rows"))
+
+
 # -- load-by-load replay of the landing table --------------------------------------
 
 

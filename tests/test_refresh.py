@@ -221,6 +221,14 @@ def test_restated_keys_of_either_side(spark):
     assert rows == [("a", 1, 0), ("b", 0, 2), ("c", 0, 3)]
 
 
+def test_differing_rows_are_counted_in_one_pass(spark):
+    x = spark.createDataFrame([(1, None), (1, None), (None, 1), (2, 2)], "a int, b int")
+    y = spark.createDataFrame([(1, None), (None, 1), (2, 3)], "a int, b int")
+    found = refresh.differing_rows(x, y)
+    assert tuple(found.first()) == (4, 3, 3) and tuple(refresh.differing_rows(x, x).first()) == (4, 4, 0)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
+
+
 def test_months_that_loads_leave_equal_those_found_load_by_load(spark, sf0001):
     raw = read_raw(spark, sf0001, "order_items").where("loaded_at >= '2024-08-01'")
     loads = refresh.with_marks(refresh.load_plan(raw))
