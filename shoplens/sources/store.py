@@ -253,11 +253,10 @@ class TableStore:
         buckets, schema = len(contents) or self.buckets, batch.schema
         kinds = {f.name: f.dataType for f in T.StructType.fromJson(json.loads(contents[0]["schema"]))} if contents else {}
         retyped = any(kinds.get(f.name, f.dataType) != f.dataType for f in schema)
-        batch = batch.persist()
+        every = not contents or retyped  # values of another type can't be taken over as they are
+        batch = batch if every and not base else batch.persist()  # read once if nothing is stored
         try:
-            touched = [r[0] for r in batch.select(_bucket(keys, buckets)).distinct().collect()]
-            if not contents or retyped:  # values of another type can't be taken over as they are
-                touched = list(range(buckets))
+            touched = list(range(buckets)) if every else [r[0] for r in batch.select(_bucket(keys, buckets)).distinct().collect()]
             rows = batch
             stored = [r for r in contents if r.bucket in touched and r.folder]
             if stored or (base and before is None):
@@ -267,7 +266,8 @@ class TableStore:
             placed = rows.withColumn(_BUCKET, _bucket(keys, buckets))
             placed.repartition(buckets, _BUCKET).write.partitionBy(_BUCKET).parquet(f"{path}/files/{write}")
         finally:
-            batch.unpersist()
+            if base:
+                batch.unpersist()
         extremes = [F.struct(F.lit(None).cast("int").alias("_"), *[f(c).alias(c) for c in track]) for f in (F.min, F.max)]
         new = self.spark.read.schema(T.StructType([*schema, T.StructField(_BUCKET, T.IntegerType())])).parquet(f"{path}/files/{write}")
         written = new.groupBy(F.col(_BUCKET).alias("bucket")).agg(

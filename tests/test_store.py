@@ -80,3 +80,11 @@ def test_layers_equal_a_dictionary_and_hold_only_their_batch(spark, tmp_path):
         grown = spark.createDataFrame([(99, "x", datetime(2024, 2, 1), 5)], f"{SCHEMA}, more int")
         store.extend("staging", "t", grown, ["id"], base=tag, by=by)
         assert {r.id: r.more for r in store.read("staging", "t").collect()} == dict.fromkeys(expected) | {99: 5}
+
+
+def test_a_first_merge_keeps_no_copy_of_its_batch(spark, tmp_path, monkeypatch):
+    batch = spark.range(30).toDF("id")
+    monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("kept a copy"))
+    store = TableStore(spark, str(tmp_path), buckets=3)
+    store.merge("staging", "t", batch, ["id"])
+    assert store.read("staging", "t").count() == 30
