@@ -61,19 +61,35 @@ def features(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def class_scores(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log-probabilities (natural) of all classes at each place."""
+def _class_sums(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Unscaled scores of all classes at each place, at most 0."""
     out = weights[rows[0]]
     for row in rows[1:]:
         out += weights[row]
     out -= out.max(1, keepdims=True)
-    out -= np.log(np.exp(out).sum(1, keepdims=True))
     return out
 
 
+def class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Probabilities of all classes at each place."""
+    out = _class_sums(weights, rows)
+    np.exp(out, out=out)
+    out /= out.sum(1, keepdims=True)
+    return out
+
+
+def class_scores(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray | None = None) -> np.ndarray:
+    """Log-probabilities (natural) of all classes at each place, or only of the one given for it."""
+    out = _class_sums(weights, rows)
+    own = out.copy() if classes is None else out[np.arange(len(classes)), classes][:, None]
+    np.exp(out, out=out)
+    own -= np.log(out.sum(1, keepdims=True))
+    return own if classes is None else own[:, 0]
+
+
 def train(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray, squares: np.ndarray, rate: float = 0.05) -> None:
     """One gradient step on a batch, scaled per weight by the slopes seen so far."""
-    slope = np.exp(class_scores(weights, rows))
+    slope = class_shares(weights, rows)
     slope[np.arange(len(classes)), classes] -= 1
     for row in rows:
         order = np.argsort(row, kind="stable")
@@ -220,8 +236,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
                 model = np.log((count + 1) / (in_class + distinct + 1)[classes])
                 for i in range(0, len(found), _STEP):
                     cut = slice(i, i + _STEP)
-                    own = class_scores(weights, rows[:, cut])
-                    model[cut] += own[np.arange(len(own)), classes[cut]]
+                    model[cut] += class_scores(weights, rows[:, cut], classes[cut])
                 base = np.log10((count + 1) / (all_tokens + vocabulary + 1))
                 columns.append(
                     (np.diff(np.append(starts, len(found))), np.add.reduceat((count > 0).astype(np.int64), starts), np.add.reduceat(base, starts), np.add.reduceat(model, starts) / np.log(10))
