@@ -150,14 +150,16 @@ def fit_neighbours(
     terms = {w: i for i, w in enumerate(words.dictionary.to_pylist())}
     term = words.indices.to_numpy().astype(int)
     n = np.concatenate([np.array([], int), *(c.flatten().to_numpy() for c in examples.column("n").chunks)])
-    sizes = np.array([len(x) for x in examples.column("n")], int)
+    sizes = np.diff(examples.column("n").combine_chunks().offsets.to_numpy()).astype(int) if ids else np.array([], int)
+    del examples, words  # the index below needs the room
+    pa.default_memory_pool().release_unused()
 
     found, found1 = np.bincount(term, minlength=len(terms)), np.bincount(term, np.repeat(label, sizes), len(terms))
     toxic, clean = label.sum(), (1 - label).sum()
     share1, share0 = (found1 + 0.5) / (toxic + 1), (found - found1 + 0.5) / (clean + 1)
     telling = (share1 - share0) ** 2 / ((share1 + share0) * (1 / (toxic + 1) + 1 / (clean + 1)))
-    *texts_with, every = _texts_with(texts, terms)
-    weights = np.log(1 + every / np.maximum(np.array(texts_with, float), 1)) * (1 + telling)
+    texts_with = _texts_with(texts, terms)
+    weights = np.log(1 + texts_with[-1] / np.maximum(texts_with[:-1], 1)) * (1 + telling)
     edges = np.cumsum(sizes)[:-1]
     return Neighbours(terms, weights, ids, label.tolist(), [*zip(np.split(term, edges), np.split(n, edges))] if ids else [])
 
