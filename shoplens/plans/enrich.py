@@ -33,15 +33,17 @@ def enrich_order_items(
     users: DataFrame,
     as_of: datetime,
     hot: dict[str, DataFrame] | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The enriched fact.
 
     ``hot`` lists popular products and customers counted earlier (see
     ``operators.hot_keys_of``); by default they are counted on ``items``.
+    ``carry`` names further columns of the items to keep.
     """
     i = items.select(
         "order_item_id", "order_id", "user_id", "product_id", "item_status", "sale_price",
-        "item_created_at", "returned_at",
+        "item_created_at", "returned_at", *carry,
     )
     p = products.select(
         "product_id", "product_name", "product_category", "brand", "department", "cost", "retail_price"
@@ -64,4 +66,5 @@ def enrich_order_items(
         is_returned(status).alias("is_returned"),
         is_cancelled(status).alias("is_cancelled"),
         F.lit(as_of).cast("timestamp").alias("warehouse_created_at"),
+        *carry,
     )

@@ -516,7 +516,7 @@ def full_refresh_restatement_job(spark: SparkSession, location: str, store: Tabl
     loaded = store.read(refresh.STAGING, "stg_order_items")
     run = refresh.refresh_all_models(spark, location, store, full_refresh=True, check=False).run_id
     users, products = (store.read_as_of_run(refresh.STAGING, n, run) for n in ("stg_users", "stg_products"))
-    before = marts.order_performance(enrich.enrich_order_items(loaded, products, users, w.as_of))
+    before = marts.order_performance(enrich.enrich_order_items(loaded, products, users, w.as_of, hot=w.hot))
     after = store.read_as_of_run(refresh.MARTS, "mart_order_performance", run)
     both = refresh.restatement(before, after, "order_month", {"items": "item_count", "revenue": "gross_revenue"})
     revenue = [F.col(f"revenue_{when}").cast("decimal(38,2)") for when in ("before", "after")]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import MONEY, is_cancelled, is_returned, money, pct, ratio
@@ -44,16 +44,60 @@ def monthly_totals(enriched: DataFrame, since=None) -> DataFrame:
     )
 
 
-def with_month_over_month(totals: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+def _monthly_changes(history: DataFrame) -> DataFrame:
+    """What each layer of stored items changed in the totals of each month, over revenue items."""
+    turns = F.array(
+        F.struct(F.col("added_in").alias("layer"), F.lit(1).alias("n")), F.struct(F.col("replaced_in").alias("layer"), F.lit(-1).alias("n"))
+    )
+    rows = revenue_items(history).select("order_month", "order_id", "sale_price", "item_margin", F.inline(turns)).where("layer is not null")
+
+    def signed(amount: str) -> list[Column]:
+        value = F.col(amount)
+        return [F.sum(F.when(F.col("n") > 0, value).otherwise(-value)).alias(amount), F.sum(F.when(value.isNotNull(), F.col("n"))).alias(f"{amount}_n")]
+
+    per_order = rows.groupBy("order_month", "order_id", "layer").agg(F.sum("n").alias("items"), *signed("sale_price"), *signed("item_margin"))
+    after = F.sum("items").over(Window.partitionBy("order_month", "order_id").orderBy("layer"))
+    came = (F.col("after") > 0).cast("int") - (F.col("after") > F.col("items")).cast("int")
+    return per_order.withColumn("after", after).groupBy("order_month", "layer").agg(
+        F.sum(F.when(F.col("order_id").isNotNull(), came).otherwise(0)).alias("orders"),
+        *[F.sum(c).alias(c) for c in ("items", "sale_price", "sale_price_n", "item_margin", "item_margin_n")],
+    )
+
+
+def order_performance_by_layer(history: DataFrame, last: int) -> DataFrame:
+    """``order_performance`` as it was after each layer of stored items up to ``last``, told apart by ``layer``.
+
+    ``history`` holds enriched items with the layers that added (``added_in``) and replaced them (``replaced_in``).
+    A layer recomputes the months whose items it changed and takes the others over from the layer before; months
+    left without revenue items go. Every item is read once, however many layers there are.
+    """
+    by_month = Window.partitionBy("order_month").orderBy("layer")
+
+    def total(c: str) -> Column:
+        return F.sum(c).over(by_month)
+
+    totals = _monthly_changes(history).select(
+        "order_month",
+        F.sequence("layer", F.coalesce(F.lead("layer").over(by_month), F.lit(last + 1)) - 1).alias("layers"),
+        total("orders").alias("order_count"),
+        total("items").alias("item_count"),
+        F.when(total("sale_price_n") > 0, total("sale_price")).alias("gross_revenue"),
+        F.when(total("item_margin_n") > 0, total("item_margin")).alias("gross_margin"),
+    )
+    return with_month_over_month(totals.where("item_count > 0").withColumn("layer", F.explode("layers")), per=("layer",))
+
+
+def with_month_over_month(totals: DataFrame, seed: DataFrame | None = None, per: tuple[str, ...] = ()) -> DataFrame:
     """Finish the monthly report: ratios and the change against the previous row's month.
 
     ``seed`` (order_month, gross_revenue) supplies stored months older than
     ``totals``; the newest of them is the predecessor of the oldest month in
     ``totals``, so an incremental rebuild does not blank its change columns.
-    The window has no partition key on purpose: it runs over one row per month.
+    ``per`` names columns that tell several reports apart; they come last.
+    Otherwise the window has no partition key on purpose: it runs over one row per month.
     """
     rows = totals.select(
-        "order_month", "order_count", "item_count", "gross_revenue", "gross_margin", F.lit(False).alias("__seed")
+        "order_month", "order_count", "item_count", "gross_revenue", "gross_margin", F.lit(False).alias("__seed"), *per
     )
     if seed is not None:
         first = totals.agg(F.min("order_month").alias("__first"))
@@ -71,7 +115,7 @@ def with_month_over_month(totals: DataFrame, seed: DataFrame | None = None) -> D
             )
         )
         rows = rows.unionByName(prior, allowMissingColumns=False)
-    previous = F.lag("gross_revenue").over(Window.orderBy("order_month"))
+    previous = F.lag("gross_revenue").over(Window.partitionBy(*per).orderBy("order_month"))
     change = F.col("gross_revenue") - F.col("__previous")
     return (
         rows.withColumn("__previous", previous)
@@ -86,6 +130,7 @@ def with_month_over_month(totals: DataFrame, seed: DataFrame | None = None) -> D
             pct(F.col("gross_margin"), F.col("gross_revenue")).alias("margin_pct"),
             money(change).alias("revenue_mom_change"),
             pct(change, F.col("__previous")).alias("revenue_mom_pct_change"),
+            *per,
         )
     )
 

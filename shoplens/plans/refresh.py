@@ -25,8 +25,8 @@ the current one only if no blocking check fails. Until then ``published`` keeps
 returning the tables of the last run that passed.
 
 ``load_by_load`` replays the raw items month of arrival by month of arrival,
-which is how the landing table was filled, and keeps the staged items and the
-monthly report current after each load.
+which is how the landing table was filled, and stores the staged items and the
+monthly report as they are after each load.
 """
 
 from __future__ import annotations
@@ -322,46 +322,72 @@ def load_by_load(
 ) -> None:
     """Replay every monthly load of raw items into ``store``.
 
-    After each load the staged items hold the merged state; with
-    ``with_monthly_report`` the monthly report is refreshed from the enriched
-    items stored so far (recent window only). Products and users are staged
-    once from their full tables.
+    Each load becomes a version of the staged items that holds the merged state; with
+    ``with_monthly_report`` the monthly report is then refreshed for each of them
+    (see ``report_by_load``).
 
     The stored maximum item_created_at is read once; after that it is the
     running maximum of the loads' newest created_at, because a load either
-    adds its newest row or has nothing newer than the mark. That saves a
-    Spark job per load without changing which rows are taken. Each load adds a
-    layer to the stored items, so none of them rewrites the table.
+    adds its newest row or has nothing newer than the mark. So what each load takes
+    is known beforehand, and one pass over the raw items stages all loads.
     """
     use_utc(spark)
     raw_items = read_raw(spark, location, "order_items")
-    if with_monthly_report:
-        store.write(STAGING, "stg_products", staging.stage_products(read_raw(spark, location, "products"), as_of), "base")
-        store.write(STAGING, "stg_users", staging.stage_users(read_raw(spark, location, "shop_users"), as_of), "base")
-        products = store.read(STAGING, "stg_products")
-        users = store.read(STAGING, "stg_users")
-        # Popular products and customers, counted once on all raw items.
-        hot = hot_keys_of(raw_items.select("product_id", "user_id"), ["product_id", "user_id"])
     tag = store.latest(STAGING, "stg_order_items")
     loads = with_marks(load_plan(raw_items), _newest_stored(store, "stg_order_items", tag, "item_created_at"))
-    report = store.read(MARTS, "mart_order_performance") if with_monthly_report else None
-    moved = replaced_months(raw_items, loads, store.read(STAGING, "stg_order_items", tag) if tag else None) if with_monthly_report else {}
-    for m, mark in loads:
-        end = next_month(m)
-        load = raw_items.where((F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(end)))
-        if mark is not None:
-            load = load.where(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
-        batch = staging.stage_order_items(load, end)
-        tag = store.extend(STAGING, "stg_order_items", batch, ["order_item_id"], m.strftime("%Y%m"), base=tag)
-        if with_monthly_report:
-            start = report_start(report, moved.get(m))
-            if start is None:
-                recent = store.read(STAGING, "stg_order_items", tag)
-            else:  # an item that is sent again is newer than all before it
-                recent = store.read_where(STAGING, "stg_order_items", tag, F.col("item_created_at") >= F.lit(start).cast("timestamp"))
-            enriched = enrich.enrich_order_items(recent, products, users, as_of, hot=hot)
-            written = store.write(MARTS, "mart_order_performance", recompute_recent_months(report, enriched, start), tag)
-            report = store.read(MARTS, "mart_order_performance", written)
+    if not loads:
+        return
+    batches = staging.stage_order_items(newer_in_load(raw_items, loads), _load_end(), per=("warehouse_created_at",)).withColumn("load", _load_tag())
+    done = store.extend_in_turn(STAGING, "stg_order_items", batches, "load", [f"{m:%Y%m}" for m, _ in loads], ["order_item_id"], base=tag)
+    if with_monthly_report:
+        report_by_load(spark, location, store, done, as_of)
+
+
+def report_by_load(spark: SparkSession, location: str, store: TableStore, loads: list[str], as_of: datetime) -> None:
+    """Store the monthly report as it was after each of ``loads``, which are versions of the stored items.
+
+    Products and users are staged once from their full tables, and all items that were ever stored are enriched once.
+    Each report takes over the months that its load left as they were (see ``marts.order_performance_by_layer``).
+    """
+    store.write(STAGING, "stg_products", staging.stage_products(read_raw(spark, location, "products"), as_of), "base")
+    store.write(STAGING, "stg_users", staging.stage_users(read_raw(spark, location, "shop_users"), as_of), "base")
+    products, users = store.read(STAGING, "stg_products"), store.read(STAGING, "stg_users")
+    # Popular products and customers, counted once on all raw items.
+    hot = hot_keys_of(read_raw(spark, location, "order_items").select("product_id", "user_id"), ["product_id", "user_id"])
+    runs: list[dict[str, int]] = []  # loads whose layers lie on each other
+    for tag in loads:
+        at = store.top_layer(STAGING, "stg_order_items", tag)
+        if not runs or not at:
+            runs.append({})
+        runs[-1][tag] = at
+    for run in runs:
+        *_, (last, top) = run.items()
+        items = store.history(STAGING, "stg_order_items", last)
+        enriched = enrich.enrich_order_items(items, products, users, as_of, hot=hot, carry=("added_in", "replaced_in"))
+        reports = marts.order_performance_by_layer(enriched, top)
+        version = F.element_at(F.array(*map(F.lit, run)), F.col("layer") - min(run.values()) + 1)
+        reports = reports.where(F.col("layer") >= min(run.values())).withColumn("load", version)
+        store.write_in_turn(MARTS, "mart_order_performance", reports.drop("layer"), "load", list(run), ["order_month"])
+
+
+def newer_in_load(raw: DataFrame, loads: list[tuple[datetime, int | None]]) -> DataFrame:
+    """Raw rows that are newer than all loaded before them."""
+    return _with_marks_of(raw, loads).where(F.col("mark").isNull() | (F.unix_micros("created_at") > F.col("mark")))
+
+
+def _with_marks_of(raw: DataFrame, loads: list[tuple[datetime, int | None]]) -> DataFrame:
+    """Raw rows with ``load``, the month in which they arrived, and ``mark``, the newest created_at before it."""
+    marks = raw.sparkSession.createDataFrame(loads, "load timestamp, mark long")
+    return raw.withColumn("load", F.date_trunc("month", "loaded_at")).join(F.broadcast(marks), "load")
+
+
+def _load_end() -> Column:
+    return F.add_months(F.to_date("load"), 1).cast("timestamp")
+
+
+def _load_tag() -> Column:
+    """The version that a staged row belongs to, by the end of its load."""
+    return F.date_format(F.add_months(F.to_date("warehouse_created_at"), -1), "yyyyMM")
 
 
 def _newest_stored(store: TableStore, name: str, tag: str | None, column: str) -> int | None:
@@ -381,10 +407,8 @@ def replaced_months(raw_items: DataFrame, loads: list[tuple[datetime, int | None
     """For each load the oldest month that its re-sent items leave (see ``oldest_replaced_month``), for all loads in one pass."""
     if not loads:
         return {}
-    marks = raw_items.sparkSession.createDataFrame(loads, "load timestamp, mark long")
-    rows = raw_items.select(F.col("id").cast("long").alias("id"), "created_at", F.date_trunc("month", "loaded_at").alias("load"))
-    taken = rows.join(F.broadcast(marks), "load").where(F.col("mark").isNull() | (F.unix_micros("created_at") > F.col("mark")))
-    sent = taken.groupBy("id", "load").agg(F.max("created_at").alias("at"))
+    taken = newer_in_load(raw_items, loads)
+    sent = taken.groupBy(F.col("id").cast("long").alias("id"), "load").agg(F.max("created_at").alias("at"))
     if stored is not None:
         first = F.lit(datetime(1, 1, 2, tzinfo=timezone.utc)).cast("timestamp")
         sent = sent.unionByName(stored.select(F.col("order_item_id").alias("id"), first.alias("load"), F.col("item_created_at").alias("at")))
@@ -398,21 +422,20 @@ def stage_orders_by_load(spark: SparkSession, location: str, store: TableStore,
 
     A load takes rows created in or after the month ``lookback_months`` before the newest stored order's, so
     late orders and status changes of that time are picked up and older ones are skipped for good. An order
-    that arrives again replaces the stored one unless that was created later. Each load adds a layer to the table.
+    that arrives again replaces the stored one unless that was created later. Each load adds a layer to the table;
+    one pass over the raw orders stages them all.
     """
     use_utc(spark)
     raw = read_raw(spark, location, "shop_orders")
     tag = store.latest(STAGING, "stg_orders")
-    for m, newest in with_marks(load_plan(raw), _newest_stored(store, "stg_orders", tag, "order_created_at")):
-        end = next_month(m)
-        load = raw.where((F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(end)))
-        if newest is not None:
-            since = F.add_months(F.trunc(F.to_date(F.timestamp_micros(F.lit(newest))), "month"), -lookback_months)
-            load = load.where(F.col("created_at") >= since.cast("timestamp"))
-        tag = store.extend(
-            STAGING, "stg_orders", staging.stage_orders(load, end), ["order_id"], m.strftime("%Y%m"), base=tag, by="order_created_at"
-        )
-    return tag
+    loads = with_marks(load_plan(raw), _newest_stored(store, "stg_orders", tag, "order_created_at"))
+    if not loads:
+        return tag
+    since = F.add_months(F.trunc(F.to_date(F.timestamp_micros("mark")), "month"), -lookback_months).cast("timestamp")
+    taken = _with_marks_of(raw, loads).where(F.col("mark").isNull() | (F.col("created_at") >= since))
+    batches = staging.stage_orders(taken, _load_end(), per=("warehouse_created_at",)).withColumn("load", _load_tag())
+    tags = [f"{m:%Y%m}" for m, _ in loads]
+    return store.extend_in_turn(STAGING, "stg_orders", batches, "load", tags, ["order_id"], base=tag, by="order_created_at")[-1]
 
 
 def late_rows(raw_items: DataFrame) -> DataFrame:

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import clean_label, money, trim_outer
 from shoplens.operators import asc, desc, keep_first, output_order
 
 
-def _stamp(as_of: datetime):
+def _stamp(as_of: datetime | Column):
     return F.lit(as_of).cast("timestamp").alias("warehouse_created_at")
 
 
-def clean_orders(raw: DataFrame, as_of: datetime) -> DataFrame:
+def clean_orders(raw: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Typed and cleaned order rows, before deduplication."""
     return raw.select(
         F.col("order_id").cast("long").alias("order_id"),
@@ -35,13 +35,13 @@ def clean_orders(raw: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def stage_orders(raw: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per order: the latest created_at, ties to the smallest output values."""
+def stage_orders(raw: DataFrame, as_of: datetime | Column, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per order (and value of ``per``): the latest created_at, ties to the smallest output values."""
     rows = clean_orders(raw, as_of)
-    return keep_first(rows, ["order_id"], output_order(rows.columns, [desc("order_created_at")]))
+    return keep_first(rows, [*per, "order_id"], output_order(rows.columns, [desc("order_created_at")]))
 
 
-def clean_order_items(raw: DataFrame, as_of: datetime) -> DataFrame:
+def clean_order_items(raw: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Typed and cleaned item rows, before deduplication."""
     return raw.select(
         F.col("id").cast("long").alias("order_item_id"),
@@ -58,14 +58,14 @@ def clean_order_items(raw: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def latest_items(rows: DataFrame) -> DataFrame:
-    """One row per item id: latest item_created_at, ties to the smallest output values."""
-    return keep_first(rows, ["order_item_id"], output_order(rows.columns, [desc("item_created_at")]))
+def latest_items(rows: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per item id (and value of ``per``): latest item_created_at, ties to the smallest output values."""
+    return keep_first(rows, [*per, "order_item_id"], output_order(rows.columns, [desc("item_created_at")]))
 
 
-def stage_order_items(raw: DataFrame, as_of: datetime) -> DataFrame:
+def stage_order_items(raw: DataFrame, as_of: datetime | Column, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per order item. No status, price or date filter; future rows stay."""
-    return latest_items(clean_order_items(raw, as_of))
+    return latest_items(clean_order_items(raw, as_of), per)
 
 
 def clean_users(raw: DataFrame, as_of: datetime) -> DataFrame:

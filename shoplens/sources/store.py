@@ -26,7 +26,7 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,21 +163,27 @@ class TableStore:
         finally:
             stream.close()
 
-    def _read_layers(self, layer: str, name: str, layers: dict, early: Column | None = None) -> DataFrame:
+    def _layered_rows(self, layer: str, name: str, layers: dict) -> DataFrame:
         schema = T.StructType.fromJson(layers["schema"])
         folders = [f"{self.table_path(layer, name)}/{_PREFIX}{v}" for v in layers["versions"]]
-        rows = self.spark.read.schema(T.StructType([*schema, T.StructField(_LAYER, T.IntegerType())])).parquet(*folders)
-        if early is not None:
-            rows = rows.where(early)
-        return rows.drop(_LAYER) if len(folders) == 1 else _newest_rows(rows, layers["keys"], layers["by"])
+        return self.spark.read.schema(T.StructType([*schema, T.StructField(_LAYER, T.IntegerType())])).parquet(*folders)
 
-    def read_where(self, layer: str, name: str, version: str, condition: Column) -> DataFrame:
-        """Rows of a version for which ``condition`` holds, picked before layers are merged.
+    def _read_layers(self, layer: str, name: str, layers: dict) -> DataFrame:
+        rows = self._layered_rows(layer, name, layers)
+        return rows.drop(_LAYER) if len(layers["versions"]) == 1 else _newest_rows(rows, layers["keys"], layers["by"])
 
-        Only for conditions that hold for a key's newest row whenever they hold for an older one.
+    def top_layer(self, layer: str, name: str, version: str) -> int:
+        """Number of the layer that a version in layers added, 0 if it was written as a whole."""
+        return len(self._layers(layer, name, version)["versions"]) - 1
+
+    def history(self, layer: str, name: str, version: str) -> DataFrame:
+        """All rows in the layers of a version, with the layer that added each (``added_in``) and the one that replaced it.
+
+        ``replaced_in`` is NULL for current rows. Only for tables in which a new row always replaces the one before.
         """
         layers = self._layers(layer, name, version)
-        return self._read_layers(layer, name, layers, condition) if layers else self.read(layer, name, version).where(condition)
+        rows = self._layered_rows(layer, name, layers).withColumnRenamed(_LAYER, "added_in")
+        return rows.withColumn("replaced_in", F.lead("added_in").over(Window.partitionBy(*layers["keys"]).orderBy("added_in")))
 
     def extend(self, layer: str, name: str, batch: DataFrame, keys: list[str], tag: str | None = None,
                base: str | None = None, by: str | None = None) -> str:
@@ -187,20 +193,71 @@ class TableStore:
         deleted. Where ``base`` isn't in layers of the same kind, or has too many, the new version is written as a whole.
         """
         final, schema = self._free_tag(layer, name, tag), batch.schema
-        before = self._layers(layer, name, base) if base else None
-        below = []
-        if before and [before["keys"], before["by"], before["schema"]] == [keys, by, schema.jsonValue()] and len(before["versions"]) < self.most_layers:
-            below = before["versions"]
-        elif base:
+        below = self._below(layer, name, base, keys, by, schema)
+        if base and not below:
             stored = sync_columns(self.read(layer, name, base), batch).withColumn(_LAYER, F.lit(0))
             batch = _newest_rows(stored.unionByName(batch.withColumn(_LAYER, F.lit(1))), keys, by)
-        fs, path = self._fs(f"{self.table_path(layer, name)}/layers/{final}.json")
-        stream = fs.create(path, True)
-        stream.write(json.dumps({"versions": [*below, final], "keys": keys, "by": by, "schema": schema.jsonValue()}).encode())
-        stream.close()
+        self._list_layers(layer, name, [*below, final], keys, by, schema)
         batch.withColumn(_LAYER, F.lit(len(below))).write.parquet(f"{self.table_path(layer, name)}/{_PREFIX}{final}")
         return final
 
+    def extend_in_turn(self, layer: str, name: str, batches: DataFrame, turn: str, tags: list[str], keys: list[str],
+                       base: str | None = None, by: str | None = None) -> list[str]:
+        """``extend`` with several batches one after the other, written by one job; returns the version of each.
+
+        The column ``turn`` holds the tag of each row's batch; it isn't stored. Versions are committed in the order of
+        ``tags`` once all rows are written.
+        """
+        done, schema = [], batches.drop(turn).schema
+        while len(done) < len(tags):
+            below = self._below(layer, name, base, keys, by, schema)
+            if base and not below:  # begins with a whole version
+                first = batches.where(F.col(turn) == tags[len(done)]).drop(turn)
+                done.append(self.extend(layer, name, first, keys, tags[len(done)], base, by))
+            else:
+                some = tags[len(done) : len(done) + self.most_layers - len(below)]
+                finals = self._write_each(layer, name, batches, turn, some, len(below))
+                for i, final in enumerate(finals):
+                    self._list_layers(layer, name, [*below, *finals[: i + 1]], keys, by, schema)
+                    self._commit(layer, name, final)
+                done += finals
+            base = done[-1]
+        return done
+
+    def write_in_turn(self, layer: str, name: str, states: DataFrame, turn: str, tags: list[str], keys: list[str]) -> list[str]:
+        """Write several states of a table as whole versions, one after the other, by one job (see ``extend_in_turn``)."""
+        finals = self._write_each(layer, name, states, turn, tags)
+        for final in finals:
+            self._list_layers(layer, name, [final], keys, None, states.drop(turn).schema)
+            self._commit(layer, name, final)
+        return finals
+
+    def _write_each(self, layer: str, name: str, rows: DataFrame, turn: str, tags: list[str], lowest: int | None = None) -> list[str]:
+        """Write each row to the version of its tag, as layer 0 or in layers from ``lowest`` on, without committing them."""
+        finals = [self._free_tag(layer, name, tag) for tag in tags]
+        place = F.array_position(F.array(*map(F.lit, tags)), F.col(turn)).cast("int")
+        rows = rows.withColumn(turn, place).where(F.col(turn) > 0)
+        rows = rows.withColumn(_LAYER, F.lit(0) if lowest is None else F.col(turn) + (lowest - 1))
+        rows = rows.withColumn(_PREFIX[:-1], F.element_at(F.array(*map(F.lit, finals)), F.col(turn))).drop(turn)
+        rows.hint("rebalance", _PREFIX[:-1]).write.mode("append").partitionBy(_PREFIX[:-1]).parquet(self.table_path(layer, name))
+        return finals
+
+    def _commit(self, layer: str, name: str, version: str) -> None:
+        fs, marker = self._fs(f"{self.table_path(layer, name)}/{_PREFIX}{version}/{_SUCCESS}")
+        fs.create(marker, True).close()
+
+    def _below(self, layer: str, name: str, base: str | None, keys: list[str], by: str | None, schema: T.StructType) -> list[str]:
+        """The layers of ``base`` if another of this kind can lie on them."""
+        before = self._layers(layer, name, base) if base else None
+        fits = before and [before["keys"], before["by"], before["schema"]] == [keys, by, schema.jsonValue()]
+        return before["versions"] if fits and len(before["versions"]) < self.most_layers else []
+
+    def _list_layers(self, layer: str, name: str, versions: list[str], keys: list[str], by: str | None, schema: T.StructType) -> None:
+        fs, path = self._fs(f"{self.table_path(layer, name)}/layers/{versions[-1]}.json")
+        stream = fs.create(path, True)
+        stream.write(json.dumps({"versions": versions, "keys": keys, "by": by, "schema": schema.jsonValue()}).encode())
+        stream.close()
+
     # -- tables in buckets ------------------------------------------------------
     def _contents(self, layer: str, name: str, version: str) -> DataFrame | None:
         """One row per bucket: its folder (NULL while empty), rows, schema, ``low`` and ``high`` values. None for a plain version."""

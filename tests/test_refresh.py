@@ -241,3 +241,26 @@ def test_months_that_loads_leave_equal_those_found_load_by_load(spark, sf0001):
             assert found.get(m) == refresh.oldest_replaced_month(stored, batch.select("order_item_id"))
         stored = refresh.upsert(stored, batch, ["order_item_id"])
         stored = spark.createDataFrame(stored.toArrow())
+
+
+def test_reports_after_each_layer_equal_reports_over_its_items(spark):
+    # Made-up items that are sent again in later layers with other months, orders, prices or statuses.
+    import random
+    from datetime import date
+    from decimal import Decimal as D
+
+    draw, rows = random.Random(5), []
+    for item in range(60):
+        turns = sorted(draw.sample(range(6), draw.choice([1, 1, 2, 3])))
+        for added, replaced in zip(turns, [*turns[1:], None]):
+            rows.append((
+                draw.choice([None, *range(12)]), draw.choice([None, D("9.50"), D("20.00")]), draw.choice([None, D("1.25")]),
+                draw.random() < 0.7, date(2024, draw.randrange(1, 8), 1), added, replaced,
+            ))
+    history = spark.createDataFrame(
+        rows, "order_id long, sale_price decimal(18,2), item_margin decimal(18,2), is_revenue_item boolean, order_month date, added_in int, replaced_in int"
+    )
+    reports = marts.order_performance_by_layer(history, 5).collect()
+    for layer in range(6):
+        stored = history.where((F.col("added_in") <= layer) & F.expr(f"coalesce(replaced_in > {layer}, true)"))
+        assert normalize([r[:-1] for r in reports if r.layer == layer]) == normalize([tuple(r) for r in marts.order_performance(stored).collect()])

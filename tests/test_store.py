@@ -82,6 +82,22 @@ def test_layers_equal_a_dictionary_and_hold_only_their_batch(spark, tmp_path):
         assert {r.id: r.more for r in store.read("staging", "t").collect()} == dict.fromkeys(expected) | {99: 5}
 
 
+def test_batches_written_together_equal_those_written_in_turn(spark, tmp_path):
+    for by in (None, "at"):
+        draw, one, both = random.Random(3), TableStore(spark, str(tmp_path / f"one-{by}")), TableStore(spark, str(tmp_path / f"both-{by}"))
+        one.most_layers = both.most_layers = 3
+        base = other = None
+        for tags in (["a", "b"], ["c", "d", "e"]):
+            rows = [(k, f"{t}{k}", datetime(2024, 1, draw.randrange(1, 9)), t) for t in tags if t != "b" for k in [None, *draw.sample(range(20), 8)]]
+            batches = spark.createDataFrame(rows, f"{SCHEMA}, turn string")
+            found = both.extend_in_turn("staging", "t", batches, "turn", tags, ["id"], other, by)
+            for tag, got in zip(tags, found):
+                base = one.extend("staging", "t", batches.where(F.col("turn") == tag).drop("turn"), ["id"], tag, base, by)
+                assert sorted(map(str, both.read("staging", "t", got).collect())) == sorted(map(str, one.read("staging", "t", base).collect()))
+            other = found[-1]
+        assert both.versions("staging", "t") == one.versions("staging", "t") == ["a", "b", "c", "d", "e"]
+
+
 def test_a_first_merge_keeps_no_copy_of_its_batch(spark, tmp_path, monkeypatch):
     batch = spark.range(30).toDF("id")
     monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("kept a copy"))
