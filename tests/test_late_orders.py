@@ -53,3 +53,18 @@ def test_loads_equal_a_plain_replay(spark, tmp_path):
     expected = {k: (int(at.timestamp()), n, load) for k, (at, n, load) in _replay(rows, 3).items()}
     assert {r.order_id: (r["at"], r.item_count, (r.load.year, r.load.month)) for r in stored.collect()} == expected
     assert len(store.versions(refresh.STAGING, "stg_orders")) == len({r["loaded_at"] for r in rows})
+
+
+def test_more_loads_need_no_more_jobs(spark, tmp_path):
+    def jobs(loads: int) -> int:
+        rows = [r for r in _orders() if r["loaded_at"] < datetime(2023, 10, 1, tzinfo=timezone.utc) + timedelta(days=31 * loads)]
+        raw = spark.createDataFrame([tuple(r.get(c) for c in COLUMNS) for r in rows], SHOP_ORDERS)
+        raw.coalesce(1).write.parquet(str(tmp_path / str(loads) / "shop_orders.parquet"))
+        spark.sparkContext.setJobGroup(f"loads-{loads}", "staging of orders by load")
+        try:
+            refresh.stage_orders_by_load(spark, str(tmp_path / str(loads)), TableStore(spark, str(tmp_path / f"store-{loads}")))
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"loads-{loads}"))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert 0 < jobs(8) <= jobs(3)
