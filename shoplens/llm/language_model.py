@@ -63,9 +63,10 @@ def features(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _class_sums(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Unscaled scores of all classes at each place, at most 0."""
-    out = weights[rows[0]]
+    out = weights.take(rows[0], 0)
+    more = np.empty_like(out)
     for row in rows[1:]:
-        out += weights[row]
+        out += np.take(weights, row, 0, more, "clip")  # with a mode, numpy writes straight into ``more``
     out -= out.max(1, keepdims=True)
     return out
 
@@ -91,11 +92,13 @@ def train(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray, squares: n
     """One gradient step on a batch, scaled per weight by the slopes seen so far."""
     slope = class_shares(weights, rows)
     slope[np.arange(len(classes)), classes] -= 1
-    for row in rows:
+    ordered = np.empty_like(slope)
+    for row in rows.astype(np.int16):  # short integers are sorted by their digits
         order = np.argsort(row, kind="stable")
-        first = np.flatnonzero(np.diff(row[order], prepend=-1))
-        own = row[order[first]]
-        total = np.add.reduceat(slope[order], first, axis=0) / len(classes)
+        row = row[order]
+        first = np.flatnonzero(np.diff(row, prepend=-1))
+        own = row[first]
+        total = np.add.reduceat(np.take(slope, order, 0, ordered, "clip"), first, axis=0) / len(classes)
         squares[own] += total**2
         weights[own] -= rate * total / (np.sqrt(squares[own]) + 1e-6)
 
