@@ -10,6 +10,12 @@ from __future__ import annotations
 import numpy as np
 
 
+def _spread(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each start to its end, with the weight of each."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), np.repeat(weights, sizes)
+
+
 class BlockMaxIndex:
     def __init__(self, entry: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, entries: int, block: int = 64):
         """``entry[i]`` holds ``term[i]`` with ``weight[i]``; terms and entries are numbered from 0."""
@@ -26,22 +32,16 @@ class BlockMaxIndex:
         self.peak = np.zeros(terms)
         np.maximum.at(self.peak, term[order], self.weight)
 
-    @staticmethod
-    def _spread(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All places from each start to its end, with the weight of each."""
-        sizes = ends - starts
-        return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), np.repeat(weights, sizes)
-
     def _bounds(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What each block can score at most, and the cells and weights behind it."""
-        cells, weights = self._spread(self.cells[terms], self.cells[terms + 1], weights)
+        cells, weights = _spread(self.cells[terms], self.cells[terms + 1], weights)
         return np.bincount(self.cell_block[cells], weights * self.most[cells], self.blocks), cells, weights
 
     def _scores(self, blocks: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Scores of all entries, 0 outside the chosen blocks."""
         own = blocks[self.cell_block[cells]]
         cells = cells[own]
-        at, weights = self._spread(self.starts[cells], self.starts[cells + 1], weights[own])
+        at, weights = _spread(self.starts[cells], self.starts[cells + 1], weights[own])
         return np.bincount(self.entry[at], weights * self.weight[at], self.entries)
 
     def at_least(self, terms: np.ndarray, weights: np.ndarray, least: float) -> list[tuple[int, float]]:
@@ -54,56 +54,55 @@ class BlockMaxIndex:
         return [(int(i), float(scores[i])) for i in np.flatnonzero((scores >= least - 1e-9) & np.repeat(blocks, self.block)[: self.entries])]
 
 
-class NearestIndex(BlockMaxIndex):
-    """Finds the entries that score most."""
+class NearestIndex:
+    """Finds the entries that score most, or enough, by the scores of all."""
 
-    def __init__(self, entry: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, entries: int, block: int = 64):
-        super().__init__(entry, term, weight, terms, entries, block)
-        # Terms in over an eighth of the entries also have their weights laid out block by block.
-        often = np.flatnonzero(np.diff(self.starts[self.cells]) * 8 > entries)
-        self.row = np.full(terms, -1)
+    def __init__(self, entry: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, entries: int, block: int = 2048):
+        """``entry[i]`` holds ``term[i]`` with ``weight[i]``; terms and entries are numbered from 0.
+
+        Frequent terms are added up for ``block`` entries at once, which then stay in the processor's cache.
+        """
+        self.entries, self.block = entries, block
+        sizes = np.bincount(term, minlength=terms)
+        # Terms in over an eighth of the entries have a row with their weight in each, the others a list.
+        often = np.flatnonzero(sizes * 8 > entries)
+        self.row = np.full(terms, -1, np.int32)
         self.row[often] = np.arange(len(often))
-        self.tiles = np.zeros((self.blocks, len(often), block))
-        own = self.row[term] >= 0
-        self.tiles[entry[own] // block, self.row[term[own]], entry[own] % block] = weight[own]
-        self.tile_most = self.tiles.max(2, initial=0)
+        self.rows = np.zeros((len(often), entries))
+        row = self.row[term]
+        self.rows[row[row >= 0], entry[row >= 0]] = weight[row >= 0]
+        order = np.flatnonzero(row < 0)
+        order = order[np.lexsort((entry[order], term[order]))]
+        self.entry, self.weight = entry[order].astype(np.int32), weight[order]
+        sizes[often] = 0
+        self.starts = np.append(0, np.cumsum(sizes))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[int, float]]:
         """The ``k`` entries that score most, above 0, best first, and all that tie with the last of them."""
         return self.nearest_of_each([(terms, weights)], k)[0]
 
     def nearest_of_each(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[int, float]]]:
-        """``nearest`` for several queries at once.
+        """``nearest`` for several queries at once."""
+        return [self._best(own, k) for own in self._scores(queries)]
 
-        The lists of rare terms are read first. With the largest weights that frequent terms have
-        in each block, this bounds what a block can hold for a query; the most promising blocks set the
-        score to beat, and frequent terms are added up only in blocks that could still reach it, for
-        all queries together that need the block.
-        """
-        scores = np.zeros((len(queries), self.blocks, self.block))
-        frequent = np.zeros((len(queries), self.tiles.shape[1]))
-        for own, weight, (terms, weights) in zip(scores, frequent, queries):
+    def at_least(self, terms: np.ndarray, weights: np.ndarray, least: float) -> list[tuple[int, float]]:
+        """Entries that score ``least`` or more, in order."""
+        scores = self._scores([(terms, weights)])[0]
+        return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= least - 1e-9)]
+
+    def _scores(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Scores of all entries: one product for the frequent terms of all queries, and the lists of the rare ones."""
+        frequent = np.zeros((len(queries), len(self.rows)))
+        for own, (terms, weights) in zip(frequent, queries):
             row = self.row[terms]
-            rare = row < 0
-            weight[row[~rare]] = weights[~rare]
-            at, spread = self._spread(
-                self.starts[self.cells[terms[rare]]], self.starts[self.cells[terms[rare] + 1]], weights[rare]
-            )
-            own += np.bincount(self.entry[at], spread * self.weight[at], own.size).reshape(own.shape)
-        bounds = frequent @ self.tile_most.T + scores.max(2, initial=0)
-        first = np.argsort(-bounds, axis=1, kind="stable")[:, : max(4, -(-k // self.block))]
-        beat, needed = np.zeros(len(queries)), np.ones(bounds.shape, bool)
-        for q, blocks in enumerate(first):
-            for b in blocks:
-                scores[q, b] += frequent[q] @ self.tiles[b]
-            seen = scores[q, blocks].ravel()
-            beat[q] = np.partition(seen, -k)[-k] if len(seen) > k else 0.0
-            needed[q, blocks] = False
-        needed &= bounds >= beat[:, None] - 1e-9
-        for b in np.flatnonzero(needed.any(0)):
-            asking = np.flatnonzero(needed[:, b])
-            scores[asking, b] += frequent[asking] @ self.tiles[b]
-        return [self._best(own.ravel(), k) for own in scores]
+            own[row[row >= 0]] = weights[row >= 0]
+        scores = np.empty((len(queries), self.entries))
+        for at in range(0, self.entries, self.block):
+            scores[:, at : at + self.block] = frequent @ self.rows[:, at : at + self.block]
+        for own, (terms, weights) in zip(scores, queries):
+            at, spread = _spread(self.starts[terms], self.starts[terms + 1], weights)
+            own += np.bincount(self.entry[at], spread * self.weight[at], self.entries)
+        return scores
 
     @staticmethod
     def _best(scores: np.ndarray, k: int) -> list[tuple[int, float]]:

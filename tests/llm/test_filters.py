@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 import numpy as np
@@ -33,6 +34,13 @@ def test_all_entries_tied_at_the_last_place_are_found():
     assert [i for i, _ in index.nearest(np.array([0]), np.array([1.0]), 3)] == [4, 1, 0, 2, 3, 5, 8]
 
 
+def test_an_index_takes_little_more_than_its_weights():
+    draw = np.random.default_rng(1)
+    entry, term = np.nonzero(draw.random((2000, 1000)) < 0.02)
+    index = NearestIndex(entry, term, draw.random(len(term)), 1000, 2000)
+    assert len(pickle.dumps(index)) < 14 * len(term)
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     rows = score_toxicity(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").collect()
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
