@@ -131,10 +131,11 @@ class TableStore:
 
         Without a tag the next counter is used. When a folder for the tag exists
         but never committed (a stopped run), the write goes to ``tag.N`` instead,
-        so no earlier file is touched.
+        so no earlier file is touched. Rows of one partition are brought together first,
+        so that there are about as many files as partitions, not as many for every task.
         """
         base, final = self.table_path(layer, name), self._free_tag(layer, name, tag)
-        writer = df.write.mode("errorifexists")
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{base}/{_PREFIX}{final}")

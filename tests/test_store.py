@@ -104,3 +104,11 @@ def test_a_first_merge_keeps_no_copy_of_its_batch(spark, tmp_path, monkeypatch):
     store = TableStore(spark, str(tmp_path), buckets=3)
     store.merge("staging", "t", batch, ["id"])
     assert store.read("staging", "t").count() == 30
+
+
+def test_partitions_have_few_files_however_many_tasks_write_them(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 600, 1, 12).select("id", (F.col("id") % 3).alias("month"))
+    tag = store.write("l", "t", rows, partition_by=["month"])
+    assert len(list(tmp_path.glob(f"l/t/version={tag}/month=*/*.parquet"))) == 3
+    assert sorted(tuple(r) for r in store.read("l", "t").collect()) == [(i, i % 3) for i in range(600)]
