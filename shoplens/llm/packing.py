@@ -32,11 +32,12 @@ from pyspark.sql import functions as F
 from shoplens.llm.words import Memo, byte_letters, stored
 
 # Texts with these are tokenized whole: special strings, and controls that only some tools call white space.
-_WHOLE = re.compile(r"<\||[\x1c-\x1f]")
+_WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 
 
-# Latin letters, which lower-case and normalize one by one, then marks.
-_USUAL = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([-.,;:!?#*$%&|()\"]*)")
+# Usual words are Latin letters, which lower-case and normalize one by one, then marks.
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]*")
+_MARKS = '-.,;:!?#*$%&|()"'
 
 
 class WordTokens:
@@ -47,26 +48,25 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.piece = self.tokenizer.model.tokenize
-        self.known = Memo(self.word)
+        self.known = Memo(self.word, limit=600_000)  # large corpora hold many rare words
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def word(self, word: str) -> bytes:
         """Ids of a word; usual ones go to the merge model at once, which takes one letter per byte."""
-        parts = _USUAL.fullmatch(word)
-        if not parts:
+        letters = word.rstrip(_MARKS)
+        if not (letters.isascii() and letters.isalpha() or _LETTERS.fullmatch(letters)):
             return self.encode(word)
-        letters, marks = parts.groups()
-        if letters and marks:
-            return self.known[letters] + self.known[marks]
+        if letters and letters != word:
+            return self.known[letters] + self.known[word[len(letters) :]]
         letters = word.lower() if word.isascii() else byte_letters(word.lower())
         ids = [token.id for token in self.piece(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
-        if _WHOLE.search(text):
+        if any(map(text.__contains__, _WHOLE)):  # far quicker than a pattern
             return self.encode(text)
         return b"".join(map(self.known.__getitem__, text.split()))
 

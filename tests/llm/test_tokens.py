@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm.jobs import count_tokens, pack_documents
-from shoplens.llm.packing import best_fit_runs, pack, token_pieces
+from shoplens.llm.packing import WordTokens, best_fit_runs, pack, token_pieces
 from shoplens.llm.token_count import TokenCounter, token_count
 
 TEXTS = [
@@ -107,3 +107,12 @@ def test_pack_job(spark, sf0001, vocabularies):
         for piece, start in enumerate(range(0, len(ids), 4096)):
             r, part = pieces[d.doc_id, piece], np.array(ids[start : start + 4096], "<u4")
             assert (r.start, r.length, r.ids_crc32) == (start, len(part), zlib.crc32(part.tobytes()))
+
+
+def test_rare_words_stay_remembered(vocabularies):
+    tokens, made = WordTokens((vocabularies / "word_bpe_49k.json").read_text(encoding="utf-8")), []
+    tokens.known.make = lambda word: made.append(word) or b""
+    text = " ".join(map(str, range(400_000)))
+    tokens.ids(text)
+    tokens.ids(text)
+    assert len(made) == 400_000
