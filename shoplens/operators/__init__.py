@@ -7,12 +7,13 @@ from shoplens.operators.dedupe import Order, asc, desc, keep_first, output_order
 from shoplens.operators.incremental import high_water_mark, lookback_start, newer_than, sync_columns, upsert, upsert_unless_older
 from shoplens.operators.offset import with_prior_period
 from shoplens.operators.scd2 import scd2_replay, scd2_step
-from shoplens.operators.skew import hot_keys, hot_keys_of, join_dimension
+from shoplens.operators.skew import deal_out, hot_keys, hot_keys_of, join_dimension
 
 __all__ = [
     "Order",
     "as_of_join",
     "asc",
+    "deal_out",
     "desc",
     "high_water_mark",
     "hot_keys",

@@ -26,6 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def deal_out(df: DataFrame) -> DataFrame:
+    """The same rows, dealt out evenly over tasks by their place in the input, so that equal keys spread as well.
+
+    A file that can't be split is read by one task; what follows then no longer runs in that task alone.
+    """
+    return df.repartition(F.monotonically_increasing_id())
+
+
 def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.001, max_salts: int = 1024) -> DataFrame:
     """Keys holding at least ``hot_share`` of the rows, with their salt counts (bounded list)."""
     return hot_keys_of(fact, [key], hot_share, max_salts)[key]

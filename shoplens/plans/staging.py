@@ -3,6 +3,9 @@
 Each function takes the raw DataFrame (read with its declared schema) and the
 run clock, and returns one row per key. Personal and redundant raw columns are
 left out by selecting an allow-list, so a new raw column cannot leak through.
+
+Raw rows are dealt out before they are cleaned: keeping one row per key sorts
+them, and a table that is stored as one block would be sorted by a single task.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import clean_label, money, trim_outer
-from shoplens.operators import asc, desc, keep_first, output_order
+from shoplens.operators import asc, deal_out, desc, keep_first, output_order
 
 
 def _stamp(as_of: datetime | Column):
@@ -65,7 +68,7 @@ def latest_items(rows: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
 
 def stage_order_items(raw: DataFrame, as_of: datetime | Column, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per order item. No status, price or date filter; future rows stay."""
-    return latest_items(clean_order_items(raw, as_of), per)
+    return latest_items(clean_order_items(deal_out(raw), as_of), per)
 
 
 def clean_users(raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -85,7 +88,7 @@ def clean_users(raw: DataFrame, as_of: datetime) -> DataFrame:
 
 def stage_users(raw: DataFrame, as_of: datetime) -> DataFrame:
     """One row per user: the latest registration row, ties to the smallest output values."""
-    rows = clean_users(raw, as_of)
+    rows = clean_users(deal_out(raw), as_of)
     return keep_first(rows, ["user_id"], output_order(rows.columns, [desc("user_created_at")]))
 
 
@@ -109,5 +112,5 @@ def stage_products(raw: DataFrame, as_of: datetime) -> DataFrame:
 
     Always built from the full catalogue; the catalogue is small next to the facts.
     """
-    rows = clean_products(raw, as_of)
+    rows = clean_products(deal_out(raw), as_of)
     return keep_first(rows, ["product_id"], output_order(rows.columns, [asc("sku", nulls_first=True)]))

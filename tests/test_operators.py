@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from compare import normalize
-from shoplens.operators import as_of_join, asc, desc, hot_keys, hot_keys_of, keep_first, newer_than, sync_columns, upsert
+from shoplens.operators import as_of_join, asc, deal_out, desc, hot_keys, hot_keys_of, keep_first, newer_than, sync_columns, upsert
 from shoplens.operators.scd2 import scd2_replay, scd2_step
 
 
@@ -175,3 +175,17 @@ def test_reports_read_each_raw_table_once(spark, sf0001, capsys):
 
     Warehouse(spark, sf0001).order_performance.explain()
     assert capsys.readouterr().out.count("FileScan parquet") == 3  # items, products and customers
+
+
+def test_rows_read_by_one_task_are_dealt_out_even_if_keys_are_equal(spark):
+    one = spark.range(4000).select("id", F.lit(1).alias("k")).coalesce(1)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        rows = deal_out(one).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(r.id for r in rows) == list(range(4000))
+    tasks = [r.task for r in rows]
+    assert len(set(tasks)) > 1 and max(map(tasks.count, set(tasks))) < 1000
