@@ -40,7 +40,7 @@ def clean_orders(raw: DataFrame, as_of: datetime | Column) -> DataFrame:
 
 def stage_orders(raw: DataFrame, as_of: datetime | Column, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per order (and value of ``per``): the latest created_at, ties to the smallest output values."""
-    rows = clean_orders(raw, as_of)
+    rows = clean_orders(deal_out(raw), as_of)
     return keep_first(rows, [*per, "order_id"], output_order(rows.columns, [desc("order_created_at")]))
 
 
