@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.inverted import BlockMaxIndex
-from shoplens.llm.words import Memo, bare
+from shoplens.llm.words import Memo, bare, small_batches
 
 _SENTENCE_END = re.compile(r"(?<=[.!?。？！])\s+")
 
@@ -125,6 +125,7 @@ def leaked_items(
     under the same id is another item. More than
     ``most_items`` are searched in several indexes, so that none outgrows a worker.
     """
+    small_batches(items.sparkSession)
     rows = items.where(F.col(id_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).distinct()
     parts = -(-rows.count() // most_items)

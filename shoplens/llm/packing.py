@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import Memo, byte_letters, stored
+from shoplens.llm.words import Memo, byte_letters, small_batches, stored
 
 # Texts with these are tokenized whole: special strings, and controls that only some tools call white space.
 _WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
@@ -91,6 +91,7 @@ def token_pieces(
     an empty one, which leaves the end token alone. Rows that repeat an id are
     documents of their own. The vocabulary must drop white space between words.
     """
+    small_batches(docs.sparkSession)
     definition = Path(vocabulary_file).read_text(encoding="utf-8")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     fields = "piece int, start long, length long, ids binary"

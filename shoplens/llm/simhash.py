@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.words import stored
+from shoplens.llm.words import small_batches, stored
 
 BITS = 64
 _CROWD = 64  # fingerprints that agree on a group of bits and are still compared pair by pair
@@ -211,6 +211,7 @@ def near_duplicates(
     like any other. Rows without an id have no component of their own: they come
     back with the smallest id of their group, or null. Repeated rows stay.
     """
+    small_batches(docs.sparkSession)
     marked = stored(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), words).alias("f")))
     distinct = stored(marked.groupBy("f").agg(F.min("id").alias("first")))
     links = linked_fingerprints(distinct.select("f"), distance)

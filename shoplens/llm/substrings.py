@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import written
+from shoplens.llm.words import small_batches, written
 
 _FIRST = -(2**63)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -214,6 +214,7 @@ def remove_repeats(
     Ids are whole numbers. Grams with over ``crowd`` different surroundings are compared
     in many small groups instead of one; the result is the same.
     """
+    small_batches(docs.sparkSession)
     gram = min(32, max(1, window // 3))
     source = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(_FIRST)).alias("_id"),

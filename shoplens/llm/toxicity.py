@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.inverted import NearestIndex
-from shoplens.llm.words import Memo, bare
+from shoplens.llm.words import Memo, bare, small_batches
 
 _TOGETHER = 32  # texts compared at once
 
@@ -139,6 +139,7 @@ def fit_neighbours(
     times more if its share differs between the labels by more than chance.
     Labels other than 0 and 1, and rows without a text, teach nothing.
     """
+    small_batches(docs.sparkSession)
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     usable = usable.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
     chosen = usable.orderBy(F.xxhash64("id"), "id").limit(most_examples)
@@ -168,12 +169,15 @@ def toxicity(text: Column | str, neighbours: Neighbours) -> Column:
     """``score`` from 0 to 1 and ``evidence``, the three nearest examples, for whole texts.
 
     Null and empty texts have no terms and get the score of texts without any.
+    The examples are broadcast, so that a worker holds them once and for all its tasks.
     """
-
+    shared = SparkSession.active().sparkContext.broadcast(neighbours)
     kind = pa.list_(pa.struct([("id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())]))
 
     @F.arrow_udf("struct<score:double,evidence:array<struct<id:long,label:int,cosine:double>>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        neighbours = shared.value
+
         def number(word: str) -> int:
             """Place of a word among the terms; unseen ones get numbers below 0, and bare marks one of their own."""
             word = bare(word)
