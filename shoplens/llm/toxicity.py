@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.inverted import NearestIndex
-from shoplens.llm.words import Memo, bare, small_batches
+from shoplens.llm.words import Memo, bare, release_memory, small_batches
 
 _TOGETHER = 32  # texts compared at once
 
@@ -172,6 +172,7 @@ def toxicity(text: Column | str, neighbours: Neighbours) -> Column:
     The examples are broadcast, so that a worker holds them once and for all its tasks.
     """
     shared = SparkSession.active().sparkContext.broadcast(neighbours)
+    release_memory()  # of what fitting and broadcasting left behind
     kind = pa.list_(pa.struct([("id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())]))
 
     @F.arrow_udf("struct<score:double,evidence:array<struct<id:long,label:int,cosine:double>>>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from pathlib import Path
 
@@ -31,6 +32,20 @@ def test_examples_are_loaded_once_for_all_tasks_of_a_worker(spark, tmp_path):
     assert 1 <= len([*tmp_path.iterdir()]) < 50
 
 
+def _held_mb() -> int:
+    return int(re.search(r"VmRSS:\s+(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+
+def test_freed_arrays_go_back_to_the_system(spark):
+    near = toxicity.Neighbours({}, np.array([]), [], [], [])
+    arrays = [np.ones(500) for _ in range(50_000)]
+    last = arrays[-1]  # stays behind the others
+    del arrays
+    before = _held_mb()
+    toxicity.toxicity("text", near)
+    assert _held_mb() < before - 100 and last.all()
+
+
 @pytest.mark.parametrize("step", ["toxicity", "near duplicates", "repeated passages", "benchmark", "tokens"])
 def test_long_texts_come_in_small_batches(spark, vocabularies, step):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
